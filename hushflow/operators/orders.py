@@ -9,9 +9,11 @@ record whose key is already in the log.
 from __future__ import annotations
 
 import logging
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -255,3 +257,8 @@ def _statuses(pdf: pd.DataFrame, handle) -> pd.DataFrame:
                                    "order_id": g["id"].where(g["_ok"], None).to_numpy(),
                                    "status": handle(g), "batch": g["batch"].to_numpy()}))
     return pd.concat(parts, ignore_index=True)
+
+
+# Consumer code runs in Python workers; ship this module's functions with the
+# tasks so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -361,3 +361,63 @@ def stamp_orders(spark, tables_dir):
 
 def stamp_orders_fresh(spark, tables_dir):
     return orders.stamp_orders_fresh(requests_table(spark, tables_dir))
+
+
+# --- reference SQL -----------------------------------------------------------------
+# What the simpler jobs return, stated in plain SQL over the tables registered
+# as views under their names (the tests run it on DuckDB and compare).
+
+READ_CHAT_LOG_SQL = "SELECT key, value, partition, seq, ts, headers FROM chat_log"
+READ_BLOCK_LOG_SQL = "SELECT key, value, partition, seq, ts, headers FROM block_changes"
+READ_WORD_LOG_SQL = "SELECT key, value, partition, seq, ts, headers FROM word_changes"
+READ_ORDER_LOG_SQL = "SELECT key, value, partition, seq, ts, headers FROM order_log"
+
+_LATEST_SQL = """
+SELECT key, value, seq, ts FROM (
+  SELECT key, value, seq, ts,
+         row_number() OVER (PARTITION BY key ORDER BY seq DESC, partition DESC) AS rn
+  FROM {log} WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL
+"""
+LATEST_BLOCK_VALUES_SQL = _LATEST_SQL.format(log="block_changes")
+LATEST_WORD_VALUES_SQL = _LATEST_SQL.format(log="word_changes")
+ACTIVE_BLOCKS_SQL = f"SELECT key FROM ({LATEST_BLOCK_VALUES_SQL}) WHERE value = 'true'"
+
+_STATES_AT_SQL = """
+SELECT key, value, seq, ts FROM (
+  SELECT key, value, seq, ts,
+         row_number() OVER (PARTITION BY key ORDER BY seq DESC, partition DESC) AS rn
+  FROM (SELECT *, max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS eff
+        FROM {log})
+  WHERE key IS NOT NULL AND eff <= TIMESTAMPTZ '2026-03-16 00:00:00+00')
+WHERE rn = 1 AND value IS NOT NULL
+"""
+BLOCK_STATES_AT_SQL = _STATES_AT_SQL.format(log="block_changes")
+WORD_STATES_AT_SQL = _STATES_AT_SQL.format(log="word_changes")
+
+_ANOMALIES_SQL = """
+SELECT DISTINCT '{log}' AS log, partition, seq, key, value,
+       CASE WHEN key IS NULL THEN 'null_key' ELSE 'lookalike_flag' END AS problem
+FROM {log}
+WHERE key IS NULL OR (value IS NOT NULL AND value NOT IN ('true', 'false'))
+"""
+RULE_LOG_ANOMALIES_SQL = (_ANOMALIES_SQL.format(log="block_changes") + " UNION ALL "
+                          + _ANOMALIES_SQL.format(log="word_changes"))
+
+COMPACT_ORDER_LOG_SQL = """
+SELECT key, value, partition, seq, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC, partition DESC) AS rn
+  FROM order_log WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+DUPLICATE_ORDER_RECORDS_SQL = """
+SELECT key, value, count(*) AS copies, min(seq) AS first_seq, max(seq) AS last_seq
+FROM order_log WHERE key IS NOT NULL AND value IS NOT NULL
+GROUP BY key, value HAVING count(*) > 1
+"""
+
+ORDER_BATCH_SIZES_SQL = """
+SELECT partition, seq // 10 AS batch, count(DISTINCT seq) AS size
+FROM order_log GROUP BY partition, seq // 10
+"""

@@ -23,13 +23,32 @@ def read_log(spark: SparkSession, source: str, streaming: bool = False,
     skips nor repeats a file.
     """
     if streaming:
-        reader = spark.readStream.schema(ENVELOPE)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(source).select(*ENVELOPE_COLUMNS)
+        return stream_files(spark, source, ENVELOPE, max_files_per_trigger).select(*ENVELOPE_COLUMNS)
     return spark.read.schema(ENVELOPE).parquet(source).select(*ENVELOPE_COLUMNS)
 
 
+def stream_files(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming Parquet scan of a folder, or of one file through its folder.
+
+    The file source watches folders; a single file is read by watching its
+    folder with a filter on the file name.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, source):
+        folder, _, name = source.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or "/")
+    return reader.parquet(source)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per ``(partition, seq)``: exact copies of a record collapse.
 
