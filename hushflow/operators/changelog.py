@@ -23,11 +23,12 @@ ACTIVE_FLAG = "true"
 # parallel; the prefix across ranges is a small table of one row per range.
 SEQ_RANGE = 1 << 20
 
-_ORDER = F.struct(F.col("seq"), F.col("partition"))
+def _order() -> Column:
+    return F.struct(F.col("seq"), F.col("partition"))
 
 
 def _latest_struct() -> Column:
-    return F.max_by(F.struct("value", "seq", "ts", "partition"), _ORDER)
+    return F.max_by(F.struct("value", "seq", "ts", "partition"), _order())
 
 
 def latest_records(log: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def rule_timeline(log: DataFrame) -> DataFrame:
     one with the greatest ``(seq, partition)``.
     """
     eff = with_effective_time(log).where(F.col("key").isNotNull())
-    steps = (eff.groupBy("key", "eff_ts").agg(F.max_by("value", _ORDER).alias("value"))
+    steps = (eff.groupBy("key", "eff_ts").agg(F.max_by("value", _order()).alias("value"))
              .withColumnRenamed("eff_ts", "valid_from"))
     nxt = Window.partitionBy("key").orderBy("valid_from")
     return steps.withColumn("valid_to", F.lead("valid_from").over(nxt))
