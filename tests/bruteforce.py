@@ -115,24 +115,26 @@ def mask(text, words):
         if not w:
             continue
         n = len(w)
-        fw = [_fold(c) for c in w]
+        fw = "".join(_fold(c) for c in w)
+        folded = "".join(_fold(c) for c in text)
         stars = "*" * (len(w.encode("utf-16-le")) // 2)
         out, i = [], 0
-        while i < len(text):
-            seg = text[i:i + n]
-            ok = len(seg) == n and all(_fold(a) == b for a, b in zip(seg, fw))
-            if ok:
-                before = text[i - 1] if i > 0 else None
-                after = text[i + n] if i + n < len(text) else None
+        while True:
+            j = folded.find(fw, i)
+            while j >= 0:
+                before = text[j - 1] if j > 0 else None
+                after = text[j + n] if j + n < len(text) else None
                 start_ok = is_word(w[0]) != (before is not None and is_word(before))
                 end_ok = is_word(w[-1]) != (after is not None and is_word(after))
-                ok = start_ok and end_ok
-            if ok:
-                out.append(stars)
-                i += n
-            else:
-                out.append(text[i])
-                i += 1
+                if start_ok and end_ok:
+                    break
+                j = folded.find(fw, j + 1)
+            if j < 0:
+                out.append(text[i:])
+                break
+            out.append(text[i:j])
+            out.append(stars)
+            i = j + n
         text = "".join(out)
     return text
 
