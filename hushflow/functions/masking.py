@@ -32,6 +32,7 @@ masking adds no join and no shuffle.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,8 +61,8 @@ def _fold(col: Column) -> Column:
 def word_spec_columns(word: Column) -> list[Column]:
     """Columns describing how one word is matched and masked.
 
-    pattern: ``(?iu)`` + boundary check + ``\\Q word \\E`` + boundary check.
-    A boundary before a word that starts with a word character means "not
+    pattern: ``(?iu)`` + ``\\Q word \\E`` + start check + end check.  A
+    boundary before a word that starts with a word character means "not
     preceded by a word character"; before a word that starts with any other
     character it means "preceded by a word character".  The same holds at
     the end.  ``\\E`` inside the word is re-quoted so the word stays literal.
@@ -69,9 +70,12 @@ def word_spec_columns(word: Column) -> list[Column]:
     quoted = F.concat(F.lit("\\Q"), F.replace(word, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
     first_is_word = F.substring(word, 1, 1).rlike("^" + WORD_CHAR + "$")
     last_is_word = F.substring(word, -1, 1).rlike("^" + WORD_CHAR + "$")
-    before = F.when(first_is_word, F.lit(f"(?<!{WORD_CHAR})")).otherwise(F.lit(f"(?<={WORD_CHAR})"))
+    # The literal comes first so the scan rejects most positions on one folded
+    # character; the start boundary is then checked behind the match.
+    before = F.concat(F.when(first_is_word, F.lit("(?<!")).otherwise(F.lit("(?<=")),
+                      F.lit(WORD_CHAR), quoted, F.lit(")"))
     after = F.when(last_is_word, F.lit(f"(?!{WORD_CHAR})")).otherwise(F.lit(f"(?={WORD_CHAR})"))
-    pattern = F.concat(F.lit("(?iu)"), before, quoted, after)
+    pattern = F.concat(F.lit("(?iu)"), quoted, before, after)
     utf16_units = (F.octet_length(F.encode(word, "UTF-16BE")) / 2).cast("int")
     mask = F.repeat(F.lit("*"), utf16_units)
     first_run = F.regexp_extract(word, WORD_RUN, 0)
@@ -92,7 +96,7 @@ def word_specs(words: DataFrame, max_words: int = DEFAULT_MAX_WORDS) -> list[tup
             "array<struct<start_us:bigint,end_us:bigint>>"))
     specs = (words.where(F.col("word").isNotNull() & (F.col("word") != F.lit("")))
              .select("word", *word_spec_columns(F.col("word")), "intervals")
-             .limit(max_words + 1).collect())
+             .coalesce(1).limit(max_words + 1).collect())
     if len(specs) > max_words:
         raise ValueError(
             f"more than {max_words} banned words; raise max_words if the plan should carry them")
@@ -108,20 +112,17 @@ def static_word_specs(spark: SparkSession, words: Iterable[str],
     return word_specs(df, max_words)
 
 
+_SPEC_TYPE = ("array<struct<pattern:string,mask:string,lookup:string,always:boolean,"
+              "intervals:array<struct<start_us:bigint,end_us:bigint>>>>")
+
+
 def _spec_literal(specs: list[tuple]) -> Column:
-    interval = "array<struct<start_us:bigint,end_us:bigint>>"
-    items = []
-    for word, pattern, mask, lookup, always, intervals in specs:
-        iv = (F.array(*[F.struct(F.lit(s).cast("bigint").alias("start_us"),
-                                 F.lit(e).cast("bigint").alias("end_us")) for s, e in intervals])
-              if intervals is not None else F.lit(None)).cast(interval)
-        items.append(F.struct(F.lit(pattern).alias("pattern"), F.lit(mask).alias("mask"),
-                              F.lit(lookup).alias("lookup"), F.lit(bool(always)).alias("always"),
-                              iv.alias("intervals")))
-    if not items:
-        return F.array().cast(
-            f"array<struct<pattern:string,mask:string,lookup:string,always:boolean,intervals:{interval}>>")
-    return F.array(*items)
+    """The specs as one constant array (a JSON literal folded once by the optimizer)."""
+    items = [{"pattern": pattern, "mask": mask, "lookup": lookup, "always": bool(always),
+              "intervals": None if intervals is None else [
+                  {"start_us": s, "end_us": e} for s, e in intervals]}
+             for _, pattern, mask, lookup, always, intervals in specs]
+    return F.from_json(F.lit(json.dumps(items)), _SPEC_TYPE)
 
 
 def mask_words(text: Column, specs: list[tuple], at: Column | None = None) -> Column:
@@ -148,8 +149,7 @@ def mask_words(text: Column, specs: list[tuple], at: Column | None = None) -> Co
     runs = F.regexp_extract_all(text, F.lit(WORD_RUN), 0)
     if by_lookup:
         keys = sorted(by_lookup)
-        index = F.create_map(*[x for k in keys for x in (
-            F.lit(k), F.array(*[F.lit(i) for i in by_lookup[k]]))])
+        index = F.from_json(F.lit(json.dumps(by_lookup)), "map<string,array<int>>")
         hits = F.array_distinct(F.filter(F.transform(runs, _fold), lambda r: r.isin(*keys)))
         found = F.flatten(F.transform(hits, lambda k: F.coalesce(
             F.try_element_at(index, k), F.array().cast("array<int>"))))

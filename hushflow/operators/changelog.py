@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hushflow.schemas import RULE_COLUMNS
+from hushflow.sources.logs import one_per
 
 ACTIVE_FLAG = "true"
 
@@ -135,7 +136,7 @@ def rule_anomalies(log: DataFrame, log_name: str) -> DataFrame:
     """
     flagged = log.where(F.col("key").isNull() | (
         F.col("value").isNotNull() & ~F.col("value").isin("true", "false")))
-    return (flagged.dropDuplicates(["partition", "seq"])
+    return (one_per(flagged, ["partition", "seq"])
             .select(F.lit(log_name).alias("log"), "partition", "seq", "key", "value",
                     F.when(F.col("key").isNull(), F.lit("null_key"))
                     .otherwise(F.lit("lookalike_flag")).alias("problem")))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hushflow.sources.codecs import order_json, with_order_fields
+from hushflow.sources.logs import one_per
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ def stamp_orders(requests: DataFrame, username: str = DEFAULT_USER) -> DataFrame
     Requests repeated exactly count once.  Where the request time is missing
     the order is stamped with the time the job runs.
     """
-    return (requests.dropDuplicates(["request_id"])
+    return (one_per(requests, ["request_id"])
             .select("request_id",
                     md5_uuid(F.col("request_id").cast("string")).alias("id"),
                     F.coalesce(F.col("username"), F.lit(username)).alias("username"),
@@ -49,7 +50,7 @@ def stamp_orders(requests: DataFrame, username: str = DEFAULT_USER) -> DataFrame
 
 def stamp_orders_fresh(requests: DataFrame, username: str = DEFAULT_USER) -> DataFrame:
     """Stamping like a live scheduler: a random version-4 UUID and the current time."""
-    return (requests.dropDuplicates(["request_id"])
+    return (one_per(requests, ["request_id"])
             .select("request_id", F.expr("uuid()").alias("id"),
                     F.coalesce(F.col("username"), F.lit(username)).alias("username"),
                     F.current_timestamp().alias("createdAt")))

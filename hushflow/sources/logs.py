@@ -7,7 +7,7 @@ rows that agree on ``(partition, seq)`` are copies of one record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hushflow.schemas import ENVELOPE, ENVELOPE_COLUMNS
@@ -49,19 +49,52 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it has fewer splits than cores.
+
+    A small log stored as one unsplittable file scans in a single task, which
+    would then decode and mask every message alone.  Large inputs already
+    have far more splits than cores and pass through without a shuffle.
+    Counting splits only lists files; it runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def one_per(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row per value of ``keys`` where rows sharing it are exact copies.
+
+    A window row number rather than ``dropDuplicates``: the window keeps every
+    column as it is (no aggregation buffers for arrays of structs) and runs on
+    data already clustered by ``keys`` without another shuffle.
+    """
+    w = Window.partitionBy(*keys).orderBy(*keys)
+    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+
+
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per ``(partition, seq)``: exact copies of a record collapse.
 
-    Copies are identical in every column, so any survivor is correct.  Only the
-    keys of repeated offsets are grouped; rows whose offset appears once pass
-    through a semi/anti join against that (much smaller) key set instead of
-    shuffling every payload through a full de-duplication.
+    Copies are identical in every column, so any survivor is correct.
+
+    * A scan with fewer splits than cores is hash-partitioned by
+      ``(partition, seq)``: the one shuffle both spreads the work and puts
+      copies together, so the de-duplication that follows needs no other.
+    * A large scan never shuffles its payloads for this: only the offsets
+      that occur more than once are grouped (a shuffle of two numbers per
+      record, combined map-side); rows with a unique offset pass through an
+      anti join against that small key set and only the repeated ones are
+      de-duplicated.
     """
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() < cores:
+        return one_per(log.repartition(cores, "partition", "seq"), ["partition", "seq"])
     repeated = (log.groupBy("partition", "seq").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select("partition", "seq"))
     single = log.join(repeated, ["partition", "seq"], "left_anti")
-    copies = (log.join(repeated, ["partition", "seq"], "left_semi")
-              .dropDuplicates(["partition", "seq"]))
+    copies = one_per(log.join(repeated, ["partition", "seq"], "left_semi"), ["partition", "seq"])
     return single.unionByName(copies)
 
 
