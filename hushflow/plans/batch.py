@@ -249,9 +249,9 @@ def moderation_outcomes(spark, tables_dir):
 def preview_word_ban(spark, tables_dir, word: str):
     """Delivered messages whose text banning ``word`` as well would change."""
     word_log = log_table(spark, tables_dir, WORDS)
-    now_words = [r["key"] for r in changelog.active_keys(word_log).collect()]
-    specs_now = static_word_specs(spark, now_words)
-    specs_with = static_word_specs(spark, now_words + [word])
+    now = changelog.active_keys(word_log).withColumnRenamed("key", "word")
+    specs_now = word_specs(now)
+    specs_with = word_specs(now.unionByName(spark.createDataFrame([(word,)], "word string")).distinct())
     blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS))
     kept = moderation.drop_blocked(decoded_messages(spark, tables_dir), blocks)
     out = kept.select("partition", "seq", "id",
@@ -260,6 +260,32 @@ def preview_word_ban(spark, tables_dir, word: str):
     return out.where(~F.col("text_now").eqNullSafe(F.col("text_with")))
 
 
+def moderation_daily_summary(spark, tables_dir):
+    """Per UTC day of arrival: records, and how many were malformed, dropped, masked or unchanged.
+
+    A monitoring view over moderation_outcomes: one pass over the chat log,
+    then a small aggregate per day.
+    """
+    records = codecs.with_message_fields(chat_records(spark, tables_dir))
+    blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS)).select(
+        F.col("key").alias("_bk"), F.lit(True).alias("_blocked"))
+    specs = current_word_specs(spark, log_table(spark, tables_dir, WORDS))
+    r = records.withColumn("_key", moderation.block_key())
+    joined = r.join(blocks, r["_key"] == blocks["_bk"], "left")
+    blocked = F.col("_ok") & F.coalesce(F.col("_blocked"), F.lit(False))
+    masked = F.when(F.col("_ok") & ~blocked, moderation.mask_words(F.col("text"), specs))
+    outcome = (F.when(~F.col("_ok"), F.lit("malformed")).when(blocked, F.lit("dropped"))
+               .when(masked.isNotNull() & (masked != F.col("text")), F.lit("masked"))
+               .otherwise(F.lit("unchanged")))
+    day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("ts")))
+    per = joined.select(day.alias("day"), outcome.alias("outcome"))
+    return (per.groupBy("day").agg(
+        F.count(F.lit(1)).alias("records"),
+        *[F.sum((F.col("outcome") == F.lit(o)).cast("long")).alias(o)
+          for o in ("malformed", "dropped", "masked", "unchanged")])
+        .orderBy("day"))
+
+
 # --- replay with the rules in force at each arrival ----------------------------------
 
 def lookup_block_flag_asof(spark, tables_dir):

@@ -84,6 +84,17 @@ def with_message_fields(log: DataFrame) -> DataFrame:
     )
 
 
+def rows_where(df: DataFrame, cond: Column, cols: list[str]) -> DataFrame:
+    """``df.where(cond).select(cols)`` that parses each payload only once.
+
+    A plain filter would be pushed below the projection that parses the JSON
+    and inline the parse into its condition, parsing every record twice.  A
+    generator emitting zero or one row per input keeps the parse in one place.
+    """
+    keep = F.when(cond, F.array(F.struct(*[F.col(c) for c in cols])))
+    return df.select(F.inline(keep))
+
+
 def decode_messages(log: DataFrame, on_error: str = "skip") -> DataFrame:
     """Typed chat messages from a chat log; malformed records are left out.
 
@@ -99,12 +110,12 @@ def decode_messages(log: DataFrame, on_error: str = "skip") -> DataFrame:
                 F.lit(" seq "), F.col("seq").cast("string")))))
     elif on_error != "skip":
         raise ValueError(f"on_error must be 'skip' or 'fail', not {on_error!r}")
-    return df.where(F.col("_ok")).select(*MESSAGE_COLUMNS)
+    return rows_where(df, F.col("_ok"), MESSAGE_COLUMNS)
 
 
 def message_quarantine(log: DataFrame) -> DataFrame:
     """Raw chat records that cannot be decoded, for inspection and replay."""
-    return with_message_fields(log).where(~F.col("_ok")).select(*RAW_COLUMNS)
+    return rows_where(with_message_fields(log), ~F.col("_ok"), RAW_COLUMNS)
 
 
 # Text that from_json may have produced from a JSON number, boolean, object or array.
@@ -136,12 +147,12 @@ def with_order_fields(log: DataFrame) -> DataFrame:
 
 def decode_orders(log: DataFrame) -> DataFrame:
     """Typed orders; bad records are tolerated and go to ``rejected_orders``."""
-    return with_order_fields(log).where(F.col("_ok")).select(*ORDER_COLUMNS)
+    return rows_where(with_order_fields(log), F.col("_ok"), ORDER_COLUMNS)
 
 
 def rejected_orders(log: DataFrame) -> DataFrame:
     """Raw order records that fail decoding."""
-    return with_order_fields(log).where(~F.col("_ok")).select(*RAW_COLUMNS)
+    return rows_where(with_order_fields(log), ~F.col("_ok"), RAW_COLUMNS)
 
 
 def _epoch_decimal(ts: Column) -> Column:

@@ -49,20 +49,6 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it has fewer splits than cores.
-
-    A small log stored as one unsplittable file scans in a single task, which
-    would then decode and mask every message alone.  Large inputs already
-    have far more splits than cores and pass through without a shuffle.
-    Counting splits only lists files; it runs no job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def one_per(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keep one row per value of ``keys`` where rows sharing it are exact copies.
 

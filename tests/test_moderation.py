@@ -191,3 +191,13 @@ def test_backfill_replaces_only_the_window(spark, scratch):
     assert inside.drop("day").exceptAll(fresh).count() == 0 and fresh.exceptAll(inside.drop("day")).count() == 0
     assert written.where((F.col("ts") < lo) | (F.col("ts") >= hi)).where(F.col("text") != "old").count() == 0
     assert written.count() == everything.count()
+
+
+def test_daily_summary_adds_up(spark):
+    tables = data_dir("odd")
+    summary = batch.moderation_daily_summary(spark, tables)
+    totals = summary.agg(*[F.sum(c).alias(c) for c in ("records", "malformed", "dropped", "masked", "unchanged")]).first()
+    outcomes = {r["outcome"]: r["count"] for r in batch.moderation_outcomes(spark, tables).groupBy("outcome").count().collect()}
+    assert totals["records"] == sum(outcomes.values())
+    for o in ("malformed", "dropped", "masked", "unchanged"):
+        assert totals[o] == outcomes.get(o, 0)
