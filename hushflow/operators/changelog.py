@@ -84,6 +84,32 @@ def states_at(log: DataFrame, at) -> DataFrame:
     return latest_by_key(with_effective_time(log).where(F.col("eff_ts") <= ts).drop("eff_ts"))
 
 
+# Time buckets for neighbour lookups: windows run per (key, bucket), so even a
+# key holding a large share of a log is spread over many tasks.
+BUCKET_US = 3_600_000_000
+
+
+def neighbour(df: DataFrame, key: str, ts: str, col: str, out: str, step: int) -> DataFrame:
+    """Add ``out``: ``col`` of the next (``step=1``) or previous (``step=-1``) row of the same key by ``ts``.
+
+    Rows of one key must have distinct ``ts``.  Windows partition by key and
+    hour bucket; the first row of a bucket (for the previous row) or its last
+    row (for the next row) takes the neighbour from the adjacent non-empty
+    bucket of the key, found in a table of one row per (key, bucket).
+    """
+    shift = F.lead if step > 0 else F.lag
+    d = df.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(BUCKET_US)))
+    inside = Window.partitionBy(key, "_bucket").orderBy(ts)
+    d = (d.withColumn("_has", shift(F.col(ts)).over(inside).isNotNull())
+         .withColumn("_near", shift(F.col(col)).over(inside)))
+    edge = F.min_by(F.col(col), F.col(ts)) if step > 0 else F.max_by(F.col(col), F.col(ts))
+    buckets = d.groupBy(key, "_bucket").agg(edge.alias("_edge"))
+    across = buckets.withColumn("_far", shift("_edge").over(Window.partitionBy(key).orderBy("_bucket")))
+    d = d.join(across.select(key, "_bucket", "_far"), [key, "_bucket"])
+    return (d.withColumn(out, F.when(F.col("_has"), F.col("_near")).otherwise(F.col("_far")))
+            .drop("_bucket", "_has", "_near", "_far"))
+
+
 def rule_timeline(log: DataFrame) -> DataFrame:
     """Per key, the state in force from each effective time until the next.
 
@@ -96,24 +122,22 @@ def rule_timeline(log: DataFrame) -> DataFrame:
     eff = with_effective_time(log).where(F.col("key").isNotNull())
     steps = (eff.groupBy("key", "eff_ts").agg(F.max_by("value", _order()).alias("value"))
              .withColumnRenamed("eff_ts", "valid_from"))
-    nxt = Window.partitionBy("key").orderBy("valid_from")
-    return steps.withColumn("valid_to", F.lead("valid_from").over(nxt))
+    return neighbour(steps, "key", "valid_from", "valid_from", "valid_to", 1)
 
 
 def active_intervals(log: DataFrame) -> DataFrame:
     """Maximal intervals ``[valid_from, valid_to)`` during which a key was active.
 
-    Consecutive timeline steps that are all active merge into one interval
-    (gaps and islands); ``valid_to`` is null while the key is still active.
+    A key's states switch between active and inactive at its transitions,
+    which strictly alternate; each switch to active starts an interval that
+    ends at the key's next transition (null while the key is still active).
+    Consecutive active states therefore merge into one interval.
     """
     tl = rule_timeline(log).withColumn("_on", F.coalesce(F.col("value") == F.lit(ACTIVE_FLAG), F.lit(False)))
-    w = Window.partitionBy("key").orderBy("valid_from")
-    runs = (tl.withColumn("_start", (F.col("_on") != F.coalesce(F.lag("_on").over(w), F.lit(False))).cast("int"))
-            .withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    return (runs.where("_on").groupBy("key", "_run")
-            .agg(F.min("valid_from").alias("valid_from"),
-                 F.max_by("valid_to", "valid_from").alias("valid_to"))
-            .select("key", "valid_from", "valid_to"))
+    tl = neighbour(tl, "key", "valid_from", "_on", "_was_on", -1)
+    switches = tl.where(F.col("_on") != F.coalesce(F.col("_was_on"), F.lit(False))).select("key", "valid_from", "_on")
+    switches = neighbour(switches, "key", "valid_from", "valid_from", "_next", 1)
+    return switches.where("_on").select("key", "valid_from", F.col("_next").alias("valid_to"))
 
 
 def merge_snapshot(snapshot: DataFrame, changes: DataFrame) -> DataFrame:

@@ -85,11 +85,12 @@ def decode_messages(spark, tables_dir):
 
 
 def decode_messages_strict(spark, tables_dir):
-    """Strict decoding: the job fails on the first malformed record."""
-    strict = decoded_messages(spark, tables_dir, on_error="fail")
-    # Force the check now so a failing job returns no rows at all.
-    strict.where(F.lit(False)).write.format("noop").mode("overwrite").save()
-    return strict
+    """Strict decoding: running the plan fails on the first malformed record.
+
+    The failure aborts the Spark job, so no partial result is returned or
+    committed by a writer.
+    """
+    return decoded_messages(spark, tables_dir, on_error="fail")
 
 
 def message_quarantine(spark, tables_dir):

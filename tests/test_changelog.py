@@ -150,3 +150,17 @@ def test_jobs_match_reference_sql(spark, folder, name, job, sql):
     assert got_df.columns == cols
     got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=repr)
     assert got == expect
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_neighbour_matches_a_plain_window(spark, step):
+    """One hot key spread over many hour buckets, with null values and gaps."""
+    from pyspark.sql import Window
+    base = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    rows = [("hot", base + dt.timedelta(minutes=7 * i), None if i % 5 == 0 else f"v{i}") for i in range(400)]
+    rows += [("cold", base + dt.timedelta(days=i), f"c{i}") for i in range(3)]
+    df = spark.createDataFrame(rows, "key string, t timestamp, v string")
+    got = changelog.neighbour(df, "key", "t", "v", "n", step)
+    shift = F.lead if step > 0 else F.lag
+    expect = df.withColumn("n", shift("v").over(Window.partitionBy("key").orderBy("t")))
+    assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got.select(*expect.columns)).count() == 0
