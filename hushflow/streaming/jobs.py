@@ -98,22 +98,51 @@ def _rules_upto(spark: SparkSession, source: str, marks: DataFrame, name: str) -
         F.col("seq") <= F.col("max_seq")).drop("max_seq")
 
 
+def _table_versions(spark: SparkSession, tables: dict[str, str], path: str) -> dict[str, str | None]:
+    """The version of each maintained rule table a batch used, recorded for replays."""
+    if not outputs.committed(spark, path):
+        rows = [(name, outputs.latest_version(spark, target)) for name, target in tables.items()]
+        spark.createDataFrame(rows, "name string, version string").coalesce(1).write.mode("overwrite").parquet(path)
+    return {r["name"]: r["version"] for r in spark.read.parquet(path).collect()}
+
+
+def _active_from_table(spark: SparkSession, version: str | None) -> DataFrame:
+    if version is None:
+        return spark.createDataFrame([], "key string")
+    table = spark.read.schema("key string, value string, seq bigint, ts timestamp").parquet(version)
+    return table.where(F.col("value") == F.lit(changelog.ACTIVE_FLAG)).select("key")
+
+
 def moderate_messages_stream(spark: SparkSession, chat_source: str, block_source: str, word_source: str,
                              out: str, checkpoint: str, trigger: dict | None = None,
-                             max_files: int | None = None) -> StreamingQuery:
+                             max_files: int | None = None, rules: str = "logs") -> StreamingQuery:
     """Moderate the chat log continuously with the rules as they stand at each batch.
 
-    Each micro-batch reads both rule logs (so rule changes apply without a
-    restart, and only to later batches), records the offsets it used, and
+    Each micro-batch takes the current rule state (so rule changes apply
+    without a restart, and only to later batches), records what it used, and
     writes its filtered log, audit and quarantine under ``out``.  The same
-    rule state serves the output and the audit of a batch.
+    rule state serves the output and the audit of a batch; a replayed batch
+    reuses its recorded state and overwrites its own output.
+
+    ``rules='logs'``: ``block_source`` and ``word_source`` are rule logs,
+    reduced in each batch up to the offsets recorded for it.  ``rules='tables'``:
+    they are tables kept by :func:`maintain_table`; each batch reads their
+    newest published version (already reduced, so the batch's cost does not
+    grow with the rule history) and records which version it used.
     """
-    def handle(df: DataFrame, batch_id: int) -> None:
+    def rule_state(batch_id: int):
+        if rules == "tables":
+            used = _table_versions(spark, {"blocks": block_source, "words": word_source},
+                                   f"{out}/_rules/batch_id={batch_id}")
+            return _active_from_table(spark, used["blocks"]), _active_from_table(spark, used["words"])
         marks = _rule_marks(spark, {"blocks": block_source, "words": word_source},
                             f"{out}/_rules/batch_id={batch_id}")
-        blocks = changelog.active_keys(_rules_upto(spark, block_source, marks, "blocks"))
-        specs = word_specs(changelog.active_keys(_rules_upto(spark, word_source, marks, "words"))
-                           .withColumnRenamed("key", "word"))
+        return (changelog.active_keys(_rules_upto(spark, block_source, marks, "blocks")),
+                changelog.active_keys(_rules_upto(spark, word_source, marks, "words")))
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        blocks, words = rule_state(batch_id)
+        specs = word_specs(words.withColumnRenamed("key", "word"))
         rows = codecs.with_message_fields(df).persist()
         try:
             good = rows.where("_ok").select(*MESSAGE_COLUMNS)
