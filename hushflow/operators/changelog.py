@@ -89,25 +89,53 @@ def states_at(log: DataFrame, at) -> DataFrame:
 BUCKET_US = 3_600_000_000
 
 
-def neighbour(df: DataFrame, key: str, ts: str, col: str, out: str, step: int) -> DataFrame:
-    """Add ``out``: ``col`` of the next (``step=1``) or previous (``step=-1``) row of the same key by ``ts``.
+def neighbours(df: DataFrame, key: str, ts: str, nxt: dict[str, str] | None = None,
+               prev: dict[str, str] | None = None) -> DataFrame:
+    """Add columns taken from the next or previous row of the same key by ``ts``.
 
+    ``nxt`` maps an output name to the column read from the next row,
+    ``prev`` likewise for the previous row; all are computed in one pass.
     Rows of one key must have distinct ``ts``.  Windows partition by key and
-    hour bucket; the first row of a bucket (for the previous row) or its last
-    row (for the next row) takes the neighbour from the adjacent non-empty
+    hour bucket; the last row of a bucket (for the next row) or its first row
+    (for the previous row) takes the neighbour from the adjacent non-empty
     bucket of the key, found in a table of one row per (key, bucket).
     """
-    shift = F.lead if step > 0 else F.lag
+    nxt, prev = nxt or {}, prev or {}
     d = df.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(BUCKET_US)))
     inside = Window.partitionBy(key, "_bucket").orderBy(ts)
-    d = (d.withColumn("_has", shift(F.col(ts)).over(inside).isNotNull())
-         .withColumn("_near", shift(F.col(col)).over(inside)))
-    edge = F.min_by(F.col(col), F.col(ts)) if step > 0 else F.max_by(F.col(col), F.col(ts))
-    buckets = d.groupBy(key, "_bucket").agg(edge.alias("_edge"))
-    across = buckets.withColumn("_far", shift("_edge").over(Window.partitionBy(key).orderBy("_bucket")))
-    d = d.join(across.select(key, "_bucket", "_far"), [key, "_bucket"])
-    return (d.withColumn(out, F.when(F.col("_has"), F.col("_near")).otherwise(F.col("_far")))
-            .drop("_bucket", "_has", "_near", "_far"))
+    d = d.withColumn("_has_next", F.lead(F.col(ts)).over(inside).isNotNull()) \
+         .withColumn("_has_prev", F.lag(F.col(ts)).over(inside).isNotNull())
+    for out, col in nxt.items():
+        d = d.withColumn(f"_near_{out}", F.lead(F.col(col)).over(inside))
+    for out, col in prev.items():
+        d = d.withColumn(f"_near_{out}", F.lag(F.col(col)).over(inside))
+    edges = ([F.min_by(F.col(col), F.col(ts)).alias(f"_edge_{out}") for out, col in nxt.items()]
+             + [F.max_by(F.col(col), F.col(ts)).alias(f"_edge_{out}") for out, col in prev.items()])
+    across = d.groupBy(key, "_bucket").agg(*edges)
+    order = Window.partitionBy(key).orderBy("_bucket")
+    for out in nxt:
+        across = across.withColumn(f"_far_{out}", F.lead(f"_edge_{out}").over(order))
+    for out in prev:
+        across = across.withColumn(f"_far_{out}", F.lag(f"_edge_{out}").over(order))
+    far = [f"_far_{out}" for out in list(nxt) + list(prev)]
+    d = d.join(across.select(key, "_bucket", *far), [key, "_bucket"])
+    for out in nxt:
+        d = d.withColumn(out, F.when(F.col("_has_next"), F.col(f"_near_{out}")).otherwise(F.col(f"_far_{out}")))
+    for out in prev:
+        d = d.withColumn(out, F.when(F.col("_has_prev"), F.col(f"_near_{out}")).otherwise(F.col(f"_far_{out}")))
+    helpers = ["_bucket", "_has_next", "_has_prev"] + far + [f"_near_{o}" for o in list(nxt) + list(prev)]
+    return d.drop(*helpers)
+
+
+def neighbour(df: DataFrame, key: str, ts: str, col: str, out: str, step: int) -> DataFrame:
+    """Add ``out``: ``col`` of the next (``step=1``) or previous (``step=-1``) row of the same key."""
+    return neighbours(df, key, ts, nxt={out: col}) if step > 0 else neighbours(df, key, ts, prev={out: col})
+
+
+def _steps(log: DataFrame) -> DataFrame:
+    eff = with_effective_time(log).where(F.col("key").isNotNull())
+    return (eff.groupBy("key", "eff_ts").agg(F.max_by("value", _order()).alias("value"))
+            .withColumnRenamed("eff_ts", "valid_from"))
 
 
 def rule_timeline(log: DataFrame) -> DataFrame:
@@ -119,10 +147,7 @@ def rule_timeline(log: DataFrame) -> DataFrame:
     when none).  Records of one key sharing an effective time collapse to the
     one with the greatest ``(seq, partition)``.
     """
-    eff = with_effective_time(log).where(F.col("key").isNotNull())
-    steps = (eff.groupBy("key", "eff_ts").agg(F.max_by("value", _order()).alias("value"))
-             .withColumnRenamed("eff_ts", "valid_from"))
-    return neighbour(steps, "key", "valid_from", "valid_from", "valid_to", 1)
+    return neighbours(_steps(log), "key", "valid_from", nxt={"valid_to": "valid_from"})
 
 
 def active_intervals(log: DataFrame) -> DataFrame:
@@ -133,10 +158,11 @@ def active_intervals(log: DataFrame) -> DataFrame:
     ends at the key's next transition (null while the key is still active).
     Consecutive active states therefore merge into one interval.
     """
-    tl = rule_timeline(log).withColumn("_on", F.coalesce(F.col("value") == F.lit(ACTIVE_FLAG), F.lit(False)))
-    tl = neighbour(tl, "key", "valid_from", "_on", "_was_on", -1)
-    switches = tl.where(F.col("_on") != F.coalesce(F.col("_was_on"), F.lit(False))).select("key", "valid_from", "_on")
-    switches = neighbour(switches, "key", "valid_from", "valid_from", "_next", 1)
+    on = F.coalesce(F.col("value") == F.lit(ACTIVE_FLAG), F.lit(False))
+    steps = _steps(log).withColumn("_on", on)
+    steps = neighbours(steps, "key", "valid_from", prev={"_was_on": "_on"})
+    switches = steps.where(F.col("_on") != F.coalesce(F.col("_was_on"), F.lit(False))).select("key", "valid_from", "_on")
+    switches = neighbours(switches, "key", "valid_from", nxt={"_next": "valid_from"})
     return switches.where("_on").select("key", "valid_from", F.col("_next").alias("valid_to"))
 
 

@@ -126,7 +126,9 @@ def asof_lookup(messages: DataFrame, intervals: DataFrame, key: Column, at: Colu
     per key) join on the key alone.  ``how='left'`` adds ``extra`` columns
     (null on a miss); ``'left_anti'`` keeps the messages with no match.
     """
-    closed, opened = _split_intervals(intervals, extra)
+    # Both halves come from one interval table: compute it once and cut its
+    # lineage (a reliable checkpoint in the shared checkpoint folder).
+    closed, opened = _split_intervals(intervals.checkpoint(), extra)
     m = messages.withColumn("_mk", key).withColumn("_mt", at).withColumn("_md", _day(F.col("_mt")))
     c_cond = ((m["_mk"] == closed["_ck"]) & (m["_md"] == closed["_cd"])
               & (m["_mt"] >= closed["_cf"]) & (m["_mt"] < closed["_ct"]))
