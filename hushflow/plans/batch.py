@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hushflow.functions.masking import static_word_specs, word_specs
 from hushflow.operators import changelog, moderation, orders
-from hushflow.schemas import MESSAGE_COLUMNS, ORDER_REQUESTS
+from hushflow.schemas import MESSAGE_COLUMNS, ORDER_REQUESTS, RAW_COLUMNS
 from hushflow.session import run_dir, table_path
 from hushflow.sources import codecs
 from hushflow.sources.logs import distinct_records, read_log
@@ -198,36 +198,58 @@ def censorship_audit(spark, tables_dir):
     return moderation.audit(moderated_messages(spark, tables_dir))
 
 
+RECORD_SCHEMA = ("key string, value string, partition int, seq bigint, ts timestamp, id string, "
+                 "senderId string, recipientId string, original string, text string, timestamp timestamp, "
+                 "outcome string")
+
+
 def moderate_messages(spark, tables_dir, out: str | None = None, on_error: str = "skip"):
     """Flagship job: moderate the chat log under the current rules.
 
-    Reads each rule log once, decodes the chat log once, and writes three
-    outputs under ``out`` (default: a fresh run folder): the filtered log
-    (delivered messages as JSON under their original key), the censorship
-    audit and the quarantine of malformed records.  Returns the delivered
-    messages.
+    Reads each rule log once and decodes and masks the chat log in one pass,
+    which writes ``out/records``: every record with its outcome (partitioned
+    by outcome), the raw payload of malformed records and both texts of the
+    delivered ones.  That durable table cuts the lineage; the three outputs
+    are then cheap scans of it, each pruned to its outcome partitions:
+
+    * ``out/quarantine``: malformed records, raw;
+    * ``out/filtered_log``: delivered messages as JSON under their original key;
+    * ``out/audit``: delivered messages whose text masking changed.
+
+    ``out`` defaults to a fresh run folder.  Returns the delivered messages.
+    With ``on_error='fail'`` one malformed record fails the first write and
+    nothing is committed.
     """
     out = out or run_dir(spark, "moderate_messages")
     records = codecs.with_message_fields(chat_records(spark, tables_dir))
     if on_error == "fail":
         records = records.withColumn("_ok", F.when(F.col("_ok"), F.lit(True)).otherwise(
             F.raise_error(F.lit("malformed chat record"))))
-    records = records.persist()
-    try:
-        blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS))
-        specs = current_word_specs(spark, log_table(spark, tables_dir, WORDS))
-        good = records.where(F.col("_ok")).select(*MESSAGE_COLUMNS)
-        delivered = moderation.moderate(good, blocks, specs).persist()
-        if on_error == "fail":
-            records.write.format("noop").mode("overwrite").save()
-        records.where(~F.col("_ok")).select("key", "value", "partition", "seq", "ts") \
-            .write.mode("overwrite").parquet(f"{out}/quarantine")
-        codecs.encode_messages(delivered).write.mode("overwrite").parquet(f"{out}/filtered_log")
-        moderation.audit(delivered).write.mode("overwrite").parquet(f"{out}/audit")
-        delivered.unpersist()
-    finally:
-        records.unpersist()
-    return codecs.decode_messages(read_log(spark, f"{out}/filtered_log"))
+    blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS)).select(
+        F.col("key").alias("_bk"), F.lit(True).alias("_blocked"))
+    specs = current_word_specs(spark, log_table(spark, tables_dir, WORDS))
+    r = records.withColumn("_key", moderation.block_key())
+    joined = r.join(blocks, r["_key"] == blocks["_bk"], "left")
+    blocked = F.col("_ok") & F.coalesce(F.col("_blocked"), F.lit(False))
+    delivered = F.col("_ok") & ~blocked
+    staged = joined.withColumn("_masked", F.when(delivered, moderation.mask_words(F.col("text"), specs)))
+    outcome = (F.when(~F.col("_ok"), F.lit("malformed")).when(blocked, F.lit("dropped"))
+               .when(F.col("_masked").isNotNull() & (F.col("_masked") != F.col("text")), F.lit("masked"))
+               .otherwise(F.lit("unchanged")))
+    staged.select(
+        "key", F.when(~F.col("_ok"), F.col("value")).alias("value"), "partition", "seq", "ts",
+        "id", "senderId", "recipientId", F.col("text").alias("original"),
+        F.when(delivered, F.col("_masked")).alias("text"), "timestamp", outcome.alias("outcome"),
+    ).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/records")
+
+    written = spark.read.schema(RECORD_SCHEMA).parquet(f"{out}/records")
+    written.where(F.col("outcome") == "malformed").select(*RAW_COLUMNS) \
+        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    kept = written.where(F.col("outcome").isin("masked", "unchanged"))
+    codecs.encode_messages(kept).write.mode("overwrite").parquet(f"{out}/filtered_log")
+    moderation.audit(written.where(F.col("outcome") == "masked")) \
+        .write.mode("overwrite").parquet(f"{out}/audit")
+    return kept.select(*MESSAGE_COLUMNS)
 
 
 def moderate_messages_strict(spark, tables_dir):
