@@ -377,17 +377,18 @@ def moderate_backfill_window(spark, tables_dir, start=DEFAULT_WINDOW[0], end=DEF
                              out: str | None = None):
     """As-of moderation for messages whose log time is in ``[start, end)``.
 
-    Rule records before ``start`` still count.  When ``out`` holds earlier
-    output (Parquet partitioned by ``day``), the days the window touches are
-    rewritten with the new rows for the window and the old rows outside it;
-    other days are left untouched.
+    Rule records before ``start`` still count.  The rows are written to
+    ``out`` (Parquet partitioned by ``day``; default a fresh run folder): the
+    days the window touches are rewritten with the new rows for the window
+    and their old rows outside it, and other days are left untouched.
+    Returns the rows for the window.
     """
+    from hushflow.plans.outputs import replace_window
+    out = out or f"{run_dir(spark, 'moderate_backfill_window')}/asof"
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     fresh = moderate_asof(spark, tables_dir).where((F.col("ts") >= lo) & (F.col("ts") < hi))
-    if out is not None:
-        from hushflow.plans.outputs import replace_window
-        replace_window(spark, fresh, out, start, end)
-    return fresh
+    replace_window(spark, fresh, out, start, end)
+    return spark.read.parquet(out).where((F.col("ts") >= lo) & (F.col("ts") < hi)).select(*MESSAGE_COLUMNS)
 
 
 # --- orders ----------------------------------------------------------------------

@@ -72,6 +72,13 @@ def latest_version(spark: SparkSession, target: str) -> str | None:
     return None
 
 
+def window_days(start: dt.datetime, end: dt.datetime) -> list[str]:
+    """UTC calendar days (``yyyy-MM-dd``) that ``[start, end)`` touches."""
+    first = start.astimezone(dt.timezone.utc).date()
+    last = (end.astimezone(dt.timezone.utc) - dt.timedelta(microseconds=1)).date()
+    return [(first + dt.timedelta(days=i)).isoformat() for i in range((last - first).days + 1)]
+
+
 def replace_window(spark: SparkSession, fresh: DataFrame, out: str,
                    start: dt.datetime, end: dt.datetime, time_col: str = "ts") -> None:
     """Rewrite the rows of ``out`` whose ``time_col`` lies in ``[start, end)``.
@@ -80,13 +87,16 @@ def replace_window(spark: SparkSession, fresh: DataFrame, out: str,
     in UTC).  Only the day folders the window touches are rewritten, each with
     its old rows outside the window plus the fresh rows inside it; the new
     day content is staged first and swapped in with dynamic partition
-    overwrite, so days outside the window are never touched.
+    overwrite, so days outside the window are never touched.  A touched day
+    left with no rows at all keeps its old folder (the job never deletes
+    output it did not write in this run).
     """
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     day = F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(time_col)), "yyyy-MM-dd")
     fresh = fresh.withColumn("day", day)
+    staged_path = None
     if exists(spark, out):
-        days = [r["day"] for r in fresh.select("day").distinct().collect()]
+        days = window_days(start, end)
         old = spark.read.parquet(out).where(F.col("day").isin(days))
         keep = old.where((F.col(time_col) < lo) | (F.col(time_col) >= hi))
         staged_path = f"{out}/_staging/{uuid.uuid4().hex}"
@@ -96,3 +106,6 @@ def replace_window(spark: SparkSession, fresh: DataFrame, out: str,
         staged = fresh
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(out))
+    if staged_path is not None:
+        fs, p = _fs(spark, staged_path)
+        fs.delete(p, True)
