@@ -44,6 +44,7 @@ WORD_CHAR = r"[\p{L}\p{M}\p{Nd}\p{Pc}\x{200C}\x{200D}]"
 WORD_RUN = WORD_CHAR + "+"
 
 DEFAULT_MAX_WORDS = 20000
+DEFAULT_MAX_INTERVALS = 200000
 
 _SPEC_FIELDS = ["word", "pattern", "mask", "lookup", "always", "intervals"]
 
@@ -84,14 +85,22 @@ def word_spec_columns(word: Column) -> list[Column]:
             _fold(first_run).alias("lookup"), always.alias("always")]
 
 
-def word_specs(words: DataFrame, max_words: int = DEFAULT_MAX_WORDS) -> list[tuple]:
+def word_specs(words: DataFrame, max_words: int = DEFAULT_MAX_WORDS,
+               max_intervals: int = DEFAULT_MAX_INTERVALS) -> list[tuple]:
     """Collect the (small, size-checked) spec list for a DataFrame of words.
 
     ``words`` has a string column ``word`` and optionally ``intervals``, an
     array of ``(start_us, end_us)`` validity intervals in epoch microseconds
     (end null = open).  Empty and null words are dropped: they change nothing.
+    Both the number of words and the total number of intervals are checked on
+    the cluster before anything is collected.
     """
-    if "intervals" not in words.columns:
+    if "intervals" in words.columns:
+        total = words.agg(F.sum(F.size("intervals")).alias("n")).first()["n"] or 0
+        if total > max_intervals:
+            raise ValueError(
+                f"{total} ban intervals exceed {max_intervals}; raise max_intervals if the plan should carry them")
+    else:
         words = words.withColumn("intervals", F.lit(None).cast(
             "array<struct<start_us:bigint,end_us:bigint>>"))
     specs = (words.where(F.col("word").isNotNull() & (F.col("word") != F.lit("")))

@@ -56,7 +56,8 @@ def asof_word_specs(spark: SparkSession, word_log: DataFrame) -> list[tuple]:
     intervals = (changelog.active_intervals(word_log)
                  .groupBy(F.col("key").alias("word"))
                  .agg(F.collect_list(F.struct(F.unix_micros("valid_from").alias("start_us"),
-                                              F.unix_micros("valid_to").alias("end_us"))).alias("intervals")))
+                                              F.unix_micros("valid_to").alias("end_us"))).alias("intervals"))
+                 .checkpoint())
     return word_specs(intervals)
 
 
