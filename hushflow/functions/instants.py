@@ -35,18 +35,3 @@ def epoch_seconds_to_instant(seconds: Column) -> Column:
     """Exact decimal epoch seconds to TIMESTAMP, cut to microseconds."""
     micros = (seconds * F.lit(1000000)).try_cast("bigint")
     return F.timestamp_micros(micros)
-
-
-def instant_to_epoch_text(ts: Column) -> Column:
-    """TIMESTAMP to epoch seconds as decimal text with nine fraction digits."""
-    micros = F.unix_micros(ts)
-    secs = F.floor(micros / F.lit(1000000)).cast("bigint")
-    frac = micros - secs * F.lit(1000000)
-    return F.when(ts.isNotNull(), F.concat(
-        secs.cast("string"), F.lit("."), F.lpad(frac.cast("string"), 6, "0"), F.lit("000")))
-
-
-def instant_to_iso_text(ts: Column) -> Column:
-    """TIMESTAMP to ``yyyy-MM-ddTHH:mm:ss.SSSSSSZ`` in UTC."""
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts),
-                         "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

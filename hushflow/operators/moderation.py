@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from hushflow.functions.masking import mask_words
 from hushflow.operators import changelog
-from hushflow.schemas import MESSAGE_COLUMNS
 
 DAY_US = 86_400_000_000
 
@@ -169,7 +168,3 @@ def moderate_asof(messages: DataFrame, block_log: DataFrame, word_specs_at: list
     kept = drop_blocked_asof(messages, block_log)
     return (kept.withColumn("original", F.col("text"))
             .withColumn("text", mask_words(F.col("text"), word_specs_at, at=F.col("ts"))))
-
-
-def message_columns(df: DataFrame) -> DataFrame:
-    return df.select(*MESSAGE_COLUMNS)

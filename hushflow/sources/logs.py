@@ -82,8 +82,3 @@ def distinct_records(log: DataFrame) -> DataFrame:
     single = log.join(repeated, ["partition", "seq"], "left_anti")
     copies = one_per(log.join(repeated, ["partition", "seq"], "left_semi"), ["partition", "seq"])
     return single.unionByName(copies)
-
-
-def append_log(df: DataFrame, target: str) -> None:
-    """Append envelope rows to a log folder."""
-    df.select(*[c for c in ENVELOPE_COLUMNS if c in df.columns]).write.mode("append").parquet(target)

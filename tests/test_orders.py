@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import functions as F
 
 import bruteforce as bf
-from conftest import as_utc, collect, data_dir
+from conftest import collect, data_dir
 from hushflow.operators import orders
 from hushflow.plans import batch, streams
 from hushflow.sources import codecs
