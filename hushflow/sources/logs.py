@@ -82,3 +82,38 @@ def distinct_records(log: DataFrame) -> DataFrame:
     single = log.join(repeated, ["partition", "seq"], "left_anti")
     copies = one_per(log.join(repeated, ["partition", "seq"], "left_semi"), ["partition", "seq"])
     return single.unionByName(copies)
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka source rows (binary key/value, offset, timestamp, headers) as the envelope.
+
+    Use on ``spark.read.format("kafka")`` or ``readStream.format("kafka")``
+    with ``startingOffsets=earliest``; the topic's offset becomes ``seq`` and
+    its record timestamp ``ts``.  Needs the Spark Kafka connector on the
+    classpath.
+    """
+    return records.select(
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        F.col("partition").cast("int").alias("partition"), F.col("offset").cast("bigint").alias("seq"),
+        F.col("timestamp").alias("ts"), F.col("headers"))
+
+
+def to_kafka_records(log: DataFrame) -> DataFrame:
+    """Envelope rows as Kafka sink rows: key, value, partition and headers.
+
+    Write with ``write.format("kafka")`` (``kafka.acks=all`` for durable
+    appends); offsets and log times are assigned by the broker.
+    """
+    cols = [F.col("key"), F.col("value"), F.col("partition")]
+    if "headers" in log.columns:
+        cols.append(F.col("headers"))
+    return log.select(*cols)
+
+
+def read_kafka_log(spark: SparkSession, servers: str, topic: str, streaming: bool = False) -> DataFrame:
+    """Scan a Kafka topic from its earliest record into the envelope."""
+    reader = spark.readStream if streaming else spark.read
+    records = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
+               .option("subscribe", topic).option("startingOffsets", "earliest")
+               .option("includeHeaders", "true").load())
+    return from_kafka_records(records)

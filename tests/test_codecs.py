@@ -108,3 +108,18 @@ def test_orders_decode_matches_bruteforce(spark):
         assert (got[k]["id"], got[k]["username"], got[k]["createdAt"]) == (e["id"], e["username"], e["createdAt"])
     rejected = {(r["partition"], r["seq"]) for r in batch.rejected_orders(spark, data_dir("odd")).collect()}
     assert rejected.isdisjoint(got) and len(rejected) + len(got) == len({(r["partition"], r["seq"]) for r in rows})
+
+
+def test_kafka_record_mapping(spark):
+    """Rows shaped like the Kafka source: binary key and value, offset, timestamp, headers."""
+    from hushflow.sources.logs import from_kafka_records, to_kafka_records
+    kafka = spark.createDataFrame(
+        [(b"u1", b'{"id": "m"}', "chat", 2, 41, at(10), 0, [("trace", b"x")])],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+        "timestampType int, headers array<struct<key:string,value:binary>>")
+    log = from_kafka_records(kafka)
+    assert log.columns == ["key", "value", "partition", "seq", "ts", "headers"]
+    row = log.first()
+    assert (row["key"], row["value"], row["partition"], row["seq"]) == ("u1", '{"id": "m"}', 2, 41)
+    assert codecs.decode_messages(log).first()["id"] == "m"
+    assert to_kafka_records(log).columns == ["key", "value", "partition", "headers"]
