@@ -201,3 +201,21 @@ def test_daily_summary_adds_up(spark):
     assert totals["records"] == sum(outcomes.values())
     for o in ("malformed", "dropped", "masked", "unchanged"):
         assert totals[o] == outcomes.get(o, 0)
+
+
+def test_block_flag_lookups_match_bruteforce(spark, odd_reference):
+    blocks = rows_of(spark, "block_changes", "odd")
+    now = {k: r["value"] for k, r in bf.latest(blocks).items()}
+    eff = bf.with_effective(blocks)
+    expect_now, expect_then = {}, {}
+    for m in odd_reference["good"]:
+        k = (m["partition"], m["seq"])
+        expect_now[k] = (bf.block_key(m), now.get(bf.block_key(m)))
+        then = bf.state_at(eff, m["ts"]).get(bf.block_key(m))
+        expect_then[k] = (bf.block_key(m), then["value"] if then else None)
+    got_now = {(r["partition"], r["seq"]): (r["block_key"], r["flag"])
+               for r in batch.lookup_block_flag(spark, data_dir("odd")).collect()}
+    got_then = {(r["partition"], r["seq"]): (r["block_key"], r["flag"])
+                for r in batch.lookup_block_flag_asof(spark, data_dir("odd")).collect()}
+    assert got_now == expect_now
+    assert got_then == expect_then
