@@ -99,8 +99,7 @@ def decode_messages(log: DataFrame, on_error: str = "skip") -> DataFrame:
     """Typed chat messages from a chat log; malformed records are left out.
 
     ``on_error='fail'`` raises instead, failing the whole job on the first
-    malformed record (the strict mode of the original service); nothing the
-    plan writes is committed when it fails.
+    malformed record; nothing the plan writes is committed when it fails.
     """
     df = with_message_fields(log)
     if on_error == "fail":

@@ -11,8 +11,8 @@ from hushflow.plans import batch
 from hushflow.sources import codecs
 from logs import at, log_df
 
-# The manual scenario of the original service: three words and two blocks at
-# 09:00, four messages from 10:00, then a fourth word at 10:04 and a fifth message.
+# A small end-to-end scenario: three words and two blocks at 09:00, four
+# messages from 10:00, then a fourth word at 10:04 and a fifth message.
 WORDS = [("спам", "true", 0, 0, at(9)), ("реклама", "true", 0, 1, at(9)), ("плохое", "true", 0, 2, at(9)),
          ("привет", "true", 0, 3, at(10, 4))]
 BLOCKS = [("alice:bob", "true", 0, 0, at(9)), ("charlie:dave", "true", 0, 1, at(9))]
@@ -84,7 +84,7 @@ def rows_of(spark, name, folder):
 
 
 @pytest.fixture(scope="module")
-def odd_reference(spark):
+def odd_expected(spark):
     chat_rows = rows_of(spark, "chat_log", "odd")
     blocks = rows_of(spark, "block_changes", "odd")
     words = rows_of(spark, "word_changes", "odd")
@@ -100,33 +100,33 @@ def by_key(rows, cols):
 MSG = ["key", "ts", "id", "senderId", "recipientId", "text", "timestamp"]
 
 
-def test_moderate_messages_matches_bruteforce(spark, odd_reference, scratch):
+def test_moderate_messages_matches_bruteforce(spark, odd_expected, scratch):
     got = collect(batch.moderate_messages(spark, data_dir("odd"), out=scratch))
-    assert by_key(got, MSG) == by_key(odd_reference["now"], MSG)
+    assert by_key(got, MSG) == by_key(odd_expected["now"], MSG)
     audit = collect(spark.read.parquet(f"{scratch}/audit"))
-    expect = [r for r in odd_reference["now"] if r["text"] != r["original"] and r["text"] is not None]
+    expect = [r for r in odd_expected["now"] if r["text"] != r["original"] and r["text"] is not None]
     assert by_key(audit, ["id", "original", "censored"]) == {
         (r["partition"], r["seq"]): (r["id"], r["original"], r["text"]) for r in expect}
     quarantine = spark.read.parquet(f"{scratch}/quarantine")
-    assert quarantine.count() == len(odd_reference["bad"])
+    assert quarantine.count() == len(odd_expected["bad"])
 
 
-def test_moderate_asof_matches_bruteforce(spark, odd_reference):
+def test_moderate_asof_matches_bruteforce(spark, odd_expected):
     got = collect(batch.moderate_asof(spark, data_dir("odd")))
-    assert by_key(got, MSG) == by_key(odd_reference["then"], MSG)
+    assert by_key(got, MSG) == by_key(odd_expected["then"], MSG)
 
 
-def test_outcomes_match_bruteforce(spark, odd_reference):
-    now = {(r["partition"], r["seq"]): r for r in odd_reference["now"]}
-    then = {(r["partition"], r["seq"]): r for r in odd_reference["then"]}
+def test_outcomes_match_bruteforce(spark, odd_expected):
+    now = {(r["partition"], r["seq"]): r for r in odd_expected["now"]}
+    then = {(r["partition"], r["seq"]): r for r in odd_expected["then"]}
 
     def expected(delivered):
         out = {}
-        for m in odd_reference["good"]:
+        for m in odd_expected["good"]:
             k = (m["partition"], m["seq"])
             d = delivered.get(k)
             out[k] = "dropped" if d is None else ("masked" if d["text"] != m["text"] else "unchanged")
-        for r in odd_reference["bad"]:
+        for r in odd_expected["bad"]:
             out[(r["partition"], r["seq"])] = "malformed"
         return out
 
@@ -203,12 +203,12 @@ def test_daily_summary_adds_up(spark):
         assert totals[o] == outcomes.get(o, 0)
 
 
-def test_block_flag_lookups_match_bruteforce(spark, odd_reference):
+def test_block_flag_lookups_match_bruteforce(spark, odd_expected):
     blocks = rows_of(spark, "block_changes", "odd")
     now = {k: r["value"] for k, r in bf.latest(blocks).items()}
     eff = bf.with_effective(blocks)
     expect_now, expect_then = {}, {}
-    for m in odd_reference["good"]:
+    for m in odd_expected["good"]:
         k = (m["partition"], m["seq"])
         expect_now[k] = (bf.block_key(m), now.get(bf.block_key(m)))
         then = bf.state_at(eff, m["ts"]).get(bf.block_key(m))
