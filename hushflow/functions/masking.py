@@ -121,32 +121,21 @@ def static_word_specs(spark: SparkSession, words: Iterable[str],
     return word_specs(df, max_words)
 
 
-_SPEC_TYPE = ("array<struct<pattern:string,mask:string,lookup:string,always:boolean,"
+_SPEC_TYPE = ("array<struct<word:string,pattern:string,mask:string,lookup:string,always:boolean,"
               "intervals:array<struct<start_us:bigint,end_us:bigint>>>>")
 
 
 def _spec_literal(specs: list[tuple]) -> Column:
     """The specs as one constant array (a JSON literal folded once by the optimizer)."""
-    items = [{"pattern": pattern, "mask": mask, "lookup": lookup, "always": bool(always),
+    items = [{"word": word, "pattern": pattern, "mask": mask, "lookup": lookup, "always": bool(always),
               "intervals": None if intervals is None else [
                   {"start_us": s, "end_us": e} for s, e in intervals]}
-             for _, pattern, mask, lookup, always, intervals in specs]
+             for word, pattern, mask, lookup, always, intervals in specs]
     return F.from_json(F.lit(json.dumps(items)), _SPEC_TYPE)
 
 
-def mask_words(text: Column, specs: list[tuple], at: Column | None = None) -> Column:
-    """Mask the words described by ``specs`` in ``text``.
-
-    With ``at`` (a TIMESTAMP column), a word applies to a row only when ``at``
-    lies in one of the word's validity intervals ``[start, end)``; this is how
-    history is replayed with the words banned at each message's time.
-
-    Per row the text is tokenised and folded once (outside any per-word
-    lambda); the spec indices of the hit runs come from a constant map and
-    only those specs run their regex, in byte order.
-    """
-    if not specs:
-        return text
+def _candidates(text: Column, specs: list[tuple], at: Column | None) -> Column:
+    """Specs to try on each row, in byte order: run-lookup hits plus unkeyed words."""
     spec_array = _spec_literal(specs)
     by_lookup: dict[str, list[int]] = {}
     always: list[int] = []
@@ -171,6 +160,43 @@ def mask_words(text: Column, specs: list[tuple], at: Column | None = None) -> Co
         at_us = F.unix_micros(at)
         candidates = F.filter(candidates, lambda s: F.exists(s["intervals"], lambda iv: (
             at_us >= iv["start_us"]) & (iv["end_us"].isNull() | (at_us < iv["end_us"]))))
+    return candidates
+
+
+def mask_words(text: Column, specs: list[tuple], at: Column | None = None) -> Column:
+    """Mask the words described by ``specs`` in ``text``.
+
+    With ``at`` (a TIMESTAMP column), a word applies to a row only when ``at``
+    lies in one of the word's validity intervals ``[start, end)``; this is how
+    history is replayed with the words banned at each message's time.
+
+    Per row the text is tokenised and folded once (outside any per-word
+    lambda); the spec indices of the hit runs come from a constant map and
+    only those specs run their regex, in byte order.
+    """
+    if not specs:
+        return text
+    candidates = _candidates(text, specs, at)
     masked = F.aggregate(candidates, text,
                          lambda acc, s: F.regexp_replace(acc, s["pattern"], s["mask"]))
     return F.when(text.isNull(), text).otherwise(masked)
+
+
+def mask_words_with_hits(text: Column, specs: list[tuple], at: Column | None = None) -> Column:
+    """``struct(text, hits)``: the masked text and the words that changed it, in order.
+
+    A word is a hit when applying it, at its turn in the byte-ordered fold,
+    changed the text; this is exactly the set of rules that masked the row.
+    """
+    hits_type = "array<string>"
+    if not specs:
+        return F.struct(text.alias("text"), F.array().cast(hits_type).alias("hits"))
+    start = F.struct(text.alias("text"), F.array().cast(hits_type).alias("hits"))
+
+    def step(acc, s):
+        new = F.regexp_replace(acc["text"], s["pattern"], s["mask"])
+        hits = F.when(new != acc["text"], F.array_append(acc["hits"], s["word"])).otherwise(acc["hits"])
+        return F.struct(new.alias("text"), hits.alias("hits"))
+
+    folded = F.aggregate(_candidates(text, specs, at), start, step)
+    return F.when(text.isNull(), start).otherwise(folded)

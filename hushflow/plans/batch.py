@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hushflow.functions.masking import static_word_specs, word_specs
+from hushflow.functions.masking import mask_words_with_hits, static_word_specs, word_specs
 from hushflow.operators import changelog, moderation, orders
 from hushflow.schemas import MESSAGE_COLUMNS, ORDER_REQUESTS, RAW_COLUMNS
 from hushflow.session import run_dir, table_path
@@ -284,6 +284,24 @@ def preview_word_ban(spark, tables_dir, word: str):
     return out.where(~F.col("text_now").eqNullSafe(F.col("text_with")))
 
 
+def word_hit_counts(spark, tables_dir):
+    """Per currently banned word, how many delivered messages it masked.
+
+    Each delivered message is masked once, recording the words whose turn in
+    the byte-ordered fold changed the text; the words are exploded and
+    counted (a partial aggregate per task, then one small shuffle).  Active
+    words that masked nothing report 0.
+    """
+    active = changelog.active_keys(log_table(spark, tables_dir, WORDS)).withColumnRenamed("key", "word")
+    specs = word_specs(active)
+    blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS))
+    kept = moderation.drop_blocked(decoded_messages(spark, tables_dir), blocks)
+    hits = kept.select(F.explode(mask_words_with_hits(F.col("text"), specs)["hits"]).alias("word"))
+    counts = hits.groupBy("word").agg(F.count(F.lit(1)).alias("messages"))
+    return (active.join(counts, "word", "left")
+            .select("word", F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages")))
+
+
 def moderation_daily_summary(spark, tables_dir):
     """Per UTC day of arrival: records, and how many were malformed, dropped, masked or unchanged.
 

@@ -108,7 +108,7 @@ def _fold(c: str) -> str:
     return lo if len(lo) == 1 else u
 
 
-def mask(text, words):
+def mask(text, words, hits=None):
     if text is None:
         return None
     for w in sorted(set(words), key=lambda s: s.encode("utf-8")):
@@ -135,7 +135,10 @@ def mask(text, words):
             out.append(text[i:j])
             out.append(stars)
             i = j + n
-        text = "".join(out)
+        new = "".join(out)
+        if hits is not None and new != text:
+            hits.append(w)
+        text = new
     return text
 
 

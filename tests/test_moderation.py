@@ -219,3 +219,16 @@ def test_block_flag_lookups_match_bruteforce(spark, odd_expected):
                 for r in batch.lookup_block_flag_asof(spark, data_dir("odd")).collect()}
     assert got_now == expect_now
     assert got_then == expect_then
+
+
+def test_word_hit_counts_match_bruteforce(spark, odd_expected):
+    words = rows_of(spark, "word_changes", "odd")
+    active = bf.active(words)
+    counts = {w: 0 for w in active}
+    for m in odd_expected["now"]:
+        hits = []
+        bf.mask(m["original"], active, hits)
+        for w in hits:
+            counts[w] += 1
+    got = {r["word"]: r["messages"] for r in batch.word_hit_counts(spark, data_dir("odd")).collect()}
+    assert got == counts
