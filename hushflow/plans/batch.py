@@ -302,6 +302,26 @@ def word_hit_counts(spark, tables_dir):
             .select("word", F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages")))
 
 
+def block_churn(spark, tables_dir):
+    """Per block pair: records, how often it was set and lifted, and whether it is active now.
+
+    Sets and lifts come from the pair's active intervals (each interval is
+    one set; each closed interval one lift), so repeated ``true`` records
+    without a lift in between count once.  Keys with no active interval show
+    zero sets.
+    """
+    log = log_table(spark, tables_dir, BLOCKS)
+    records = (log.where(F.col("key").isNotNull()).groupBy("key")
+               .agg(F.count_distinct("partition", "seq").alias("records")))
+    spans = (changelog.active_intervals(log).groupBy("key")
+             .agg(F.count(F.lit(1)).alias("times_set"), F.count("valid_to").alias("times_lifted")))
+    return (records.join(spans, "key", "left")
+            .select("key", "records",
+                    F.coalesce(F.col("times_set"), F.lit(0)).cast("bigint").alias("times_set"),
+                    F.coalesce(F.col("times_lifted"), F.lit(0)).cast("bigint").alias("times_lifted"))
+            .withColumn("active_now", F.col("times_set") > F.col("times_lifted")))
+
+
 def moderation_daily_summary(spark, tables_dir):
     """Per UTC day of arrival: records, and how many were malformed, dropped, masked or unchanged.
 

@@ -164,3 +164,12 @@ def test_neighbour_matches_a_plain_window(spark, step):
     shift = F.lead if step > 0 else F.lag
     expect = df.withColumn("n", shift("v").over(Window.partitionBy("key").orderBy("t")))
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got.select(*expect.columns)).count() == 0
+
+
+def test_block_churn_laws(spark):
+    churn = {r["key"]: r for r in batch.block_churn(spark, data_dir("odd")).collect()}
+    active = {r["key"] for r in batch.active_blocks(spark, data_dir("odd")).collect()}
+    assert {k for k, r in churn.items() if r["active_now"]} == active
+    for r in churn.values():
+        assert r["times_set"] - r["times_lifted"] in (0, 1)
+        assert r["times_set"] + r["times_lifted"] <= r["records"]
