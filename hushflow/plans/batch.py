@@ -322,6 +322,24 @@ def block_churn(spark, tables_dir):
             .withColumn("active_now", F.col("times_set") > F.col("times_lifted")))
 
 
+def quarantine_summary(spark, tables_dir):
+    """Malformed chat and rejected order records grouped by log and failure kind.
+
+    Kinds: null_value, empty, blank, json_null, json_array, json_scalar,
+    invalid_json, bad_timestamp (chat); bad_id, bad_username, bad_created_at
+    (orders).  Each row gives the record count and the offset range, so a
+    producer can find its bad writes.
+    """
+    chat = codecs.with_message_fields(chat_records(spark, tables_dir)).where(~F.col("_ok"))
+    order_log = log_table(spark, tables_dir, ORDERS)
+    orders_bad = codecs.with_order_fields(order_log).where(~F.col("_ok"))
+    both = (chat.select(F.lit(CHAT).alias("log"), "_problem", "partition", "seq")
+            .unionByName(orders_bad.select(F.lit(ORDERS).alias("log"), "_problem", "partition", "seq")))
+    return (both.groupBy("log", F.col("_problem").alias("problem"))
+            .agg(F.count(F.lit(1)).alias("records"), F.min("seq").alias("first_seq"),
+                 F.max("seq").alias("last_seq")))
+
+
 def moderation_daily_summary(spark, tables_dir):
     """Per UTC day of arrival: records, and how many were malformed, dropped, masked or unchanged.
 

@@ -64,6 +64,20 @@ def _object_ok(value: Column, parsed: Column) -> Column:
             & parsed[_CORRUPT].isNull())
 
 
+def _payload_problem(value: Column, parsed: Column) -> Column:
+    """Why a payload is not one JSON object, or null when it is."""
+    body = F.trim(value)
+    return (F.when(value.isNull(), F.lit("null_value"))
+            .when(F.length(value) == 0, F.lit("empty"))
+            .when(parsed.isNull(), F.lit("blank"))
+            .when(parsed[_CORRUPT].isNull(), F.lit(None).cast("string"))
+            .when(body == F.lit("null"), F.lit("json_null"))
+            .when(body.startswith("["), F.lit("json_array"))
+            .when(body.rlike(r"^[\[{]"), F.lit("invalid_json"))
+            .when(F.try_parse_json(value).isNotNull(), F.lit("json_scalar"))
+            .otherwise(F.lit("invalid_json")))
+
+
 def _variant_where(value: Column, needed: Column) -> Column:
     return F.when(needed, F.try_parse_json(value))
 
@@ -81,6 +95,8 @@ def with_message_fields(log: DataFrame) -> DataFrame:
         *[F.col(f"_j.{f}").alias(f) for f in MESSAGE_FIELDS if f != "timestamp"],
         F.when(ok, instant).alias("timestamp"),
         F.coalesce(ok & ts_ok, F.lit(False)).alias("_ok"),
+        F.coalesce(_payload_problem(F.col("value"), F.col("_j")),
+                   F.when(~F.coalesce(ts_ok, F.lit(False)), F.lit("bad_timestamp"))).alias("_problem"),
     )
 
 
@@ -141,6 +157,10 @@ def with_order_fields(log: DataFrame) -> DataFrame:
         user.alias("username"),
         instant.alias("createdAt"),
         F.coalesce(ok, F.lit(False)).alias("_ok"),
+        F.coalesce(_payload_problem(F.col("value"), F.col("_j")),
+                   F.when(~F.coalesce(F.col("_j.id").rlike(UUID_TEXT), F.lit(False)), F.lit("bad_id")),
+                   F.when(~user_ok, F.lit("bad_username")),
+                   F.when(~F.coalesce(ts_ok, F.lit(False)), F.lit("bad_created_at"))).alias("_problem"),
     )
 
 

@@ -123,3 +123,22 @@ def test_kafka_record_mapping(spark):
     assert (row["key"], row["value"], row["partition"], row["seq"]) == ("u1", '{"id": "m"}', 2, 41)
     assert codecs.decode_messages(log).first()["id"] == "m"
     assert to_kafka_records(log).columns == ["key", "value", "partition", "headers"]
+
+
+def test_quarantine_summary_accounts_for_every_bad_record(spark):
+    summary = {(r["log"], r["problem"]): r["records"] for r in batch.quarantine_summary(spark, data_dir("odd")).collect()}
+    chat = sum(v for (log, _), v in summary.items() if log == "chat_log")
+    orders = sum(v for (log, _), v in summary.items() if log == "order_log")
+    assert chat == batch.message_quarantine(spark, data_dir("odd")).count()
+    assert orders == batch.rejected_orders(spark, data_dir("odd")).count()
+    assert all(problem is not None for _, problem in summary)
+
+
+# Deliberately malformed payloads, made up for the test, with the kind each should report.
+@pytest.mark.parametrize("value,problem", [
+    (None, "null_value"), ("", "empty"), ("null", "json_null"), ("[1]", "json_array"), ("{bad", "invalid_json"),
+    ('"x"', "json_scalar"), ('{"id": "m", "timestamp": "nope"}', "bad_timestamp"),
+])
+def test_failure_kinds(spark, value, problem):
+    rows = codecs.with_message_fields(log_df(spark, [("k", value, 0, 0, at(10))])).select("_ok", "_problem").first()
+    assert not rows["_ok"] and rows["_problem"] == problem
