@@ -199,6 +199,34 @@ def censorship_audit(spark, tables_dir):
     return moderation.audit(moderated_messages(spark, tables_dir))
 
 
+def judged_records(spark, tables_dir, on_error: str = "skip") -> DataFrame:
+    """Every chat record judged under the current rules, in one pass.
+
+    Adds to the decoded fields: ``_blocked`` (a decoded record whose block
+    key is active), ``_masked`` (the masked text of a delivered record, else
+    null) and ``outcome`` (malformed, dropped, masked or unchanged).  Each
+    rule log is read once; the block table joins by key (broadcast when
+    small) and the word list travels as a constant.
+    """
+    records = codecs.with_message_fields(chat_records(spark, tables_dir))
+    if on_error == "fail":
+        records = records.withColumn("_ok", F.when(F.col("_ok"), F.lit(True)).otherwise(
+            F.raise_error(F.lit("malformed chat record"))))
+    blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS)).select(
+        F.col("key").alias("_bk"), F.lit(True).alias("_hit"))
+    specs = current_word_specs(spark, log_table(spark, tables_dir, WORDS))
+    r = records.withColumn("_key", moderation.block_key())
+    joined = r.join(blocks, r["_key"] == blocks["_bk"], "left").drop("_bk", "_key")
+    blocked = F.col("_ok") & F.coalesce(F.col("_hit"), F.lit(False))
+    staged = (joined.withColumn("_blocked", blocked).drop("_hit")
+              .withColumn("_masked", F.when(F.col("_ok") & ~F.col("_blocked"),
+                                            moderation.mask_words(F.col("text"), specs))))
+    outcome = (F.when(~F.col("_ok"), F.lit("malformed")).when(F.col("_blocked"), F.lit("dropped"))
+               .when(F.col("_masked").isNotNull() & (F.col("_masked") != F.col("text")), F.lit("masked"))
+               .otherwise(F.lit("unchanged")))
+    return staged.withColumn("outcome", outcome)
+
+
 RECORD_SCHEMA = ("key string, value string, partition int, seq bigint, ts timestamp, id string, "
                  "senderId string, recipientId string, original string, text string, timestamp timestamp, "
                  "outcome string")
@@ -222,25 +250,12 @@ def moderate_messages(spark, tables_dir, out: str | None = None, on_error: str =
     nothing is committed.
     """
     out = out or run_dir(spark, "moderate_messages")
-    records = codecs.with_message_fields(chat_records(spark, tables_dir))
-    if on_error == "fail":
-        records = records.withColumn("_ok", F.when(F.col("_ok"), F.lit(True)).otherwise(
-            F.raise_error(F.lit("malformed chat record"))))
-    blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS)).select(
-        F.col("key").alias("_bk"), F.lit(True).alias("_blocked"))
-    specs = current_word_specs(spark, log_table(spark, tables_dir, WORDS))
-    r = records.withColumn("_key", moderation.block_key())
-    joined = r.join(blocks, r["_key"] == blocks["_bk"], "left")
-    blocked = F.col("_ok") & F.coalesce(F.col("_blocked"), F.lit(False))
-    delivered = F.col("_ok") & ~blocked
-    staged = joined.withColumn("_masked", F.when(delivered, moderation.mask_words(F.col("text"), specs)))
-    outcome = (F.when(~F.col("_ok"), F.lit("malformed")).when(blocked, F.lit("dropped"))
-               .when(F.col("_masked").isNotNull() & (F.col("_masked") != F.col("text")), F.lit("masked"))
-               .otherwise(F.lit("unchanged")))
-    staged.select(
+    judged = judged_records(spark, tables_dir, on_error)
+    delivered = F.col("_ok") & ~F.col("_blocked")
+    judged.select(
         "key", F.when(~F.col("_ok"), F.col("value")).alias("value"), "partition", "seq", "ts",
         "id", "senderId", "recipientId", F.col("text").alias("original"),
-        F.when(delivered, F.col("_masked")).alias("text"), "timestamp", outcome.alias("outcome"),
+        F.when(delivered, F.col("_masked")).alias("text"), "timestamp", "outcome",
     ).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/records")
 
     written = spark.read.schema(RECORD_SCHEMA).parquet(f"{out}/records")
@@ -259,15 +274,9 @@ def moderate_messages_strict(spark, tables_dir):
 
 def moderation_outcomes(spark, tables_dir):
     """Outcome of every chat record under the current rules."""
-    records = codecs.with_message_fields(chat_records(spark, tables_dir))
-    blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS)).select(
-        F.col("key").alias("_bk"), F.lit(True).alias("_blocked"))
-    specs = current_word_specs(spark, log_table(spark, tables_dir, WORDS))
-    r = records.withColumn("_key", moderation.block_key())
-    joined = r.join(blocks, r["_key"] == blocks["_bk"], "left")
-    blocked = F.coalesce(F.col("_blocked"), F.lit(False))
-    masked = F.when(F.col("_ok") & ~blocked, moderation.mask_words(F.col("text"), specs))
-    return moderation.classify(joined, F.col("_ok") & blocked, masked)
+    judged = judged_records(spark, tables_dir)
+    return judged.select("partition", "seq", F.when(F.col("_ok"), F.col("id")).alias("id"),
+                         F.when(F.col("_ok"), moderation.block_key()).alias("block_key"), "outcome")
 
 
 def preview_word_ban(spark, tables_dir, word: str):
@@ -346,19 +355,9 @@ def moderation_daily_summary(spark, tables_dir):
     A monitoring view over moderation_outcomes: one pass over the chat log,
     then a small aggregate per day.
     """
-    records = codecs.with_message_fields(chat_records(spark, tables_dir))
-    blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS)).select(
-        F.col("key").alias("_bk"), F.lit(True).alias("_blocked"))
-    specs = current_word_specs(spark, log_table(spark, tables_dir, WORDS))
-    r = records.withColumn("_key", moderation.block_key())
-    joined = r.join(blocks, r["_key"] == blocks["_bk"], "left")
-    blocked = F.col("_ok") & F.coalesce(F.col("_blocked"), F.lit(False))
-    masked = F.when(F.col("_ok") & ~blocked, moderation.mask_words(F.col("text"), specs))
-    outcome = (F.when(~F.col("_ok"), F.lit("malformed")).when(blocked, F.lit("dropped"))
-               .when(masked.isNotNull() & (masked != F.col("text")), F.lit("masked"))
-               .otherwise(F.lit("unchanged")))
+    judged = judged_records(spark, tables_dir)
     day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("ts")))
-    per = joined.select(day.alias("day"), outcome.alias("outcome"))
+    per = judged.select(day.alias("day"), "outcome")
     return (per.groupBy("day").agg(
         F.count(F.lit(1)).alias("records"),
         *[F.sum((F.col("outcome") == F.lit(o)).cast("long")).alias(o)
