@@ -64,24 +64,29 @@ def asof_word_specs(spark: SparkSession, word_log: DataFrame) -> list[tuple]:
 # --- reading logs -----------------------------------------------------------
 
 def read_chat_log(spark, tables_dir):
+    """One log table of the folder, as the envelope."""
     return log_table(spark, tables_dir, CHAT)
 
 
 def read_block_log(spark, tables_dir):
+    """The block-list changelog, every row unchanged."""
     return log_table(spark, tables_dir, BLOCKS)
 
 
 def read_word_log(spark, tables_dir):
+    """The banned-word changelog, every row unchanged."""
     return log_table(spark, tables_dir, WORDS)
 
 
 def read_order_log(spark, tables_dir):
+    """The order log, every row unchanged."""
     return log_table(spark, tables_dir, ORDERS)
 
 
 # --- codecs -----------------------------------------------------------------
 
 def decode_messages(spark, tables_dir):
+    """Typed chat messages; malformed records go to the quarantine instead."""
     return decoded_messages(spark, tables_dir)
 
 
@@ -95,60 +100,74 @@ def decode_messages_strict(spark, tables_dir):
 
 
 def message_quarantine(spark, tables_dir):
+    """Raw chat records that cannot be decoded."""
     return codecs.message_quarantine(chat_records(spark, tables_dir))
 
 
 def encode_messages(spark, tables_dir):
+    """Decoded messages encoded back as JSON log records (ISO-8601 times)."""
     return codecs.encode_messages(decoded_messages(spark, tables_dir))
 
 
 def encode_messages_epoch(spark, tables_dir):
+    """Decoded messages encoded as JSON log records with epoch-second times."""
     return codecs.encode_messages(decoded_messages(spark, tables_dir), epoch=True)
 
 
 def decode_orders(spark, tables_dir):
+    """Typed orders; rejected records go to rejected_orders instead."""
     return codecs.decode_orders(log_table(spark, tables_dir, ORDERS))
 
 
 def rejected_orders(spark, tables_dir):
+    """Raw order records that fail decoding."""
     return codecs.rejected_orders(log_table(spark, tables_dir, ORDERS))
 
 
 # --- rule tables --------------------------------------------------------------
 
 def latest_block_values(spark, tables_dir):
+    """The current block table: last value per pair, tombstoned pairs removed."""
     return changelog.latest_by_key(log_table(spark, tables_dir, BLOCKS))
 
 
 def latest_word_values(spark, tables_dir):
+    """The current word table: last value per word, tombstoned words removed."""
     return changelog.latest_by_key(log_table(spark, tables_dir, WORDS))
 
 
 def active_blocks(spark, tables_dir):
+    """Block pairs now in force."""
     return changelog.active_keys(log_table(spark, tables_dir, BLOCKS))
 
 
 def active_words(spark, tables_dir):
+    """The banned words now in force, as one list in masking order."""
     return changelog.active_word_list(log_table(spark, tables_dir, WORDS))
 
 
 def block_states_at(spark, tables_dir, at=DEFAULT_AT):
+    """The block table as it stood at instant ``at``."""
     return changelog.states_at(log_table(spark, tables_dir, BLOCKS), at)
 
 
 def word_states_at(spark, tables_dir, at=DEFAULT_AT):
+    """The word table as it stood at instant ``at``."""
     return changelog.states_at(log_table(spark, tables_dir, WORDS), at)
 
 
 def block_intervals(spark, tables_dir):
+    """Per block pair, the intervals during which it was in force."""
     return changelog.active_intervals(log_table(spark, tables_dir, BLOCKS))
 
 
 def word_intervals(spark, tables_dir):
+    """Per word, the intervals during which it was banned."""
     return changelog.active_intervals(log_table(spark, tables_dir, WORDS))
 
 
 def rule_log_anomalies(spark, tables_dir):
+    """Rule records with no key or a flag other than exactly true or false."""
     return changelog.rule_anomalies(log_table(spark, tables_dir, BLOCKS), BLOCKS).unionByName(
         changelog.rule_anomalies(log_table(spark, tables_dir, WORDS), WORDS))
 
@@ -156,27 +175,32 @@ def rule_log_anomalies(spark, tables_dir):
 # --- moderation under current rules ------------------------------------------------
 
 def with_block_key(spark, tables_dir):
+    """The directed block key of every decoded message."""
     return moderation.with_block_key(decoded_messages(spark, tables_dir)).select(
         "partition", "seq", "block_key")
 
 
 def lookup_block_flag(spark, tables_dir):
+    """The current block-table value for every decoded message's block key."""
     table = changelog.latest_by_key(log_table(spark, tables_dir, BLOCKS))
     return moderation.lookup_flag(decoded_messages(spark, tables_dir), table).select(
         "partition", "seq", "block_key", "flag")
 
 
 def drop_blocked(spark, tables_dir):
+    """Decoded messages not blocked under the current rules."""
     blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS))
     return moderation.drop_blocked(decoded_messages(spark, tables_dir), blocks)
 
 
 def blocked_messages(spark, tables_dir):
+    """Decoded messages that blocking removes, with their block key."""
     blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS))
     return moderation.blocked_messages(decoded_messages(spark, tables_dir), blocks)
 
 
 def censor_messages(spark, tables_dir):
+    """Every decoded message with its text masked by the current words."""
     specs = current_word_specs(spark, log_table(spark, tables_dir, WORDS))
     return moderation.censor(decoded_messages(spark, tables_dir), specs)
 
@@ -196,6 +220,7 @@ def moderated_messages(spark, tables_dir, on_error: str = "skip") -> DataFrame:
 
 
 def censorship_audit(spark, tables_dir):
+    """Delivered messages whose text masking changed, under the current rules."""
     return moderation.audit(moderated_messages(spark, tables_dir))
 
 
@@ -269,6 +294,7 @@ def moderate_messages(spark, tables_dir, out: str | None = None, on_error: str =
 
 
 def moderate_messages_strict(spark, tables_dir):
+    """The flagship job in strict mode: one malformed record fails it and nothing is written."""
     return moderate_messages(spark, tables_dir, on_error="fail")
 
 
@@ -368,6 +394,7 @@ def moderation_daily_summary(spark, tables_dir):
 # --- replay with the rules in force at each arrival ----------------------------------
 
 def lookup_block_flag_asof(spark, tables_dir):
+    """The block-table value in force at each decoded message's log time."""
     return moderation.lookup_flag_asof(
         decoded_messages(spark, tables_dir), log_table(spark, tables_dir, BLOCKS)).select(
         "partition", "seq", "block_key", "flag")
@@ -380,14 +407,17 @@ def moderated_asof(spark, tables_dir) -> DataFrame:
 
 
 def moderate_asof(spark, tables_dir):
+    """Messages delivered under the rules at their log time, with ``original`` text."""
     return moderated_asof(spark, tables_dir).select(*MESSAGE_COLUMNS)
 
 
 def asof_audit(spark, tables_dir):
+    """Delivered messages whose text masking changed, under the rules at their arrival."""
     return moderation.audit(moderated_asof(spark, tables_dir))
 
 
 def asof_outcomes(spark, tables_dir):
+    """Outcome of every chat record under the rules in force at its arrival."""
     records = codecs.with_message_fields(chat_records(spark, tables_dir))
     specs = asof_word_specs(spark, log_table(spark, tables_dir, WORDS))
     flagged = moderation.blocked_asof_flag(records, log_table(spark, tables_dir, BLOCKS))
@@ -450,22 +480,27 @@ def moderate_backfill_window(spark, tables_dir, start=DEFAULT_WINDOW[0], end=DEF
 # --- orders ----------------------------------------------------------------------
 
 def compact_order_log(spark, tables_dir):
+    """The order log compacted to its latest record per key."""
     return orders.compact_log(log_table(spark, tables_dir, ORDERS))
 
 
 def duplicate_order_records(spark, tables_dir):
+    """Orders sent more than once, with copy counts and offset ranges."""
     return orders.duplicate_records(log_table(spark, tables_dir, ORDERS))
 
 
 def order_batch_sizes(spark, tables_dir):
+    """The size of every consumer batch of the order log."""
     return orders.batch_sizes(log_table(spark, tables_dir, ORDERS))
 
 
 def stamp_orders(spark, tables_dir):
+    """Order requests stamped repeatably into orders."""
     return orders.stamp_orders(requests_table(spark, tables_dir))
 
 
 def stamp_orders_fresh(spark, tables_dir):
+    """Order requests stamped with fresh random ids and the current time."""
     return orders.stamp_orders_fresh(requests_table(spark, tables_dir))
 
 

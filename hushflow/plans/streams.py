@@ -31,24 +31,28 @@ def _schema(spark: SparkSession, ddl: str):
 
 
 def read_chat_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chat log read as a stream to its end, every row delivered once."""
     run = run_dir(spark, "read_chat_log_stream")
     run_to_end(jobs.copy_log_stream(spark, table_path(tables_dir, CHAT), f"{run}/out", f"{run}/checkpoint", DRAIN))
     return outputs.read_batches(spark, f"{run}/out", ENVELOPE)
 
 
 def ingest_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed message table an ingest stream builds from the chat log."""
     run = run_dir(spark, "ingest_messages_stream")
     run_to_end(jobs.ingest_messages(spark, table_path(tables_dir, CHAT), run, f"{run}/checkpoint", DRAIN))
     return outputs.read_batches(spark, f"{run}/messages", _schema(spark, _MESSAGE_SCHEMA))
 
 
 def ingest_orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed order table an ingest stream builds from the order log."""
     run = run_dir(spark, "ingest_orders_stream")
     run_to_end(jobs.ingest_orders(spark, table_path(tables_dir, ORDERS), run, f"{run}/checkpoint", DRAIN))
     return outputs.read_batches(spark, f"{run}/orders", _schema(spark, _ORDER_SCHEMA))
 
 
 def moderate_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages delivered by streaming moderation of the chat log."""
     run = run_dir(spark, "moderate_messages_stream")
     run_to_end(jobs.moderate_messages_stream(
         spark, table_path(tables_dir, CHAT), table_path(tables_dir, BLOCKS), table_path(tables_dir, WORDS),
@@ -64,10 +68,12 @@ def _maintain(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def maintain_block_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The block table a streaming maintenance job publishes."""
     return _maintain(spark, tables_dir, BLOCKS)
 
 
 def maintain_word_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word table a streaming maintenance job publishes."""
     return _maintain(spark, tables_dir, WORDS)
 
 
@@ -80,10 +86,12 @@ def _consume(spark: SparkSession, source: str, group: str, batched: bool, handle
 
 
 def consume_orders_each(spark: SparkSession, tables_dir: str, group: str = "single", handler=None) -> DataFrame:
+    """Statuses of a per-record consumer group over the order log."""
     return _consume(spark, table_path(tables_dir, ORDERS), group, False, handler)
 
 
 def consume_orders_batched(spark: SparkSession, tables_dir: str, group: str = "batch", handler=None) -> DataFrame:
+    """Statuses of a bounded-batch consumer group over the order log."""
     return _consume(spark, table_path(tables_dir, ORDERS), group, True, handler)
 
 
@@ -97,6 +105,7 @@ def publish_orders(spark: SparkSession, tables_dir: str, type_name: str = "Order
 
 
 def publish_orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order log a streaming publisher writes from the order requests."""
     run = run_dir(spark, "publish_orders_stream")
     run_to_end(jobs.publish_orders_stream(spark, table_path(tables_dir, REQUESTS), f"{run}/order_log",
                                           f"{run}/checkpoint", trigger=DRAIN))
