@@ -416,6 +416,35 @@ def asof_audit(spark, tables_dir):
     return moderation.audit(moderated_asof(spark, tables_dir))
 
 
+def judged_records_asof(spark, tables_dir) -> DataFrame:
+    """Every chat record judged under both rule states, in one pass over the chat log.
+
+    Adds ``_blocked_now``/``_masked_now`` (current rules) and
+    ``_blocked_then``/``_masked_then`` (rules in force at the record's log
+    time); masked texts are null for dropped or malformed records.
+    """
+    records = codecs.with_message_fields(chat_records(spark, tables_dir))
+    block_log = log_table(spark, tables_dir, BLOCKS)
+    word_log = log_table(spark, tables_dir, WORDS)
+    now_specs = current_word_specs(spark, word_log)
+    then_specs = asof_word_specs(spark, word_log)
+    blocks = changelog.active_keys(block_log).select(F.col("key").alias("_bk"), F.lit(True).alias("_hit"))
+    m = moderation.blocked_asof_flag(records, block_log).withColumn("_key", moderation.block_key())
+    m = m.join(blocks, m["_key"] == blocks["_bk"], "left").drop("_bk", "_key")
+    m = (m.withColumn("_blocked_now", F.col("_ok") & F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
+         .withColumn("_blocked_then", F.col("_ok") & F.col("_blocked_then")))
+    return (m.withColumn("_masked_now", F.when(F.col("_ok") & ~F.col("_blocked_now"),
+                                               moderation.mask_words(F.col("text"), now_specs)))
+            .withColumn("_masked_then", F.when(F.col("_ok") & ~F.col("_blocked_then"),
+                                               moderation.mask_words(F.col("text"), then_specs, at=F.col("ts")))))
+
+
+def _outcome(ok: str, blocked: str, masked: str):
+    return (F.when(~F.col(ok), F.lit("malformed")).when(F.col(blocked), F.lit("dropped"))
+            .when(F.col(masked).isNotNull() & (F.col(masked) != F.col("text")), F.lit("masked"))
+            .otherwise(F.lit("unchanged")))
+
+
 def asof_outcomes(spark, tables_dir):
     """Outcome of every chat record under the rules in force at its arrival."""
     records = codecs.with_message_fields(chat_records(spark, tables_dir))
@@ -427,36 +456,22 @@ def asof_outcomes(spark, tables_dir):
 
 
 def outcome_drift(spark, tables_dir):
-    """Records whose (outcome, delivered text) differs between replay and current rules."""
-    messages = decoded_messages(spark, tables_dir)
-    block_log = log_table(spark, tables_dir, BLOCKS)
-    word_log = log_table(spark, tables_dir, WORDS)
-    now_specs = current_word_specs(spark, word_log)
-    then_specs = asof_word_specs(spark, word_log)
-    blocks = changelog.active_keys(block_log).select(F.col("key").alias("_bk"), F.lit(True).alias("_now"))
-    m = moderation.blocked_asof_flag(messages, block_log).withColumn("_key", moderation.block_key())
-    m = m.join(blocks, m["_key"] == blocks["_bk"], "left")
-    now_blocked = F.coalesce(F.col("_now"), F.lit(False))
-    then_blocked = F.col("_blocked_then")
-    now_text = F.when(~now_blocked, moderation.mask_words(F.col("text"), now_specs))
-    then_text = F.when(~then_blocked, moderation.mask_words(F.col("text"), then_specs, at=F.col("ts")))
-
-    def outcome(blocked, text):
-        return (F.when(blocked, F.lit("dropped"))
-                .when(text.isNotNull() & (text != F.col("text")), F.lit("masked"))
-                .otherwise(F.lit("unchanged")))
-
-    staged = m.select("partition", "seq", "id", "text", now_blocked.alias("_nb"), then_blocked.alias("_tb"),
-                      now_text.alias("current_text"), then_text.alias("asof_text"))
-    result = staged.select(
+    """Records whose (outcome, delivered text) differs between replay and current rules.
+
+    Malformed records are absent; a text is null on the side that dropped
+    the message.
+    """
+    judged = judged_records_asof(spark, tables_dir).where(F.col("_ok"))
+    staged = judged.select(
         "partition", "seq", "id",
-        outcome(F.col("_tb"), F.col("asof_text")).alias("asof_outcome"),
-        outcome(F.col("_nb"), F.col("current_text")).alias("current_outcome"),
-        "asof_text", "current_text", "_nb", "_tb")
-    differs = ~((F.col("_nb") & F.col("_tb")) | (
-        ~F.col("_nb") & ~F.col("_tb") & F.col("asof_text").eqNullSafe(F.col("current_text"))
-        & (F.col("asof_outcome") == F.col("current_outcome"))))
-    return result.where(differs).drop("_nb", "_tb")
+        _outcome("_ok", "_blocked_then", "_masked_then").alias("asof_outcome"),
+        _outcome("_ok", "_blocked_now", "_masked_now").alias("current_outcome"),
+        F.col("_masked_then").alias("asof_text"), F.col("_masked_now").alias("current_text"),
+        "_blocked_now", "_blocked_then")
+    same = ((F.col("_blocked_now") & F.col("_blocked_then"))
+            | (~F.col("_blocked_now") & ~F.col("_blocked_then")
+               & F.col("asof_text").eqNullSafe(F.col("current_text"))))
+    return staged.where(~same).drop("_blocked_now", "_blocked_then")
 
 
 def moderate_backfill_window(spark, tables_dir, start=DEFAULT_WINDOW[0], end=DEFAULT_WINDOW[1],
