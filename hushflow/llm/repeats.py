@@ -43,7 +43,7 @@ class Windows:
     seed: int
     words: bool = False
     within: bool = True
-    crowd: int = 20_000
+    crowd: int = 1_000
 
     def __post_init__(self):
         if not self.seed < self.length <= self.seed + 127 or self.seed & (self.seed - 1) or not self.words and self.seed < 8:
@@ -191,7 +191,7 @@ SETTLED = "doc long, start int, stop int, lead int, seed long, state int"
 
 def settle(batches: Iterator[pa.RecordBatch], spec: Windows) -> Iterator[pa.RecordBatch]:
     """Decide anchors sorted by seed, content, document and start: repeated as a whole, to be compared, or neither."""
-    for table, crowded in whole_groups(batches, "seed", spec.crowd):
+    for table, crowded in whole_groups(batches, "seed", 20 * spec.crowd):
         seed, content, doc, start, stop, lead = (table.column(c).to_numpy() for c in ("seed", "content", "doc", "start", "stop", "lead"))
         done = lead < 0
         yield _batch(SETTLED, doc[done], start[done], stop[done], lead[done], seed[done], np.zeros(done.sum()))
@@ -205,7 +205,8 @@ def settle(batches: Iterator[pa.RecordBatch], spec: Windows) -> Iterator[pa.Reco
         group = np.cumsum(new_seed) - 1
         contents = np.bincount(group, np.r_[True, np.diff(content) != 0] | new_seed)
         left = ~again & ((contents[group] > 1) | crowded)
-        yield _batch(SETTLED, *(x[left] for x in (doc, start, stop, lead, seed)), np.full(left.sum(), _CROWDED if crowded else _COMPARE))
+        many = crowded | (np.bincount(group, left) > spec.crowd)
+        yield _batch(SETTLED, *(x[left] for x in (doc, start, stop, lead, seed)), np.where(many, _CROWDED, _COMPARE)[group[left]])
 
 
 STRETCHES = "seed long, content long, doc long, start int, stop int, lead int, units binary"
@@ -255,7 +256,7 @@ SPANS = "doc long, start int, stop int"
 def compare(batches: Iterator[pa.RecordBatch], spec: Windows, repeated: Callable) -> Iterator[pa.RecordBatch]:
     """Repeated windows among the stretches around each seed; ``repeated`` finds them."""
     carried = None
-    for table, _ in whole_groups(batches, "seed", spec.crowd * 2):
+    for table, _ in whole_groups(batches, "seed", 40 * spec.crowd):
         done = pc.less(table.column("lead"), 0)
         if pc.any(done).as_py():
             yield pa.RecordBatch.from_arrays([table.filter(done).column(c).combine_chunks() for c in ("doc", "start", "stop")], ["doc", "start", "stop"])
