@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hushflow.llm import byte_repeats, decontaminate, quality, quality_rules, simhash, token_counts, word_repeats
+from hushflow.llm import (archives, byte_repeats, decontaminate, license_scan, mixing, quality, quality_rules, simhash, token_counts,
+                          word_repeats)
 from hushflow.session import table_path
 
 
@@ -47,3 +48,28 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and group of near duplicates."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to web archives, read these back and report each page's record."""
+    return archives.archive_pages(_table(spark, tables_dir, "pages"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in each document."""
+    return license_scan.find_licenses(_table(spark, tables_dir, "documents"))
+
+
+# Shares of tokens by language for a corpus that serves speakers of all four.
+LANGUAGE_WEIGHTS = {"en": 0.55, "fr": 0.15, "es": 0.15, "de": 0.15}
+
+
+def language_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The language of the documents that people have looked at for ``labels``; elsewhere it is only what a source claims."""
+    return docs.join(labels.select("doc_id").distinct(), "doc_id").select("doc_id", docs["lang"].alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to read each document so that languages have their shares of tokens."""
+    docs = _table(spark, tables_dir, "documents")
+    return mixing.mix(docs, language_labels(docs, _table(spark, tables_dir, "labels")), LANGUAGE_WEIGHTS)

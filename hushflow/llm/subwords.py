@@ -141,7 +141,7 @@ def train(docs: DataFrame, labelled: DataFrame, recipe: Recipe) -> Model:
             model = fit(rows["text"].chunk(0), rows["label"].to_pylist(), recipe)
             yield pa.RecordBatch.from_pydict({"classes": [list(model.classes)], "weights": [model.weights.tobytes()], "bias": [model.bias.tolist()]})
 
-    found = texts.repartition(1).mapInArrow(learn, "classes array<string>, weights binary, bias array<float>").collect()
+    found = texts.repartition(1).mapInArrow(learn, "classes array<string>, weights binary, bias array<double>").collect()
     if not found:
         return Model((), np.zeros((1 << recipe.bits, 0), np.float32), np.zeros(0, np.float32), recipe.sizes)
     row = found[0]
