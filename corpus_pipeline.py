@@ -1,7 +1,8 @@
 """From raw documents to a mix for training: good texts, near copies once, no repeats, no benchmark items, languages in balance.
 
 ``STAGES`` lists the steps.  Each takes ``(spark, docs, sf_dir)``, works on all documents that it is given
-and returns those that go on, with the same columns; the last adds how often each is to be read.
+and returns those that go on, with the same columns; the last adds how often each is to be read.  An id names
+a document: rows that share it stay or go together.
 """
 
 from __future__ import annotations
@@ -19,43 +20,42 @@ from hushflow.llm.texts import stored
 from hushflow.session import table_path
 
 
-def _with(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` with what was found for their ids, null ids included.  A repeated row goes on once."""
-    found = found.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "_id")
-    return docs.dropDuplicates(["doc_id"]).join(found, docs["doc_id"].eqNullSafe(found["_id"])).drop("_id")
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ids are among ``kept``, null ids included."""
+    return docs.join(kept.withColumnRenamed("doc_id", "_id"), docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     scored = score_quality(docs, labels).where("predicted = 1").select("doc_id")
-    return _with(docs, scored).select(docs.columns)
+    return _only(docs, scored)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id."""
     first = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return _with(docs, first).select(docs.columns)
+    return _only(docs, first)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without long strings that stand earlier; documents of which nothing is left go."""
-    cut = remove_byte_repeats(docs).where("n_removed = 0 or text rlike '[^\\\\s]'").select("doc_id", F.col("text").alias("_text"))
-    out = _with(docs, cut).withColumn("text", F.when(F.col("text").isNotNull(), F.col("_text")))
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cut = remove_byte_repeats(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't give benchmark items away."""
     found = find_contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return _with(docs, found.where("not contaminated").select("doc_id")).select(docs.columns)
+    return _only(docs, found.where("not contaminated").select("doc_id"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with ``rate`` and ``copies``, how often to read each so that languages have their shares."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     rates = mix(docs, language_labels(docs, labels), LANGUAGE_WEIGHTS).withColumn("copies", copies())
-    return _with(docs, rates.select("doc_id", "rate", "copies"))
+    rates = rates.select(F.col("doc_id").alias("_id"), "rate", "copies").dropDuplicates(["_id"])
+    return docs.join(rates, docs["doc_id"].eqNullSafe(F.col("_id"))).drop("_id")
 
 
 STAGES = [

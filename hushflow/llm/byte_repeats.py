@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hushflow.llm.repeats import Windows, merged, repeated_spans, window_starts
-from hushflow.llm.texts import given_id, joined_on_doc, keyed, text_bytes
+from hushflow.llm.texts import NO_ID, given_id, joined_on_doc, keyed, text_bytes
 
 
 def radix_groups(data: np.ndarray, at: np.ndarray, group: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,6 +98,7 @@ def _cut(batches: Iterator[pa.RecordBatch], characters: bool) -> Iterator[pa.Rec
 
 
 def _found(docs: DataFrame, length: int) -> DataFrame:
+    """``docs`` with their spans.  The search and this join shuffle the same columns, so Spark does it once."""
     spec = Windows(length, seed=32)
     return joined_on_doc(docs, repeated_spans(docs, spec, _repeated(length), "byte_repeats"))
 
@@ -114,7 +116,21 @@ def measure_byte_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def remove_byte_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
-    """Texts without the repeated strings, as ``doc_id, n_removed, text``.  Characters are kept whole."""
-    found = _found(keyed(docs, id_col, text_col), length)
-    return found.mapInArrow(lambda b: _cut(b, True), "doc long, n_bytes long, n_removed long, n_spans long, text string").select(
-        given_id().alias("doc_id"), "n_removed", F.col("text"))
+    """``docs`` with the repeated strings cut out of ``text_col``, and the number of bytes cut as ``n_removed``.
+
+    Characters are kept whole.  Null texts become empty.  Other columns stay as they are, in their order.
+    """
+    inner = {c: f"column{k}" for k, c in enumerate(docs.columns) if c != text_col}
+    keyed_docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"), F.col(text_col).alias("text"),
+                             *(F.col(f"`{c}`").alias(n) for c, n in inner.items()))
+    found = _found(keyed_docs, length)
+    others = keyed_docs.select(*inner.values())
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _cut([batch], True):
+                yield pa.RecordBatch.from_arrays([part.column("n_removed"), part.column("text"), *(batch.column(n) for n in inner.values())],
+                                                 ["n_removed", "text", *inner.values()])
+
+    schema = T.StructType([T.StructField("n_removed", T.LongType()), T.StructField("text", T.StringType()), *others.schema.fields])
+    return found.mapInArrow(cut, schema).select(*(F.col(inner.get(c, "text")).alias(c) for c in docs.columns), "n_removed")

@@ -296,7 +296,7 @@ def repeated_spans(docs: DataFrame, spec: Windows, repeated: Callable, job: str)
     """One row for each document (``doc``, ``text``) with repeats: ``spans``, the units that windows
     which also start earlier cover.  Spans may overlap."""
     settled = stored(
-        docs.mapInArrow(lambda b: find_anchors(b, spec), ANCHORS)
+        docs.select("doc", "text").mapInArrow(lambda b: find_anchors(b, spec), ANCHORS)
         .repartition("seed").sortWithinPartitions("seed", "content", "doc", "start")
         .mapInArrow(lambda b: settle(b, spec), SETTLED), job)
     todo = (settled.where(F.col("state") != _COVERED).groupBy("doc")

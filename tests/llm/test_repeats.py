@@ -84,7 +84,9 @@ def test_word_repeats(spark, crowd):
 def test_cut_texts_keep_whole_characters(spark):
     text = "é" * 40 + "ñandú " * 30
     rows = [(1, text), (2, "x" + text + "ü"), (3, "ç" + text[1:])]
-    got = {r.doc_id: r.text for r in byte_repeats.remove_byte_repeats(table(spark, rows)).collect()}
+    found = byte_repeats.remove_byte_repeats(table(spark, rows))
+    got = {r.doc_id: r.text for r in found.collect()}
+    assert found.columns == ["doc_id", "text", "spans", "doc", "seed", "n_removed"] and {r.doc for r in found.collect()} == {"clash"}
     assert got[2].startswith("x") and got[2].endswith("ü") and len(got[2]) < 5
     assert got[3].startswith("ç")
 
