@@ -72,6 +72,8 @@ def _features(data: np.ndarray, bits: int, sizes: tuple[int, ...]) -> Iterator[t
 def scores(model: Model, column: pa.Array) -> np.ndarray:
     """The probability of each class for every text; a text without words has the classes' shares in training."""
     bits, out = len(model.weights).bit_length() - 1, np.zeros((len(column), len(model.classes)))
+    if not model.classes:
+        return out
     for row, data, starts, _ in blocks(column):
         total = np.zeros((len(starts), len(model.classes) + 1))
         for feature, at in _features(data, bits, model.sizes):
