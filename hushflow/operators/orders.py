@@ -8,6 +8,7 @@ record whose key is already in the log.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import sys
 from collections.abc import Callable, Iterator
@@ -163,9 +164,19 @@ _STATUS_SCHEMA = T.StructType([
 ])
 
 
+_EPOCH, _NO_TIME = dt.datetime(1970, 1, 1), -(2**63)
+
+
+def _order_rows(log_df: DataFrame) -> DataFrame:
+    """Decoded orders; times go to Python as microseconds, since pandas can't hold dates after 2262."""
+    return with_order_fields(log_df).select(
+        "partition", "seq", "id", "username",
+        F.coalesce(F.unix_micros("createdAt"), F.lit(_NO_TIME)).alias("createdAt"), "_ok")
+
+
 def _orders_from(pdf: pd.DataFrame) -> list[dict]:
-    return [{"id": i, "username": u, "createdAt": c}
-            for i, u, c in zip(pdf["id"], pdf["username"], pdf["createdAt"])]
+    return [{"id": i, "username": u, "createdAt": None if c == _NO_TIME else _EPOCH + dt.timedelta(microseconds=c)}
+            for i, u, c in zip(pdf["id"], pdf["username"], pdf["createdAt"].tolist())]
 
 
 def consume_each(log_df: DataFrame, handler: OrderHandler = log_order, group: str = "single") -> DataFrame:
@@ -175,7 +186,7 @@ def consume_each(log_df: DataFrame, handler: OrderHandler = log_order, group: st
     the handler raised on it (the error is logged and the rest continue), and
     ``ok`` otherwise.
     """
-    decoded = with_order_fields(log_df).select("partition", "seq", "id", "username", "createdAt", "_ok")
+    decoded = _order_rows(log_df)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -205,8 +216,7 @@ def consume_batches(log_df: DataFrame, handler: BatchHandler = log_batch, group:
     a batch, each of its orders is retried alone so only the failing records
     are marked ``failed``.  Every record of the batch is still committed.
     """
-    decoded = (with_order_fields(log_df)
-               .select("partition", "seq", "id", "username", "createdAt", "_ok")
+    decoded = (_order_rows(log_df)
                .withColumn("batch", batch_of(F.col("seq"), max_records))
                .repartition("partition", "batch")
                .sortWithinPartitions("partition", "batch", "seq"))

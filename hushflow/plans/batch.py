@@ -33,6 +33,13 @@ def log_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_log(spark, table_path(tables_dir, name))
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table in a fresh run folder."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(ORDER_REQUESTS).parquet(table_path(tables_dir, REQUESTS))
 
@@ -100,8 +107,8 @@ def decode_messages_strict(spark, tables_dir):
 
 
 def message_quarantine(spark, tables_dir):
-    """Raw chat records that cannot be decoded."""
-    return codecs.message_quarantine(chat_records(spark, tables_dir))
+    """Write the raw chat records that cannot be decoded to a quarantine table, and return it."""
+    return written(codecs.message_quarantine(chat_records(spark, tables_dir)), "message_quarantine")
 
 
 def encode_messages(spark, tables_dir):
@@ -120,8 +127,8 @@ def decode_orders(spark, tables_dir):
 
 
 def rejected_orders(spark, tables_dir):
-    """Raw order records that fail decoding."""
-    return codecs.rejected_orders(log_table(spark, tables_dir, ORDERS))
+    """Write the raw order records that fail decoding to a quarantine table, and return it."""
+    return written(codecs.rejected_orders(log_table(spark, tables_dir, ORDERS)), "rejected_orders")
 
 
 # --- rule tables --------------------------------------------------------------
@@ -400,14 +407,16 @@ def lookup_block_flag_asof(spark, tables_dir):
         "partition", "seq", "block_key", "flag")
 
 
-def moderated_asof(spark, tables_dir) -> DataFrame:
+def moderated_asof(spark, tables_dir, records: DataFrame | None = None) -> DataFrame:
+    """``records`` of the chat log, all by default, under the rules at their log time."""
     specs = asof_word_specs(spark, log_table(spark, tables_dir, WORDS))
-    return moderation.moderate_asof(decoded_messages(spark, tables_dir),
-                                    log_table(spark, tables_dir, BLOCKS), specs)
+    messages = codecs.decode_messages(chat_records(spark, tables_dir) if records is None else records)
+    return moderation.moderate_asof(messages, log_table(spark, tables_dir, BLOCKS), specs)
 
 
 def moderate_asof(spark, tables_dir):
-    """Messages delivered under the rules at their log time, with ``original`` text."""
+    """Messages delivered under the rules at their log time; writes the malformed records to a quarantine table."""
+    message_quarantine(spark, tables_dir)
     return moderated_asof(spark, tables_dir).select(*MESSAGE_COLUMNS)
 
 
@@ -487,9 +496,12 @@ def moderate_backfill_window(spark, tables_dir, start=DEFAULT_WINDOW[0], end=DEF
     from hushflow.plans.outputs import replace_window
     out = out or f"{run_dir(spark, 'moderate_backfill_window')}/asof"
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    fresh = moderate_asof(spark, tables_dir).where((F.col("ts") >= lo) & (F.col("ts") < hi))
+    inside = (F.col("ts") >= lo) & (F.col("ts") < hi)
+    # copies of a record share its log time, so the window is cut before copies collapse, in the scan itself
+    records = distinct_records(log_table(spark, tables_dir, CHAT).where(inside))
+    fresh = moderated_asof(spark, tables_dir, records).select(*MESSAGE_COLUMNS)
     replace_window(spark, fresh, out, start, end)
-    return spark.read.parquet(out).where((F.col("ts") >= lo) & (F.col("ts") < hi)).select(*MESSAGE_COLUMNS)
+    return spark.read.schema(fresh.schema).parquet(out).where((F.col("ts") >= lo) & (F.col("ts") < hi)).select(*MESSAGE_COLUMNS)
 
 
 # --- orders ----------------------------------------------------------------------

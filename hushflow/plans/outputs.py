@@ -88,24 +88,26 @@ def replace_window(spark: SparkSession, fresh: DataFrame, out: str,
     its old rows outside the window plus the fresh rows inside it; the new
     day content is staged first and swapped in with dynamic partition
     overwrite, so days outside the window are never touched.  A touched day
-    left with no rows at all keeps its old folder (the job never deletes
-    output it did not write in this run).
+    left without rows is overwritten with an empty file.
     """
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     day = F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(time_col)), "yyyy-MM-dd")
     fresh = fresh.withColumn("day", day)
-    staged_path = None
+    staged_path, emptied = None, []
     if exists(spark, out):
         days = window_days(start, end)
-        old = spark.read.parquet(out).where(F.col("day").isin(days))
+        old = spark.read.schema(fresh.schema).parquet(out).where(F.col("day").isin(days))
         keep = old.where((F.col(time_col) < lo) | (F.col(time_col) >= hi))
         staged_path = f"{out}/_staging/{uuid.uuid4().hex}"
         keep.unionByName(fresh.select(*keep.columns)).write.partitionBy("day").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
+        staged = spark.read.schema(fresh.schema).parquet(staged_path)
+        emptied = [r.day for r in old.select("day").distinct().exceptAll(staged.select("day").distinct()).collect()]
     else:
         staged = fresh
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(out))
+    for day in emptied:
+        fresh.drop("day").limit(0).write.mode("overwrite").parquet(f"{out}/day={day}")
     if staged_path is not None:
         fs, p = _fs(spark, staged_path)
         fs.delete(p, True)

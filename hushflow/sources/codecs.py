@@ -22,7 +22,7 @@ _MESSAGE_JSON = ("id string, senderId string, recipientId string, text string, "
 _ORDER_JSON = f"id string, username string, createdAt string, {_CORRUPT} string"
 
 # 8-4-4-4-12 hexadecimal digits, either case.
-UUID_TEXT = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_TEXT = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 JSON_OUT = {
     "ignoreNullFields": "false",
@@ -32,7 +32,22 @@ JSON_OUT = {
 
 
 def _parse(value: Column, schema: str) -> Column:
-    return F.from_json(value, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    return F.from_json(value, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **_STRICT})
+
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _nothing_follows(value: Column) -> Column:
+    """Whether a payload ends with its first JSON value; the parser doesn't look further.
+
+    That is plain where the only closing brace is the last character.  Otherwise the payload is parsed as the
+    first of two elements of an array, and the second must be what was put there.
+    """
+    body = F.btrim(value, F.lit(" \t\r\n"))
+    parts = F.from_json(F.concat(F.lit("["), value, F.lit(',"end"]')), "array<string>", _STRICT)
+    both = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == F.lit("end"))
+    return (F.instr(body, "}") == F.length(body)) | F.coalesce(both, F.lit(False))
 
 
 def _instant_field(text: Column, variant: Column, field: str):
@@ -47,7 +62,7 @@ def _instant_field(text: Column, variant: Column, field: str):
     iso_ts = parse_iso_instant(text)
     kind = F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant"))
     epoch_ts = epoch_seconds_to_instant(
-        F.try_variant_get(variant, f"$.{field}", "decimal(38,9)"))
+        F.try_variant_get(variant, f"$.{field}", "decimal(38,18)"))
     is_number = F.coalesce(kind.rlike(NUMERIC_VARIANT), F.lit(False))
     instant = (F.when(text.isNull(), F.lit(None).cast("timestamp"))
                .when(iso, iso_ts)
@@ -61,7 +76,7 @@ def _instant_field(text: Column, variant: Column, field: str):
 def _object_ok(value: Column, parsed: Column) -> Column:
     """A non-empty payload that parsed as one JSON object."""
     return (value.isNotNull() & (F.length(value) > 0) & parsed.isNotNull()
-            & parsed[_CORRUPT].isNull())
+            & parsed[_CORRUPT].isNull() & _nothing_follows(value))
 
 
 def _payload_problem(value: Column, parsed: Column) -> Column:
@@ -70,7 +85,7 @@ def _payload_problem(value: Column, parsed: Column) -> Column:
     return (F.when(value.isNull(), F.lit("null_value"))
             .when(F.length(value) == 0, F.lit("empty"))
             .when(parsed.isNull(), F.lit("blank"))
-            .when(parsed[_CORRUPT].isNull(), F.lit(None).cast("string"))
+            .when(parsed[_CORRUPT].isNull() & _nothing_follows(value), F.lit(None).cast("string"))
             .when(body == F.lit("null"), F.lit("json_null"))
             .when(body.startswith("["), F.lit("json_array"))
             .when(body.rlike(r"^[\[{]"), F.lit("invalid_json"))

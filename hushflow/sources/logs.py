@@ -63,25 +63,13 @@ def one_per(df: DataFrame, keys: list[str]) -> DataFrame:
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per ``(partition, seq)``: exact copies of a record collapse.
 
-    Copies are identical in every column, so any survivor is correct.
-
-    * A scan with fewer splits than cores is hash-partitioned by
-      ``(partition, seq)``: the one shuffle both spreads the work and puts
-      copies together, so the de-duplication that follows needs no other.
-    * A large scan never shuffles its payloads for this: only the offsets
-      that occur more than once are grouped (a shuffle of two numbers per
-      record, combined map-side); rows with a unique offset pass through an
-      anti join against that small key set and only the repeated ones are
-      de-duplicated.
+    Copies are identical in every column, so any survivor is correct.  One hash
+    shuffle by offset brings copies together and spreads the records for the
+    decoding that follows, whatever the size and layout of the input.
     """
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() < cores:
-        return one_per(log.repartition(cores, "partition", "seq"), ["partition", "seq"])
-    repeated = (log.groupBy("partition", "seq").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("partition", "seq"))
-    single = log.join(repeated, ["partition", "seq"], "left_anti")
-    copies = one_per(log.join(repeated, ["partition", "seq"], "left_semi"), ["partition", "seq"])
-    return single.unionByName(copies)
+    spark = log.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return one_per(log.repartition(parts, "partition", "seq"), ["partition", "seq"])
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

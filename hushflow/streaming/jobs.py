@@ -36,19 +36,13 @@ def _start(stream: DataFrame, handle: Callable, checkpoint: str, trigger: dict |
             .option("checkpointLocation", checkpoint).trigger(**(trigger or CONTINUOUS)).start())
 
 
-def _distinct_stream(spark: SparkSession, source: str, max_files: int | None,
-                     copy_delay: str | None = None) -> DataFrame:
+def _distinct_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     """The log as a stream with copies of one (partition, seq) dropped across batches.
 
-    By default every offset seen stays in the state store, which is exact
-    however late a copy arrives.  ``copy_delay`` (for example ``"1 day"``)
-    bounds that state when the log promises that copies arrive within that
-    delay of the record's log time: offsets are forgotten once the watermark
-    on ``ts`` passes them, and records older than the watermark are dropped.
+    Every offset seen stays in the state store, so a copy is dropped and a
+    record delivered once however late either arrives.
     """
     stream = read_log(spark, source, streaming=True, max_files_per_trigger=max_files)
-    if copy_delay:
-        return stream.withWatermark("ts", copy_delay).dropDuplicatesWithinWatermark(["partition", "seq"])
     return stream.dropDuplicates(["partition", "seq"])
 
 
@@ -61,8 +55,7 @@ def copy_log_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
 
 
 def ingest_messages(spark: SparkSession, source: str, out: str, checkpoint: str,
-                    trigger: dict | None = None, max_files: int | None = None,
-                    copy_delay: str | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Decode the chat log into ``out/messages`` and ``out/quarantine``."""
     def handle(df: DataFrame, batch_id: int) -> None:
         rows = codecs.with_message_fields(df).persist()
@@ -71,7 +64,7 @@ def ingest_messages(spark: SparkSession, source: str, out: str, checkpoint: str,
             outputs.write_batch(rows.where(~F.col("_ok")).select(*RAW_COLUMNS), f"{out}/quarantine", batch_id)
         finally:
             rows.unpersist()
-    return _start(_distinct_stream(spark, source, max_files, copy_delay), handle, checkpoint, trigger)
+    return _start(_distinct_stream(spark, source, max_files), handle, checkpoint, trigger)
 
 
 def ingest_orders(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -126,8 +119,7 @@ def _active_from_table(spark: SparkSession, version: str | None) -> DataFrame:
 
 def moderate_messages_stream(spark: SparkSession, chat_source: str, block_source: str, word_source: str,
                              out: str, checkpoint: str, trigger: dict | None = None,
-                             max_files: int | None = None, rules: str = "logs",
-                             copy_delay: str | None = None) -> StreamingQuery:
+                             max_files: int | None = None, rules: str = "logs") -> StreamingQuery:
     """Moderate the chat log continuously with the rules as they stand at each batch.
 
     Each micro-batch takes the current rule state (so rule changes apply
@@ -165,7 +157,7 @@ def moderate_messages_stream(spark: SparkSession, chat_source: str, block_source
             delivered.unpersist()
         finally:
             rows.unpersist()
-    return _start(_distinct_stream(spark, chat_source, max_files, copy_delay), handle, checkpoint, trigger)
+    return _start(_distinct_stream(spark, chat_source, max_files), handle, checkpoint, trigger)
 
 
 def maintain_table(spark: SparkSession, source: str, target: str, checkpoint: str,

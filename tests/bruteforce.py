@@ -13,14 +13,18 @@ import unicodedata
 from decimal import Decimal
 
 UTC = dt.timezone.utc
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}:\d{2})$")
-UUID = re.compile(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}:\d{2})\Z")
+UUID = re.compile(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\Z")
 
 
 class Bad(Exception):
     pass
 
 
+def _no_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def parse_instant(v):
     """JSON value of a time field -> aware datetime (UTC, microseconds) or None."""
     if v is None:
@@ -54,7 +58,7 @@ def _load(value):
     if value is None or value == "":
         raise Bad("empty")
     try:
-        obj = json.loads(value, parse_float=Decimal, parse_int=Decimal)
+        obj = json.loads(value, parse_float=Decimal, parse_int=Decimal, parse_constant=_no_constant)
     except ValueError:
         raise Bad("json")
     if not isinstance(obj, dict):

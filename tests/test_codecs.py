@@ -142,3 +142,22 @@ def test_quarantine_summary_accounts_for_every_bad_record(spark):
 def test_failure_kinds(spark, value, problem):
     rows = codecs.with_message_fields(log_df(spark, [("k", value, 0, 0, at(10))])).select("_ok", "_problem").first()
     assert not rows["_ok"] and rows["_problem"] == problem
+
+
+# Payloads made up for the test: each is nearly right.
+ALMOST_JSON = ['{"id":"a"} trailing', '{"id":"a"}{"id":"b"}', "{'id':'a'}", '{"id":NaN}', '{"id":"a"}}', '{"id":"a"},"end"',
+               '{"id":"a","timestamp":"2026-03-01T00:00:00Z\\n"}']
+
+
+def test_payloads_with_anything_more_are_malformed(spark):
+    good = ['{"id":"a"}', ' {"id":"}"} \n', '{"id":"a","x":{"y":1}}', '{"id":"a","timestamp":1772323257.9127539999999}']
+    log = spark.createDataFrame([(v, 0, k) for k, v in enumerate(ALMOST_JSON + good)], "value string, partition int, seq long")
+    got = codecs.with_message_fields(log).orderBy("seq").select("_ok", F.unix_micros("timestamp").alias("us")).collect()
+    assert [r._ok for r in got] == [False] * len(ALMOST_JSON) + [True] * len(good)
+    assert got[-1].us == 1772323257912753
+
+
+def test_order_ids_end_with_their_last_digit(spark):
+    uuid = "00000000-0000-4000-8000-000000000000"
+    log = spark.createDataFrame([('{"id":"%s%s"}' % (uuid, end),) for end in ("", "\\n", "0")], "value string")
+    assert [r._ok for r in codecs.with_order_fields(log).collect()] == [True, False, False]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
-from conftest import as_utc, collect, data_dir
+from conftest import as_utc, collect, data_dir, ts
 from hushflow.functions.masking import static_word_specs
 from hushflow.operators import changelog, moderation
 from hushflow.plans import batch
@@ -232,3 +232,14 @@ def test_word_hit_counts_match_bruteforce(spark, odd_expected):
             counts[w] += 1
     got = {r["word"]: r["messages"] for r in batch.word_hit_counts(spark, data_dir("odd")).collect()}
     assert got == counts
+
+
+def test_replacing_a_window_empties_its_days(spark, scratch):
+    from hushflow.plans.outputs import replace_window
+    rows = lambda *days: spark.createDataFrame([(f"m{d}", ts(f"2026-03-{d:02}T05:00:00Z")) for d in days], "id string, ts timestamp")
+    out, window = f"{scratch}/out", (ts("2026-03-02T00:00:00Z"), ts("2026-03-04T00:00:00Z"))
+    replace_window(spark, rows(1, 2, 3, 4), out, ts("2026-03-01T00:00:00Z"), ts("2026-03-05T00:00:00Z"))
+    replace_window(spark, rows(3), out, *window)
+    assert {r.id for r in spark.read.parquet(out).collect()} == {"m1", "m3", "m4"}
+    replace_window(spark, rows(3).limit(0), out, *window)
+    assert {r.id for r in spark.read.parquet(out).collect()} == {"m1", "m4"}

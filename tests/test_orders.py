@@ -107,3 +107,10 @@ def test_compaction_and_duplicates_match_bruteforce(spark):
     got = {(r["key"], r["value"]): (r["copies"], r["first_seq"], r["last_seq"])
            for r in batch.duplicate_order_records(spark, data_dir("odd")).collect()}
     assert got == expect
+
+
+def test_consumers_take_orders_of_any_date(spark):
+    value = '{"id":"00000000-0000-4000-8000-000000000000","username":"a","createdAt":"9999-12-31T00:00:00Z"}'
+    log = spark.createDataFrame([(value, 0, 0), (value.replace('"9999-12-31T00:00:00Z"', "null"), 0, 1)], "value string, partition int, seq long")
+    for consume in (orders.consume_each, orders.consume_batches):
+        assert [r.status for r in consume(log).collect()] == ["ok", "ok"]
