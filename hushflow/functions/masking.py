@@ -13,40 +13,39 @@ words, each to the previous result):
 * the empty word changes nothing and null text stays null.
 
 Scaling.  Running one regex pass per banned word over every message costs
-``words x characters`` per message.  Instead every text is split once into its
-runs of word characters, each run is folded with ``lower(upper(.))`` and looked
-up in a hash set of the words' fold keys; only the words found (plus the few
-that cannot be keyed) run their exact regex, still in byte order.  The shortcut
-is exact: masking only writes ``*``, a non-word character, so it can take a
-match away from a later word but never create one for a word without ``*``.
-A word therefore matches at its turn only if it matches the original text, and
-then its first run of word characters appears in the text as a whole run.
-The fold is ``lower(upper(.))`` with the two characters whose full case
-mapping disagrees with the simple one the regex uses (``ẞ`` and ``İ``)
-rewritten first, so case-equal runs always share a fold.
-
-The word list is small rule data: it is reduced on the cluster, checked
-against ``max_words`` and embedded in the plan as one constant array, so
-masking adds no join and no shuffle.
+``words x characters`` per message.  Instead words and texts meet in an equi
+join: each word has one key (:func:`masking_rules`), each text the set of keys
+its words could have (:func:`text_keys`), and only the words whose key stands
+in a text run their exact regex on it, in byte order.  The word list may be of
+any size; Spark broadcasts it when it is small.
+
+The shortcut is exact.  Matches end at word boundaries, so masking only ever
+replaces whole runs of word characters, and what is left are runs that stood
+in the original text.  A word that matches at its turn therefore has its first
+run of word characters in the original text as a whole run.  A word without
+word characters can only match all that stands between two runs.  Only words
+of ``*`` and other non-word characters can match what masking wrote; their key
+is one that every text has.
+
+Keys are folded with ``lower(upper(.))``, with the two characters whose full
+case mapping disagrees with the simple one the regex uses (``ẞ`` and ``İ``)
+rewritten first, so runs that the regex treats as equal share a key.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Word characters: letters, marks, decimal digits, connector punctuation, ZWNJ, ZWJ.
 WORD_CHAR = r"[\p{L}\p{M}\p{Nd}\p{Pc}\x{200C}\x{200D}]"
 WORD_RUN = WORD_CHAR + "+"
 
-DEFAULT_MAX_WORDS = 20000
-DEFAULT_MAX_INTERVALS = 200000
+# Runs of word characters and what stands between them.
+ANY_RUN = WORD_RUN + "|" + WORD_CHAR.replace("[", "[^", 1) + "+"
 
-_SPEC_FIELDS = ["word", "pattern", "mask", "lookup", "always", "intervals"]
+# The key that every text has.
+EVERY_TEXT = ""
 
 
 def _fold(col: Column) -> Column:
@@ -59,15 +58,18 @@ def _fold(col: Column) -> Column:
     return F.lower(upper)
 
 
-def word_spec_columns(word: Column) -> list[Column]:
-    """Columns describing how one word is matched and masked.
+def masking_rules(words: DataFrame) -> DataFrame:
+    """``lookup, rule`` for each distinct word of column ``word``: its key, and how it matches and masks.
 
-    pattern: ``(?iu)`` + ``\\Q word \\E`` + start check + end check.  A
-    boundary before a word that starts with a word character means "not
-    preceded by a word character"; before a word that starts with any other
-    character it means "preceded by a word character".  The same holds at
-    the end.  ``\\E`` inside the word is re-quoted so the word stays literal.
+    ``rule`` is a struct ``word, pattern, mask``.  The pattern is ``(?iu)`` +
+    ``\\Q word \\E`` + start check + end check.  A boundary before a word that
+    starts with a word character means "not preceded by a word character";
+    before a word that starts with any other character it means "preceded by a
+    word character".  The same holds at the end.  ``\\E`` inside the word is
+    re-quoted so the word stays literal.  Empty and null words have no rule:
+    they change nothing.
     """
+    word = F.col("word")
     quoted = F.concat(F.lit("\\Q"), F.replace(word, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
     first_is_word = F.substring(word, 1, 1).rlike("^" + WORD_CHAR + "$")
     last_is_word = F.substring(word, -1, 1).rlike("^" + WORD_CHAR + "$")
@@ -78,125 +80,37 @@ def word_spec_columns(word: Column) -> list[Column]:
     after = F.when(last_is_word, F.lit(f"(?!{WORD_CHAR})")).otherwise(F.lit(f"(?={WORD_CHAR})"))
     pattern = F.concat(F.lit("(?iu)"), quoted, before, after)
     utf16_units = (F.octet_length(F.encode(word, "UTF-16BE")) / 2).cast("int")
-    mask = F.repeat(F.lit("*"), utf16_units)
     first_run = F.regexp_extract(word, WORD_RUN, 0)
-    always = (first_run == F.lit("")) | F.contains(word, F.lit("*"))
-    return [pattern.alias("pattern"), mask.alias("mask"),
-            _fold(first_run).alias("lookup"), always.alias("always")]
+    lookup = (F.when(first_run != "", _fold(first_run))
+              .when(F.contains(word, F.lit("*")), F.lit(EVERY_TEXT)).otherwise(_fold(word)))
+    return (words.where(word != "").select("word").distinct()
+            .select(lookup.alias("lookup"), F.struct(
+                "word", pattern.alias("pattern"), F.repeat(F.lit("*"), utf16_units).alias("mask")).alias("rule")))
 
 
-def word_specs(words: DataFrame, max_words: int = DEFAULT_MAX_WORDS,
-               max_intervals: int = DEFAULT_MAX_INTERVALS) -> list[tuple]:
-    """Collect the (small, size-checked) spec list for a DataFrame of words.
+def text_keys(text: Column) -> Column:
+    """The keys of all words that could match in ``text``; null for null."""
+    runs = F.array_distinct(F.regexp_extract_all(text, F.lit(ANY_RUN), 0))
+    return F.array_append(F.transform(runs, _fold), F.lit(EVERY_TEXT))
 
-    ``words`` has a string column ``word`` and optionally ``intervals``, an
-    array of ``(start_us, end_us)`` validity intervals in epoch microseconds
-    (end null = open).  Empty and null words are dropped: they change nothing.
-    Both the number of words and the total number of intervals are checked on
-    the cluster before anything is collected.
-    """
-    if "intervals" in words.columns:
-        total = words.agg(F.sum(F.size("intervals")).alias("n")).first()["n"] or 0
-        if total > max_intervals:
-            raise ValueError(
-                f"{total} ban intervals exceed {max_intervals}; raise max_intervals if the plan should carry them")
-    else:
-        words = words.withColumn("intervals", F.lit(None).cast(
-            "array<struct<start_us:bigint,end_us:bigint>>"))
-    specs = (words.where(F.col("word").isNotNull() & (F.col("word") != F.lit("")))
-             .select("word", *word_spec_columns(F.col("word")), "intervals")
-             .coalesce(1).limit(max_words + 1).collect())
-    if len(specs) > max_words:
-        raise ValueError(
-            f"more than {max_words} banned words; raise max_words if the plan should carry them")
-    specs.sort(key=lambda r: r["word"].encode("utf-8"))
-    return [tuple(r[f] for f in _SPEC_FIELDS) for r in specs]
-
-
-def static_word_specs(spark: SparkSession, words: Iterable[str],
-                      max_words: int = DEFAULT_MAX_WORDS) -> list[tuple]:
-    """Spec list for a word list given by the caller (used as a set)."""
-    distinct = sorted({w for w in words if w}, key=lambda w: w.encode("utf-8"))
-    df = spark.createDataFrame([(w,) for w in distinct], T.StructType([T.StructField("word", T.StringType())]))
-    return word_specs(df, max_words)
-
-
-_SPEC_TYPE = ("array<struct<word:string,pattern:string,mask:string,lookup:string,always:boolean,"
-              "intervals:array<struct<start_us:bigint,end_us:bigint>>>>")
-
-
-def _spec_literal(specs: list[tuple]) -> Column:
-    """The specs as one constant array (a JSON literal folded once by the optimizer)."""
-    items = [{"word": word, "pattern": pattern, "mask": mask, "lookup": lookup, "always": bool(always),
-              "intervals": None if intervals is None else [
-                  {"start_us": s, "end_us": e} for s, e in intervals]}
-             for word, pattern, mask, lookup, always, intervals in specs]
-    return F.from_json(F.lit(json.dumps(items)), _SPEC_TYPE)
-
-
-def _candidates(text: Column, specs: list[tuple], at: Column | None) -> Column:
-    """Specs to try on each row, in byte order: run-lookup hits plus unkeyed words."""
-    spec_array = _spec_literal(specs)
-    by_lookup: dict[str, list[int]] = {}
-    always: list[int] = []
-    for i, s in enumerate(specs, start=1):
-        if s[4] or not s[3]:
-            always.append(i)
-        else:
-            by_lookup.setdefault(s[3], []).append(i)
-    runs = F.regexp_extract_all(text, F.lit(WORD_RUN), 0)
-    if by_lookup:
-        keys = sorted(by_lookup)
-        index = F.from_json(F.lit(json.dumps(by_lookup)), "map<string,array<int>>")
-        hits = F.array_distinct(F.filter(F.transform(runs, _fold), lambda r: r.isin(*keys)))
-        found = F.flatten(F.transform(hits, lambda k: F.coalesce(
-            F.try_element_at(index, k), F.array().cast("array<int>"))))
-    else:
-        found = F.array().cast("array<int>")
-    fixed = F.array(*[F.lit(i) for i in always]) if always else F.array().cast("array<int>")
-    chosen = F.array_sort(F.array_union(fixed, found))
-    candidates = F.transform(chosen, lambda i: F.element_at(spec_array, i))
-    if at is not None:
-        at_us = F.unix_micros(at)
-        candidates = F.filter(candidates, lambda s: F.exists(s["intervals"], lambda iv: (
-            at_us >= iv["start_us"]) & (iv["end_us"].isNull() | (at_us < iv["end_us"]))))
-    return candidates
-
-
-def mask_words(text: Column, specs: list[tuple], at: Column | None = None) -> Column:
-    """Mask the words described by ``specs`` in ``text``.
-
-    With ``at`` (a TIMESTAMP column), a word applies to a row only when ``at``
-    lies in one of the word's validity intervals ``[start, end)``; this is how
-    history is replayed with the words banned at each message's time.
-
-    Per row the text is tokenised and folded once (outside any per-word
-    lambda); the spec indices of the hit runs come from a constant map and
-    only those specs run their regex, in byte order.
-    """
-    if not specs:
-        return text
-    candidates = _candidates(text, specs, at)
-    masked = F.aggregate(candidates, text,
-                         lambda acc, s: F.regexp_replace(acc, s["pattern"], s["mask"]))
-    return F.when(text.isNull(), text).otherwise(masked)
 
+def mask_words(text: Column, rules: Column) -> Column:
+    """``text`` with ``rules`` applied, an array of rule structs in byte order of their words (null: none)."""
+    masked = F.aggregate(rules, text, lambda acc, r: F.regexp_replace(acc, r["pattern"], r["mask"]))
+    return F.when(text.isNull() | rules.isNull(), text).otherwise(masked)
 
-def mask_words_with_hits(text: Column, specs: list[tuple], at: Column | None = None) -> Column:
+
+def mask_words_with_hits(text: Column, rules: Column) -> Column:
     """``struct(text, hits)``: the masked text and the words that changed it, in order.
 
-    A word is a hit when applying it, at its turn in the byte-ordered fold,
-    changed the text; this is exactly the set of rules that masked the row.
+    A word is a hit when applying it, at its turn, changed the text; this is
+    exactly the set of rules that masked the row.
     """
-    hits_type = "array<string>"
-    if not specs:
-        return F.struct(text.alias("text"), F.array().cast(hits_type).alias("hits"))
-    start = F.struct(text.alias("text"), F.array().cast(hits_type).alias("hits"))
-
-    def step(acc, s):
-        new = F.regexp_replace(acc["text"], s["pattern"], s["mask"])
-        hits = F.when(new != acc["text"], F.array_append(acc["hits"], s["word"])).otherwise(acc["hits"])
+    start = F.struct(text.alias("text"), F.array().cast("array<string>").alias("hits"))
+
+    def step(acc, r):
+        new = F.regexp_replace(acc["text"], r["pattern"], r["mask"])
+        hits = F.when(new != acc["text"], F.array_append(acc["hits"], r["word"])).otherwise(acc["hits"])
         return F.struct(new.alias("text"), hits.alias("hits"))
 
-    folded = F.aggregate(_candidates(text, specs, at), start, step)
-    return F.when(text.isNull(), start).otherwise(folded)
+    return F.when(text.isNull() | rules.isNull(), start).otherwise(F.aggregate(rules, start, step))

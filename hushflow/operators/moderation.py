@@ -4,12 +4,12 @@ Blocking comes first, then masking, so blocked messages never reach the audit.
 A message's block key is ``recipientId:senderId`` (null ids written as the text
 ``null``, colons never escaped); blocks are directed and case-sensitive.
 
-Join strategy.  Messages are the big side and never shuffle for masking: the
-word list is a size-checked constant in the plan.  The block table is joined
-by key without a hint: Spark broadcasts it when its estimated size is small
-and adaptive execution converts the join at run time once the reduced table's
-real size is known; a large block table falls back to a sort-merge join whose
-skewed partitions adaptive execution splits.
+Join strategy.  Banned words reach the texts in two steps.  The texts' keys are
+joined to the words' keys, which leaves a few ``(record, word)`` pairs; those
+are grouped by ``(partition, seq)`` and joined to the records, which are spread
+by the same columns already.  The block table is joined by key.  No join has a
+hint: Spark broadcasts small tables, adaptive execution converts a join at run
+time once real sizes are known, and splits skewed partitions of large ones.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hushflow.functions.masking import mask_words
+from hushflow.functions.masking import mask_words, masking_rules, text_keys
 from hushflow.operators import changelog
 
 DAY_US = 86_400_000_000
@@ -58,16 +58,36 @@ def blocked_messages(messages: DataFrame, blocks: DataFrame) -> DataFrame:
     return m.join(b, m["block_key"] == b["_bk"], "left_semi")
 
 
-def censor(messages: DataFrame, specs: list[tuple]) -> DataFrame:
-    """Replace ``text`` by its masked form; every other column and the row count stay."""
-    return messages.withColumn("text", mask_words(F.col("text"), specs))
+def matching_rules(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """``partition, seq, ts, rule``: the words (column ``word``) that could match in each text.
 
+    ``texts`` has ``partition, seq, ts, text``; copies of a record do no harm.
+    """
+    keys = texts.select("partition", "seq", "ts", F.explode(text_keys(F.col("text"))).alias("lookup"))
+    return keys.join(masking_rules(words), "lookup").drop("lookup")
+
+
+def with_rules(records: DataFrame, matches: DataFrame, **which: Column) -> DataFrame:
+    """Add to each record the array of its matching rules, in the order in which masking applies them.
+
+    The array is ``rules``, or one for each keyword, of the matches for which the keyword's condition holds.
+    Records without matches have null.
+    """
+    sets = [F.array_sort(F.collect_set(F.when(cond, F.col("rule")))).alias(name)
+            for name, cond in (which or {"rules": F.lit(True)}).items()]
+    found = matches.groupBy(F.col("partition").alias("_p"), F.col("seq").alias("_s")).agg(*sets)
+    return records.join(found, (records["partition"] == found["_p"]) & (records["seq"] == found["_s"]),
+                        "left").drop("_p", "_s")
 
-def moderate(messages: DataFrame, blocks: DataFrame, specs: list[tuple]) -> DataFrame:
-    """Deliverable messages with masked text, plus ``original`` (the decoded text)."""
-    kept = drop_blocked(messages, blocks)
-    return (kept.withColumn("original", F.col("text"))
-            .withColumn("text", mask_words(F.col("text"), specs)))
+
+def censor(messages: DataFrame) -> DataFrame:
+    """Replace ``text`` by its form masked by ``rules``; every other column and the row count stay."""
+    return messages.withColumn("text", mask_words(F.col("text"), F.col("rules"))).drop("rules")
+
+
+def moderate(messages: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Deliverable messages with text masked by ``rules``, plus ``original`` (the decoded text)."""
+    return censor(drop_blocked(messages, blocks).withColumn("original", F.col("text")))
 
 
 def audit(moderated: DataFrame) -> DataFrame:
@@ -163,8 +183,12 @@ def blocked_asof_flag(messages: DataFrame, block_log: DataFrame) -> DataFrame:
     return out.withColumn("_blocked_then", F.coalesce(F.col("_on"), F.lit(False))).drop("_on", "_matched")
 
 
-def moderate_asof(messages: DataFrame, block_log: DataFrame, word_specs_at: list[tuple]) -> DataFrame:
-    """Deliverable messages judged by the rules in force at their log time."""
-    kept = drop_blocked_asof(messages, block_log)
-    return (kept.withColumn("original", F.col("text"))
-            .withColumn("text", mask_words(F.col("text"), word_specs_at, at=F.col("ts"))))
+def matches_asof(matches: DataFrame, word_intervals: DataFrame) -> DataFrame:
+    """Add ``banned_then`` to matches: whether the word was banned at the record's log time."""
+    return asof_lookup(matches, word_intervals, F.col("rule.word"), F.col("ts"), []).withColumnRenamed(
+        "_matched", "banned_then")
+
+
+def moderate_asof(messages: DataFrame, block_log: DataFrame) -> DataFrame:
+    """Deliverable messages judged by the rules in force at their log time, ``rules`` among them."""
+    return censor(drop_blocked_asof(messages, block_log).withColumn("original", F.col("text")))

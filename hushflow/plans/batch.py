@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hushflow.functions.masking import mask_words_with_hits, static_word_specs, word_specs
+from hushflow.functions.masking import mask_words, mask_words_with_hits
 from hushflow.operators import changelog, moderation, orders
 from hushflow.schemas import MESSAGE_COLUMNS, ORDER_REQUESTS, RAW_COLUMNS
 from hushflow.session import run_dir, table_path
@@ -53,19 +53,29 @@ def decoded_messages(spark: SparkSession, tables_dir: str, on_error: str = "skip
     return codecs.decode_messages(chat_records(spark, tables_dir), on_error)
 
 
-def current_word_specs(spark: SparkSession, word_log: DataFrame) -> list[tuple]:
-    """Masking specs of the words active now (reduced on the cluster, size-checked)."""
-    return word_specs(changelog.active_keys(word_log).withColumnRenamed("key", "word"))
+def current_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words banned now, as column ``word``."""
+    return changelog.active_keys(log_table(spark, tables_dir, WORDS)).withColumnRenamed("key", "word")
 
 
-def asof_word_specs(spark: SparkSession, word_log: DataFrame) -> list[tuple]:
-    """Masking specs with the intervals during which each word was banned."""
-    intervals = (changelog.active_intervals(word_log)
-                 .groupBy(F.col("key").alias("word"))
-                 .agg(F.collect_list(F.struct(F.unix_micros("valid_from").alias("start_us"),
-                                              F.unix_micros("valid_to").alias("end_us"))).alias("intervals"))
-                 .checkpoint())
-    return word_specs(intervals)
+def word_matches(spark: SparkSession, tables_dir: str, words: DataFrame) -> DataFrame:
+    """The words that could match in each chat record's text."""
+    return moderation.matching_rules(codecs.message_texts(log_table(spark, tables_dir, CHAT)), words)
+
+
+def word_matches_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words ever banned that could match in each record's text, with ``banned_then``."""
+    intervals = changelog.active_intervals(log_table(spark, tables_dir, WORDS)).checkpoint()
+    matches = word_matches(spark, tables_dir, intervals.select(F.col("key").alias("word")))
+    return moderation.matches_asof(matches, intervals)
+
+
+def messages_with_rules(spark: SparkSession, tables_dir: str, words: DataFrame | None = None,
+                        on_error: str = "skip") -> DataFrame:
+    """Decoded messages with the ``rules`` that ``words``, by default those banned now, have for them."""
+    words = current_words(spark, tables_dir) if words is None else words
+    records = moderation.with_rules(chat_records(spark, tables_dir), word_matches(spark, tables_dir, words))
+    return codecs.decode_messages(records, on_error, keep=("rules",))
 
 
 # --- reading logs -----------------------------------------------------------
@@ -208,22 +218,19 @@ def blocked_messages(spark, tables_dir):
 
 def censor_messages(spark, tables_dir):
     """Every decoded message with its text masked by the current words."""
-    specs = current_word_specs(spark, log_table(spark, tables_dir, WORDS))
-    return moderation.censor(decoded_messages(spark, tables_dir), specs)
+    return moderation.censor(messages_with_rules(spark, tables_dir))
 
 
-def mask_text_words(spark, tables_dir, words):
-    """Mask decoded texts with a caller-given word list (used as a set)."""
-    specs = static_word_specs(spark, words)
-    return decoded_messages(spark, tables_dir).select(
-        "partition", "seq", "text", moderation.mask_words(F.col("text"), specs).alias("masked"))
+def mask_text_words(spark, tables_dir, words: DataFrame):
+    """Mask decoded texts with the given words (column ``word``, used as a set)."""
+    return messages_with_rules(spark, tables_dir, words).select(
+        "partition", "seq", "text", mask_words(F.col("text"), F.col("rules")).alias("masked"))
 
 
 def moderated_messages(spark, tables_dir, on_error: str = "skip") -> DataFrame:
     """Delivered messages (masked ``text`` plus ``original``) under the current rules."""
     blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS))
-    specs = current_word_specs(spark, log_table(spark, tables_dir, WORDS))
-    return moderation.moderate(decoded_messages(spark, tables_dir, on_error), blocks, specs)
+    return moderation.moderate(messages_with_rules(spark, tables_dir, on_error=on_error), blocks)
 
 
 def censorship_audit(spark, tables_dir):
@@ -237,22 +244,21 @@ def judged_records(spark, tables_dir, on_error: str = "skip") -> DataFrame:
     Adds to the decoded fields: ``_blocked`` (a decoded record whose block
     key is active), ``_masked`` (the masked text of a delivered record, else
     null) and ``outcome`` (malformed, dropped, masked or unchanged).  Each
-    rule log is read once; the block table joins by key (broadcast when
-    small) and the word list travels as a constant.
+    rule log is read once.
     """
-    records = codecs.with_message_fields(chat_records(spark, tables_dir))
+    matches = word_matches(spark, tables_dir, current_words(spark, tables_dir))
+    records = codecs.with_message_fields(moderation.with_rules(chat_records(spark, tables_dir), matches))
     if on_error == "fail":
         records = records.withColumn("_ok", F.when(F.col("_ok"), F.lit(True)).otherwise(
             F.raise_error(F.lit("malformed chat record"))))
     blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS)).select(
         F.col("key").alias("_bk"), F.lit(True).alias("_hit"))
-    specs = current_word_specs(spark, log_table(spark, tables_dir, WORDS))
     r = records.withColumn("_key", moderation.block_key())
     joined = r.join(blocks, r["_key"] == blocks["_bk"], "left").drop("_bk", "_key")
     blocked = F.col("_ok") & F.coalesce(F.col("_hit"), F.lit(False))
     staged = (joined.withColumn("_blocked", blocked).drop("_hit")
               .withColumn("_masked", F.when(F.col("_ok") & ~F.col("_blocked"),
-                                            moderation.mask_words(F.col("text"), specs))))
+                                            mask_words(F.col("text"), F.col("rules")))).drop("rules"))
     outcome = (F.when(~F.col("_ok"), F.lit("malformed")).when(F.col("_blocked"), F.lit("dropped"))
                .when(F.col("_masked").isNotNull() & (F.col("_masked") != F.col("text")), F.lit("masked"))
                .otherwise(F.lit("unchanged")))
@@ -313,16 +319,17 @@ def moderation_outcomes(spark, tables_dir):
 
 
 def preview_word_ban(spark, tables_dir, word: str):
-    """Delivered messages whose text banning ``word`` as well would change."""
-    word_log = log_table(spark, tables_dir, WORDS)
-    now = changelog.active_keys(word_log).withColumnRenamed("key", "word")
-    specs_now = word_specs(now)
-    specs_with = word_specs(now.unionByName(spark.createDataFrame([(word,)], "word string")).distinct())
+    """Delivered messages whose text banning ``word`` as well would change; none if it is banned already."""
+    now = current_words(spark, tables_dir)
+    added = spark.createDataFrame([(word,)], "word string").join(now, "word", "left_anti")
+    matches = word_matches(spark, tables_dir, now.unionByName(added)).join(
+        added.withColumnRenamed("word", "_new"), F.col("rule.word") == F.col("_new"), "left")
+    records = moderation.with_rules(chat_records(spark, tables_dir), matches,
+                                    rules_now=F.col("_new").isNull(), rules_with=F.lit(True))
     blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS))
-    kept = moderation.drop_blocked(decoded_messages(spark, tables_dir), blocks)
-    out = kept.select("partition", "seq", "id",
-                      moderation.mask_words(F.col("text"), specs_now).alias("text_now"),
-                      moderation.mask_words(F.col("text"), specs_with).alias("text_with"))
+    kept = moderation.drop_blocked(codecs.decode_messages(records, keep=("rules_now", "rules_with")), blocks)
+    out = kept.select("partition", "seq", "id", mask_words(F.col("text"), F.col("rules_now")).alias("text_now"),
+                      mask_words(F.col("text"), F.col("rules_with")).alias("text_with"))
     return out.where(~F.col("text_now").eqNullSafe(F.col("text_with")))
 
 
@@ -334,11 +341,10 @@ def word_hit_counts(spark, tables_dir):
     counted (a partial aggregate per task, then one small shuffle).  Active
     words that masked nothing report 0.
     """
-    active = changelog.active_keys(log_table(spark, tables_dir, WORDS)).withColumnRenamed("key", "word")
-    specs = word_specs(active)
+    active = current_words(spark, tables_dir)
     blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS))
-    kept = moderation.drop_blocked(decoded_messages(spark, tables_dir), blocks)
-    hits = kept.select(F.explode(mask_words_with_hits(F.col("text"), specs)["hits"]).alias("word"))
+    kept = moderation.drop_blocked(messages_with_rules(spark, tables_dir, active), blocks)
+    hits = kept.select(F.explode(mask_words_with_hits(F.col("text"), F.col("rules"))["hits"]).alias("word"))
     counts = hits.groupBy("word").agg(F.count(F.lit(1)).alias("messages"))
     return (active.join(counts, "word", "left")
             .select("word", F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages")))
@@ -409,9 +415,10 @@ def lookup_block_flag_asof(spark, tables_dir):
 
 def moderated_asof(spark, tables_dir, records: DataFrame | None = None) -> DataFrame:
     """``records`` of the chat log, all by default, under the rules at their log time."""
-    specs = asof_word_specs(spark, log_table(spark, tables_dir, WORDS))
-    messages = codecs.decode_messages(chat_records(spark, tables_dir) if records is None else records)
-    return moderation.moderate_asof(messages, log_table(spark, tables_dir, BLOCKS), specs)
+    records = chat_records(spark, tables_dir) if records is None else records
+    records = moderation.with_rules(records, word_matches_asof(spark, tables_dir).where("banned_then"))
+    return moderation.moderate_asof(codecs.decode_messages(records, keep=("rules",)),
+                                    log_table(spark, tables_dir, BLOCKS))
 
 
 def moderate_asof(spark, tables_dir):
@@ -432,20 +439,22 @@ def judged_records_asof(spark, tables_dir) -> DataFrame:
     ``_blocked_then``/``_masked_then`` (rules in force at the record's log
     time); masked texts are null for dropped or malformed records.
     """
-    records = codecs.with_message_fields(chat_records(spark, tables_dir))
+    banned_now = current_words(spark, tables_dir).select(F.struct("word").alias("_now"))
+    matches = word_matches_asof(spark, tables_dir)
+    matches = matches.join(banned_now, matches["rule.word"] == banned_now["_now.word"], "left")
+    records = codecs.with_message_fields(moderation.with_rules(
+        chat_records(spark, tables_dir), matches,
+        _rules_now=F.col("_now").isNotNull(), _rules_then=F.col("banned_then")))
     block_log = log_table(spark, tables_dir, BLOCKS)
-    word_log = log_table(spark, tables_dir, WORDS)
-    now_specs = current_word_specs(spark, word_log)
-    then_specs = asof_word_specs(spark, word_log)
     blocks = changelog.active_keys(block_log).select(F.col("key").alias("_bk"), F.lit(True).alias("_hit"))
     m = moderation.blocked_asof_flag(records, block_log).withColumn("_key", moderation.block_key())
     m = m.join(blocks, m["_key"] == blocks["_bk"], "left").drop("_bk", "_key")
     m = (m.withColumn("_blocked_now", F.col("_ok") & F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
          .withColumn("_blocked_then", F.col("_ok") & F.col("_blocked_then")))
     return (m.withColumn("_masked_now", F.when(F.col("_ok") & ~F.col("_blocked_now"),
-                                               moderation.mask_words(F.col("text"), now_specs)))
+                                               mask_words(F.col("text"), F.col("_rules_now"))))
             .withColumn("_masked_then", F.when(F.col("_ok") & ~F.col("_blocked_then"),
-                                               moderation.mask_words(F.col("text"), then_specs, at=F.col("ts")))))
+                                               mask_words(F.col("text"), F.col("_rules_then")))))
 
 
 def _outcome(ok: str, blocked: str, masked: str):
@@ -456,12 +465,12 @@ def _outcome(ok: str, blocked: str, masked: str):
 
 def asof_outcomes(spark, tables_dir):
     """Outcome of every chat record under the rules in force at its arrival."""
-    records = codecs.with_message_fields(chat_records(spark, tables_dir))
-    specs = asof_word_specs(spark, log_table(spark, tables_dir, WORDS))
+    matches = word_matches_asof(spark, tables_dir).where("banned_then")
+    records = codecs.with_message_fields(moderation.with_rules(chat_records(spark, tables_dir), matches))
     flagged = moderation.blocked_asof_flag(records, log_table(spark, tables_dir, BLOCKS))
     blocked = F.col("_blocked_then")
-    masked = F.when(F.col("_ok") & ~blocked, moderation.mask_words(F.col("text"), specs, at=F.col("ts")))
-    return moderation.classify(flagged, F.col("_ok") & blocked, masked)
+    masked = F.when(F.col("_ok") & ~blocked, mask_words(F.col("text"), F.col("rules")))
+    return moderation.classify(flagged.withColumn("_masked", masked), F.col("_ok") & blocked, F.col("_masked"))
 
 
 def outcome_drift(spark, tables_dir):

@@ -126,9 +126,16 @@ def rows_where(df: DataFrame, cond: Column, cols: list[str]) -> DataFrame:
     return df.select(F.inline(keep))
 
 
-def decode_messages(log: DataFrame, on_error: str = "skip") -> DataFrame:
+def message_texts(log: DataFrame) -> DataFrame:
+    """``partition, seq, ts, text`` of each record, as decoding gives it; malformed records may have a text too."""
+    return log.select("partition", "seq", "ts", _parse(F.col("value"), "text string")["text"].alias("text"))
+
+
+def decode_messages(log: DataFrame, on_error: str = "skip", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed chat messages from a chat log; malformed records are left out.
 
+    ``keep`` names further columns of the log to carry along.
+
     ``on_error='fail'`` raises instead, failing the whole job on the first
     malformed record; nothing the plan writes is committed when it fails.
     """
@@ -140,7 +147,7 @@ def decode_messages(log: DataFrame, on_error: str = "skip") -> DataFrame:
                 F.lit(" seq "), F.col("seq").cast("string")))))
     elif on_error != "skip":
         raise ValueError(f"on_error must be 'skip' or 'fail', not {on_error!r}")
-    return rows_where(df, F.col("_ok"), MESSAGE_COLUMNS)
+    return rows_where(df, F.col("_ok"), [*MESSAGE_COLUMNS, *keep])
 
 
 def message_quarantine(log: DataFrame) -> DataFrame:

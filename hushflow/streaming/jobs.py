@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hushflow.functions.masking import word_specs
 from hushflow.operators import changelog, moderation, orders
 from hushflow.plans import outputs
 from hushflow.schemas import ENVELOPE_COLUMNS, MESSAGE_COLUMNS, ORDER_COLUMNS, ORDER_REQUESTS, RAW_COLUMNS
@@ -146,11 +145,11 @@ def moderate_messages_stream(spark: SparkSession, chat_source: str, block_source
 
     def handle(df: DataFrame, batch_id: int) -> None:
         blocks, words = rule_state(batch_id)
-        specs = word_specs(words.withColumnRenamed("key", "word"))
         rows = codecs.with_message_fields(df).persist()
         try:
             good = rows.where("_ok").select(*MESSAGE_COLUMNS)
-            delivered = moderation.moderate(good, blocks, specs).persist()
+            matches = moderation.matching_rules(good, words.withColumnRenamed("key", "word"))
+            delivered = moderation.moderate(moderation.with_rules(good, matches), blocks).persist()
             outputs.write_batch(codecs.encode_messages(delivered), f"{out}/filtered_log", batch_id)
             outputs.write_batch(moderation.audit(delivered), f"{out}/audit", batch_id)
             outputs.write_batch(rows.where(~F.col("_ok")).select(*RAW_COLUMNS), f"{out}/quarantine", batch_id)

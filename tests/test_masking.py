@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from conftest import data_dir
-from hushflow.functions.masking import static_word_specs, mask_words
+from hushflow.functions.masking import mask_words, masking_rules
+from hushflow.operators import moderation
 
 # Text, active words, expected masked text.
 CASES = [
@@ -34,13 +35,28 @@ CASES = [
     ("trailing ", ["trailing "], "trailing "),
     ("x trailing y", ["trailing "], "x *********y"),
     ("İstanbul istanbul", ["istanbul"], "******** ********"),
+    ("a - b a-b", [" - "], "a***b a-b"),
+    ("xⒶy xⓐⓐy", ["ⓐ"], "x*y xⓐⓐy"),
+    ("a-b-c", ["-b-", "***"], "a***c"),
+    ("a-b-c", ["***", "-b-", "a***c"], "*****"),
 ]
 
 
+def words_df(spark, words):
+    return spark.createDataFrame([(w,) for w in words], "word string")
+
+
+def mask_all(spark, texts, words):
+    """The masked forms of ``texts``, in their order."""
+    df = spark.createDataFrame([(0, i, None, t) for i, t in enumerate(texts)],
+                               "partition int, seq bigint, ts timestamp, text string")
+    ruled = moderation.with_rules(df, moderation.matching_rules(df, words_df(spark, words)))
+    got = {r["seq"]: r["m"] for r in ruled.select("seq", mask_words(F.col("text"), F.col("rules")).alias("m")).collect()}
+    return [got[i] for i in range(len(texts))]
+
+
 def masked(spark, text, words):
-    specs = static_word_specs(spark, words)
-    df = spark.createDataFrame([(text,)], "t string")
-    return df.select(mask_words(F.col("t"), specs).alias("m")).first()["m"]
+    return mask_all(spark, [text], words)[0]
 
 
 @pytest.mark.parametrize("text,words,expected", CASES)
@@ -61,17 +77,23 @@ def test_order_of_given_words_does_not_matter(spark):
 
 def test_lookup_pruning_equals_trying_every_word(spark):
     """The run-lookup shortcut gives the same text as applying every word's regex."""
-    words_df = spark.read.parquet(data_dir("odd") + "/word_changes.parquet")
-    words = sorted({r["key"] for r in words_df.where("key is not null").select("key").collect()},
-                   key=lambda w: w.encode("utf-8"))
-    specs = static_word_specs(spark, words)
-    texts = spark.read.parquet(data_dir("sf0.001") + "/chat_log.parquet").select(
-        F.get_json_object("value", "$.text").alias("t"))
+    words = [r["key"] for r in spark.read.parquet(data_dir("odd") + "/word_changes.parquet")
+             .where("key is not null").select("key").distinct().collect()]
+    rules = sorted((r["rule"] for r in masking_rules(words_df(spark, words)).collect()),
+                   key=lambda r: r["word"].encode("utf-8"))
+    texts = [r["t"] for r in spark.read.parquet(data_dir("sf0.001") + "/chat_log.parquet").select(
+        F.get_json_object("value", "$.text").alias("t")).distinct().collect()]
     plain = F.col("t")
-    for _, pattern, stars, *_ in specs:
-        plain = F.regexp_replace(plain, F.lit(pattern), F.lit(stars))
-    diff = texts.where(~mask_words(F.col("t"), specs).eqNullSafe(plain)).count()
-    assert diff == 0
+    for r in rules:
+        plain = F.regexp_replace(plain, F.lit(r["pattern"]), F.lit(r["mask"]))
+    expected = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", plain.alias("m"))
+    assert mask_all(spark, texts, words) == [r["m"] for r in expected.orderBy("i").collect()]
+
+
+def test_word_list_may_be_long(spark):
+    """50,000 made-up words mask like one."""
+    words = [f"word{i}" for i in range(50_000)]
+    assert mask_all(spark, ["word49999 and word50000", "no"], words) == ["********* and word50000", "no"]
 
 
 def test_random_texts_match_bruteforce(spark):
@@ -81,8 +103,4 @@ def test_random_texts_match_bruteforce(spark):
     pieces = words + ["SPAM", "Bad", "BAD WORD", "C++", "ЁЖ", "STRASSE", "ΡΟΣ", "x", "y", "_", "-", " ", ".",
                       "\t", "é", "́", "1", "+", "*", "😀"]
     texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(300)]
-    specs = static_word_specs(spark, words)
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    got = {r["i"]: r["m"] for r in df.select("i", mask_words(F.col("t"), specs).alias("m")).collect()}
-    for i, t in enumerate(texts):
-        assert got[i] == bf.mask(t, words), t
+    assert mask_all(spark, texts, words) == [bf.mask(t, words) for t in texts]

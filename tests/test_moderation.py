@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from conftest import as_utc, collect, data_dir, ts
-from hushflow.functions.masking import static_word_specs
 from hushflow.operators import changelog, moderation
 from hushflow.plans import batch
 from hushflow.sources import codecs
@@ -45,16 +44,17 @@ def test_golden_replay(spark):
 
 
 def batch_asof(spark):
-    word_log = log_df(spark, WORDS)
-    from hushflow.plans.batch import asof_word_specs
-    specs = asof_word_specs(spark, word_log)
-    return moderation.moderate_asof(chat(spark), log_df(spark, BLOCKS), specs)
+    intervals = changelog.active_intervals(log_df(spark, WORDS))
+    matches = moderation.matching_rules(chat(spark), intervals.select(F.col("key").alias("word")))
+    matches = moderation.matches_asof(matches, intervals).where("banned_then")
+    return moderation.moderate_asof(moderation.with_rules(chat(spark), matches), log_df(spark, BLOCKS))
 
 
 def test_golden_current_rules(spark):
     blocks = changelog.active_keys(log_df(spark, BLOCKS))
-    specs = batch.current_word_specs(spark, log_df(spark, WORDS))
-    out = moderation.moderate(chat(spark), blocks, specs)
+    words = changelog.active_keys(log_df(spark, WORDS)).withColumnRenamed("key", "word")
+    matches = moderation.matching_rules(chat(spark), words)
+    out = moderation.moderate(moderation.with_rules(chat(spark), matches), blocks)
     assert texts(out) == {"msg-001": "******, Alice! Как дела?", "msg-003": "Это не **** и не *******!",
                           "msg-005": "****** снова!"}
     audit = {r["id"]: (r["original"], r["censored"]) for r in moderation.audit(out).collect()}
@@ -168,11 +168,14 @@ def test_preview_word_ban(spark):
 
 
 def test_mask_text_words_uses_the_given_list(spark):
-    out = batch.mask_text_words(spark, data_dir("sf0.001"), ["the", "and"])
-    specs = static_word_specs(spark, ["and", "the"])
-    direct = batch.decode_messages(spark, data_dir("sf0.001")).select(
-        "partition", "seq", "text", moderation.mask_words(F.col("text"), specs).alias("masked"))
-    assert out.exceptAll(direct).count() == 0
+    """The list counts, not the word log: masked texts equal the brute-force ones, in both directions."""
+    tables = data_dir("sf0.001")
+    words = [r["w"] for r in batch.decode_messages(spark, tables).select(
+        F.regexp_extract("text", r"(\w+)", 1).alias("w")).distinct().orderBy("w").limit(20).collect()]
+    out = batch.mask_text_words(spark, tables, spark.createDataFrame([(w,) for w in words], "word string")).collect()
+    assert len(out) == batch.decode_messages(spark, tables).count()
+    assert any(r["masked"] != r["text"] for r in out)
+    assert all(r["masked"] == bf.mask(r["text"], words) for r in out)
 
 
 def test_backfill_replaces_only_the_window(spark, scratch):
