@@ -3,7 +3,7 @@
     python -m hushflow JOB TABLES_DIR OUTPUT_DIR
     python -m hushflow --list
 
-JOB is any job of ``hushflow.plans.batch`` or ``hushflow.plans.streams`` that
+JOB is any job of ``hushflow.plans.batch``, ``streams`` or ``upkeep`` that
 takes ``(spark, tables_dir)``; streaming jobs drain the input available now.
 Submit it with ``spark-submit`` to run on a cluster; ``spark.checkpoint.dir``
 must name a shared folder.
@@ -15,17 +15,17 @@ import argparse
 import inspect
 import sys
 
-from hushflow.plans import batch, streams
+from hushflow.plans import batch, streams, upkeep
 
 # Building blocks of the jobs rather than jobs themselves.
 HELPERS = {"log_table", "requests_table", "chat_records", "decoded_messages", "judged_records",
-           "moderated_messages", "moderated_asof"}
+           "moderated_messages", "moderated_asof", "current_words", "word_matches_asof", "messages_with_rules"}
 
 
 def jobs() -> dict:
     """Job name -> function, for every function of (spark, tables_dir) with defaults otherwise."""
     found = {}
-    for module in (batch, streams):
+    for module in (batch, streams, upkeep):
         for name, fn in vars(module).items():
             if (name.startswith("_") or name in HELPERS or not inspect.isfunction(fn)
                     or fn.__module__ != module.__name__):

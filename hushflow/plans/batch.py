@@ -71,11 +71,14 @@ def word_matches_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def messages_with_rules(spark: SparkSession, tables_dir: str, words: DataFrame | None = None,
-                        on_error: str = "skip") -> DataFrame:
-    """Decoded messages with the ``rules`` that ``words``, by default those banned now, have for them."""
+                        on_error: str = "skip", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded messages with the ``rules`` that ``words``, by default those banned now, have for them.
+
+    ``keep`` names columns of the log to carry along.
+    """
     words = current_words(spark, tables_dir) if words is None else words
     records = moderation.with_rules(chat_records(spark, tables_dir), word_matches(spark, tables_dir, words))
-    return codecs.decode_messages(records, on_error, keep=("rules",))
+    return codecs.decode_messages(records, on_error, keep=("rules", *keep))
 
 
 # --- reading logs -----------------------------------------------------------

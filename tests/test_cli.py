@@ -25,6 +25,7 @@ def test_library_imports_without_a_session():
     modules = ["hushflow.sources.logs", "hushflow.sources.codecs", "hushflow.functions.masking",
                "hushflow.operators.changelog", "hushflow.operators.moderation", "hushflow.operators.orders",
                "hushflow.plans.batch", "hushflow.plans.streams", "hushflow.plans.snapshots",
+               "hushflow.plans.upkeep",
                "hushflow.streaming.jobs", "hushflow.__main__"]
     code = "import importlib\n" + "".join(f"importlib.import_module({m!r})\n" for m in modules)
     done = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, timeout=120)
