@@ -17,11 +17,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hushflow.operators import changelog, moderation, orders
 from hushflow.plans import outputs
-from hushflow.schemas import ENVELOPE_COLUMNS, MESSAGE_COLUMNS, ORDER_COLUMNS, ORDER_REQUESTS, RAW_COLUMNS
+from hushflow.schemas import (
+    ENVELOPE, ENVELOPE_COLUMNS, MESSAGE_COLUMNS, ORDER_COLUMNS, ORDER_REQUESTS, RAW_COLUMNS)
 from hushflow.sources import codecs
 from hushflow.sources.logs import read_log, stream_files
 
@@ -213,13 +215,19 @@ def publish_orders_stream(spark: SparkSession, requests_source: str, target: str
 def publish_orders(spark: SparkSession, stamped: DataFrame, target: str, type_name: str = "Order") -> None:
     """Append stamped orders to the log at ``target`` without duplicating keys.
 
-    The append is one Spark write job: its files become visible only when
-    every task has succeeded, so a failed attempt leaves nothing behind and
-    the retry starts clean.
+    Each publish fills a folder ``publish=N`` of the log.  One that failed, even while its files were being moved
+    into place, has not marked its folder as finished: the next publish counts none of its records and takes its
+    place, so offsets stay without gaps.
     """
-    existing = read_log(spark, target) if outputs.exists(spark, target) else None
+    done = [int(name.removeprefix("publish=")) for name in outputs.list_dirs(spark, target)
+            if name.startswith("publish=") and outputs.committed(spark, f"{target}/{name}")]
+    number = max(done, default=-1) + 1
+    existing = None
+    if done:
+        schema = T.StructType([*ENVELOPE.fields, T.StructField("publish", T.LongType())])
+        existing = spark.read.schema(schema).parquet(target).where(F.col("publish") < number)
     fresh = orders.new_order_records(stamped, existing, type_name)
-    fresh.write.mode("append").parquet(target)
+    fresh.write.mode("overwrite").parquet(f"{target}/publish={number}")
 
 
 def consume_orders(spark: SparkSession, source: str, out: str, checkpoint: str, group: str,

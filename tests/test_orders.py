@@ -66,6 +66,26 @@ def test_publish_is_idempotent_and_gapless(spark, scratch):
         assert r["hi"] == r["n"] - 1
 
 
+def test_publish_after_a_half_finished_one_leaves_no_gap(spark, scratch):
+    """A crash while files move into place leaves some of them, without the mark of a finished write."""
+    import os
+    import shutil
+    made_up = [(i, f"user{i}", at(9)) for i in range(60)]
+    first, second = (orders.stamp_orders(requests_df(spark, rows)).checkpoint() for rows in (made_up[:30], made_up[30:]))
+    jobs.publish_orders(spark, first, f"{scratch}/log")
+    shutil.copytree(f"{scratch}/log", f"{scratch}/other")
+    jobs.publish_orders(spark, second, f"{scratch}/other")
+    os.mkdir(f"{scratch}/log/publish=1")
+    left = sorted(f for f in os.listdir(f"{scratch}/other/publish=1") if f.endswith(".parquet"))[-1]
+    shutil.copy(f"{scratch}/other/publish=1/{left}", f"{scratch}/log/publish=1/{left}")
+    jobs.publish_orders(spark, second, f"{scratch}/log")
+    rows = read_log(spark, f"{scratch}/log").collect()
+    assert len(rows) == len({r["key"] for r in rows}) == 60
+    for p in range(3):
+        seqs = sorted(r["seq"] for r in rows if r["partition"] == p)
+        assert seqs == list(range(len(seqs)))
+
+
 def test_publish_stream_resumes_without_duplicates(spark, scratch):
     reqs = batch.requests_table(spark, data_dir("odd"))
     src = f"{scratch}/requests"
