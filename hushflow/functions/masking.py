@@ -27,9 +27,8 @@ word characters can only match all that stands between two runs.  Only words
 of ``*`` and other non-word characters can match what masking wrote; their key
 is one that every text has.
 
-Keys are folded with ``lower(upper(.))``, with the two characters whose full
-case mapping disagrees with the simple one the regex uses (``ẞ`` and ``İ``)
-rewritten first, so runs that the regex treats as equal share a key.
+Keys are folded character by character, as the regex compares them, so runs
+that it treats as equal share a key.
 """
 
 from __future__ import annotations
@@ -48,14 +47,23 @@ ANY_RUN = WORD_RUN + "|" + WORD_CHAR.replace("[", "[^", 1) + "+"
 EVERY_TEXT = ""
 
 
-def _fold(col: Column) -> Column:
-    """Case fold for the run lookup; equal for runs the regex treats as equal.
+def _folded(char: str) -> str:
+    """The simple lower-case mapping of a character's simple upper-case mapping.
 
-    The inner replacements also keep the optimizer from shortening
-    ``lower(upper(x))`` to ``lower(x)``, which would split σ from ς.
+    Where Python's upper case has several characters, the simple mapping is the character itself or a title-case
+    form with the same lower case.  Of İ in lower case, the first character is the simple mapping.
     """
-    upper = F.replace(F.replace(F.upper(col), F.lit("ẞ"), F.lit("SS")), F.lit("İ"), F.lit("I"))
-    return F.lower(upper)
+    upper = char.upper()
+    return (upper if len(upper) == 1 else char).lower()[0]
+
+
+# Every character that folding changes, with its folded form.  Planes beyond the second have no letters with case.
+_FOLDS = {c: _folded(c) for c in map(chr, range(0x20000)) if _folded(c) != c}
+
+
+def fold(text: Column) -> Column:
+    """``text`` with each character folded by simple case mapping, whatever stands around it."""
+    return F.translate(text, "".join(_FOLDS), "".join(_FOLDS.values()))
 
 
 def masking_rules(words: DataFrame) -> DataFrame:
@@ -80,9 +88,9 @@ def masking_rules(words: DataFrame) -> DataFrame:
     after = F.when(last_is_word, F.lit(f"(?!{WORD_CHAR})")).otherwise(F.lit(f"(?={WORD_CHAR})"))
     pattern = F.concat(F.lit("(?iu)"), quoted, before, after)
     utf16_units = (F.octet_length(F.encode(word, "UTF-16BE")) / 2).cast("int")
-    first_run = F.regexp_extract(word, WORD_RUN, 0)
-    lookup = (F.when(first_run != "", _fold(first_run))
-              .when(F.contains(word, F.lit("*")), F.lit(EVERY_TEXT)).otherwise(_fold(word)))
+    first_run = F.regexp_extract(fold(word), WORD_RUN, 0)
+    lookup = (F.when(first_run != "", first_run)
+              .when(F.contains(word, F.lit("*")), F.lit(EVERY_TEXT)).otherwise(fold(word)))
     return (words.where(word != "").select("word").distinct()
             .select(lookup.alias("lookup"), F.struct(
                 "word", pattern.alias("pattern"), F.repeat(F.lit("*"), utf16_units).alias("mask")).alias("rule")))
@@ -90,8 +98,8 @@ def masking_rules(words: DataFrame) -> DataFrame:
 
 def text_keys(text: Column) -> Column:
     """The keys of all words that could match in ``text``; null for null."""
-    runs = F.array_distinct(F.regexp_extract_all(text, F.lit(ANY_RUN), 0))
-    return F.array_append(F.transform(runs, _fold), F.lit(EVERY_TEXT))
+    runs = F.array_distinct(F.regexp_extract_all(fold(text), F.lit(ANY_RUN), 0))
+    return F.array_append(runs, F.lit(EVERY_TEXT))
 
 
 def mask_words(text: Column, rules: Column) -> Column:

@@ -133,9 +133,10 @@ def neighbour(df: DataFrame, key: str, ts: str, col: str, out: str, step: int) -
 
 
 def _steps(log: DataFrame) -> DataFrame:
+    """Per key and effective time, the value set; kept as a checkpoint, since neighbour lookups read it often."""
     eff = with_effective_time(log).where(F.col("key").isNotNull())
     return (eff.groupBy("key", "eff_ts").agg(F.max_by("value", _order()).alias("value"))
-            .withColumnRenamed("eff_ts", "valid_from"))
+            .withColumnRenamed("eff_ts", "valid_from").checkpoint())
 
 
 def rule_timeline(log: DataFrame) -> DataFrame:

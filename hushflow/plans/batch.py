@@ -286,7 +286,8 @@ def moderate_messages(spark, tables_dir, out: str | None = None, on_error: str =
     * ``out/filtered_log``: delivered messages as JSON under their original key;
     * ``out/audit``: delivered messages whose text masking changed.
 
-    ``out`` defaults to a fresh run folder.  Returns the delivered messages.
+    ``out`` defaults to a fresh run folder; one that holds the records of an
+    earlier run is refused.  Returns the delivered messages.
     With ``on_error='fail'`` one malformed record fails the first write and
     nothing is committed.
     """
@@ -297,7 +298,7 @@ def moderate_messages(spark, tables_dir, out: str | None = None, on_error: str =
         "key", F.when(~F.col("_ok"), F.col("value")).alias("value"), "partition", "seq", "ts",
         "id", "senderId", "recipientId", F.col("text").alias("original"),
         F.when(delivered, F.col("_masked")).alias("text"), "timestamp", "outcome",
-    ).write.mode("overwrite").partitionBy("outcome").parquet(f"{out}/records")
+    ).write.partitionBy("outcome").parquet(f"{out}/records")
 
     written = spark.read.schema(RECORD_SCHEMA).parquet(f"{out}/records")
     written.where(F.col("outcome") == "malformed").select(*RAW_COLUMNS) \
@@ -374,19 +375,19 @@ def block_churn(spark, tables_dir):
 
 
 def quarantine_summary(spark, tables_dir):
-    """Malformed chat and rejected order records grouped by log and failure kind.
+    """Malformed chat and rejected order records grouped by log, partition and failure kind.
 
     Kinds: null_value, empty, blank, json_null, json_array, json_scalar,
     invalid_json, bad_timestamp (chat); bad_id, bad_username, bad_created_at
-    (orders).  Each row gives the record count and the offset range, so a
-    producer can find its bad writes.
+    (orders).  Each row gives the record count and the offset range within one
+    partition, so a producer can find its bad writes.
     """
     chat = codecs.with_message_fields(chat_records(spark, tables_dir)).where(~F.col("_ok"))
     order_log = log_table(spark, tables_dir, ORDERS)
     orders_bad = codecs.with_order_fields(order_log).where(~F.col("_ok"))
     both = (chat.select(F.lit(CHAT).alias("log"), "_problem", "partition", "seq")
             .unionByName(orders_bad.select(F.lit(ORDERS).alias("log"), "_problem", "partition", "seq")))
-    return (both.groupBy("log", F.col("_problem").alias("problem"))
+    return (both.groupBy("log", "partition", F.col("_problem").alias("problem"))
             .agg(F.count(F.lit(1)).alias("records"), F.min("seq").alias("first_seq"),
                  F.max("seq").alias("last_seq")))
 

@@ -51,15 +51,13 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
     return spark.read.schema(full).parquet(table).drop("batch_id")
 
 
-def new_version_name(batch_id: int) -> str:
-    """Version folder names sort by publication time; never reused."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    return f"v={stamp}-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+def publish_version(df: DataFrame, target: str) -> str:
+    """Write the next version folder; readers only ever see committed versions.
 
-
-def publish_version(df: DataFrame, target: str, batch_id: int) -> str:
-    """Write a new version folder; readers only ever see committed versions."""
-    path = f"{target}/{new_version_name(batch_id)}"
+    Versions are counted from the highest one there, so their order doesn't depend on any clock.
+    """
+    taken = [int(name[2:].split("-")[0]) for name in list_dirs(df.sparkSession, target) if name.startswith("v=")]
+    path = f"{target}/v={max(taken, default=0) + 1:020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
     return path
 

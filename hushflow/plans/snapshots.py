@@ -26,7 +26,7 @@ def read_stored(spark: SparkSession, target: str) -> DataFrame:
 
 def store_snapshot(spark: SparkSession, records: DataFrame, target: str) -> str:
     """Reduce log records to a stored snapshot (tombstones kept) and publish it."""
-    return outputs.publish_version(changelog.latest_records(records), target, 0)
+    return outputs.publish_version(changelog.latest_records(records), target)
 
 
 def upsert_snapshot(spark: SparkSession, target: str, changes: DataFrame) -> DataFrame:
@@ -37,5 +37,5 @@ def upsert_snapshot(spark: SparkSession, target: str, changes: DataFrame) -> Dat
     table: ``key, value, seq, ts`` without tombstones.
     """
     merged = changelog.merge_snapshot(read_stored(spark, target), changes)
-    path = outputs.publish_version(merged, target, 0)
+    path = outputs.publish_version(merged, target)
     return spark.read.schema(STORED).parquet(path).where(F.col("value").isNotNull()).select(*RULE_COLUMNS)

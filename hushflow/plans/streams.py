@@ -16,13 +16,15 @@ from hushflow.plans.batch import BLOCKS, CHAT, ORDERS, REQUESTS, WORDS, requests
 from hushflow.schemas import ENVELOPE, MESSAGE_COLUMNS
 from hushflow.session import run_dir, table_path
 from hushflow.sources import codecs
-from hushflow.sources.logs import read_log
+from hushflow.sources.logs import read_log, to_kafka_records
 from hushflow.streaming import jobs
 from hushflow.streaming.jobs import DRAIN, run_to_end
 
 _MESSAGE_SCHEMA = ("key string, partition int, seq bigint, ts timestamp, id string, senderId string, "
                    "recipientId string, text string, timestamp timestamp")
 _ORDER_SCHEMA = "key string, partition int, seq bigint, ts timestamp, id string, username string, createdAt timestamp"
+_BROKER_SCHEMA = ("topic string, key binary, value binary, headers array<struct<key:string,value:binary>>, "
+                  "source_partition int, source_seq bigint")
 _STATUS_SCHEMA = "group string, partition int, seq bigint, order_id string, status string"
 
 
@@ -61,6 +63,23 @@ def moderate_messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return codecs.decode_messages(filtered).select(*MESSAGE_COLUMNS)
 
 
+def moderate_broker_records(spark: SparkSession, messages: DataFrame, blocks: DataFrame, words: DataFrame,
+                            topic: str = "filtered_messages") -> DataFrame:
+    """Moderate a stream of a broker's records and give the records to send to ``topic``.
+
+    ``messages`` is a streaming DataFrame as a Kafka source gives it; ``blocks`` and ``words`` are batch reads of the
+    rule topics.  Malformed records go to a quarantine table in the run folder.
+    """
+    run = run_dir(spark, "moderate_broker_records")
+
+    def deliver(log: DataFrame, batch_id: int) -> None:
+        outputs.write_batch(to_kafka_records(log, topic), f"{run}/{topic}", batch_id)
+
+    run_to_end(jobs.moderate_messages_stream(spark, messages, blocks, words, run, f"{run}/checkpoint", DRAIN,
+                                             deliver=deliver))
+    return outputs.read_batches(spark, f"{run}/{topic}", _schema(spark, _BROKER_SCHEMA))
+
+
 def _maintain(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     run = run_dir(spark, f"maintain_{name}")
     run_to_end(jobs.maintain_table(spark, table_path(tables_dir, name), f"{run}/table", f"{run}/checkpoint", DRAIN))

@@ -1,4 +1,5 @@
-"""Jobs for the people who run the logs: undo and renew rules, watch consumers, read conversations.
+"""Jobs for the people who run the logs: undo and renew rules, find words that slip through, replay corrected
+messages, watch consumers, read conversations.
 
 Like the other batch jobs, each takes ``(spark, tables_dir)`` and returns a DataFrame.
 """
@@ -10,10 +11,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hushflow.functions.masking import WORD_RUN, fold
 from hushflow.operators import changelog, moderation
+from hushflow.plans import outputs
 from hushflow.plans.batch import (
-    BLOCKS, DEFAULT_AT, ORDERS, WORDS, log_table, messages_with_rules, written)
+    BLOCKS, DEFAULT_AT, ORDERS, WORDS, current_words, log_table, messages_with_rules, moderated_messages, written)
+from hushflow.schemas import MESSAGE_COLUMNS
 from hushflow.session import table_path
+from hushflow.sources import codecs
+from hushflow.sources.logs import one_per
 
 RETENTION = dt.timedelta(hours=168)
 NEXT_RUN = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -106,6 +112,54 @@ def conversation_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "partition", "seq", "id", "senderId", "text", "sent_at"))
 
 
+def unmasked_word_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longer words that contain a banned word and so were not masked, with the number of messages that have them.
+
+    Case is folded.  Messages are counted per form first; each distinct form then gives its substrings of the lengths
+    that banned words have, and an equi join finds the words among them.
+    """
+    words = (current_words(spark, tables_dir).select(fold(F.col("word")).alias("word")).distinct()
+             .where(F.col("word").rlike(f"^{WORD_RUN}\\z")))
+    lengths = words.agg(F.collect_set(F.length("word"))).scalar()
+    runs = F.array_distinct(F.regexp_extract_all(fold(F.col("text")), F.lit(WORD_RUN), 0))
+    forms = (moderated_messages(spark, tables_dir).select(F.explode(runs).alias("form"))
+             .groupBy("form").agg(F.count(F.lit(1)).alias("messages")))
+
+    def parts(length):
+        starts = F.sequence(F.lit(1), F.size("_chars") - length + 1)
+        return F.transform(starts, lambda at: F.array_join(F.slice("_chars", at, length), ""))
+
+    shorter = F.filter("_lengths", lambda n: n < F.size("_chars"))
+    inside = (forms.withColumn("_chars", F.split("form", "")).withColumn("_lengths", lengths)
+              .select("form", "messages", F.explode(F.array_distinct(F.flatten(F.transform(shorter, parts)))).alias("word")))
+    return inside.join(words, "word").select("word", "form", "messages")
+
+
+def replay_quarantine(spark: SparkSession, tables_dir: str, out: str, corrections: DataFrame) -> DataFrame:
+    """Moderate quarantined messages whose payloads were corrected, and deliver them late.
+
+    ``out`` is the output folder of ``moderate_messages``; ``corrections`` has ``partition, seq, value``.  Delivered
+    messages are appended to ``out/filtered_log`` and returned.  What has no correction, or still can't be decoded,
+    is written as the next version of ``out/quarantine_left``, from which the next replay starts.  A replay that
+    stopped halfway can be repeated: it adds only what the filtered log lacks.
+    """
+    left = f"{out}/quarantine_left"
+    raw = spark.read.parquet(outputs.latest_version(spark, left) or f"{out}/quarantine")
+    record = ["partition", "seq"]
+    fixed = raw.drop("value").join(one_per(corrections.select(*record, "value"), record), record)
+    matches = moderation.matching_rules(codecs.message_texts(fixed), current_words(spark, tables_dir))
+    messages = codecs.decode_messages(moderation.with_rules(fixed, matches), keep=("rules",)).checkpoint()
+
+    blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS))
+    filtered = spark.read.parquet(f"{out}/filtered_log").select(*record)
+    there = filtered.join(messages.select(*record), record, "left_semi")
+    fresh = moderation.moderate(messages, blocks).join(there, record, "left_anti").select(*MESSAGE_COLUMNS)
+    delivered = written(fresh, "replay_quarantine")
+    codecs.encode_messages(delivered).write.mode("append").parquet(f"{out}/filtered_log")
+    outputs.publish_version(raw.join(messages, record, "left_anti"), left)
+    return delivered
+
+
 # What the consumer lag is, in plain SQL over the tables registered under their names.
 CONSUMER_LAG_SQL = """
 WITH committed AS (

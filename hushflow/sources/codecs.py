@@ -207,9 +207,9 @@ def message_json(epoch: bool = False) -> Column:
                               F.col("text"), ts.alias("timestamp")), JSON_OUT)
 
 
-def encode_messages(messages: DataFrame, epoch: bool = False) -> DataFrame:
-    """Log records for typed messages, under their original key and offset."""
-    return messages.select("key", message_json(epoch).alias("value"), "partition", "seq", "ts")
+def encode_messages(messages: DataFrame, epoch: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Log records for typed messages, under their original key and offset, with the columns in ``keep``."""
+    return messages.select("key", message_json(epoch).alias("value"), "partition", "seq", "ts", *keep)
 
 
 def order_json() -> Column:

@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 from hushflow.schemas import ENVELOPE, ENVELOPE_COLUMNS
 
 
-def read_log(spark: SparkSession, source: str, streaming: bool = False,
+def read_log(spark: SparkSession, source: str | DataFrame, streaming: bool = False,
              max_files_per_trigger: int | None = None) -> DataFrame:
     """Scan a whole log from its earliest record, keeping every row unchanged.
 
+    ``source`` is a path, or a DataFrame (a streaming one where a stream is
+    asked for) of envelope rows or of records as a Kafka source gives them.
+
     Batch reads are plain Parquet scans, so filters and projections applied
     later reach the scan.  Streaming reads use the file source with a fixed
     schema; read positions live in the query's checkpoint, so a restart neither
     skips nor repeats a file.
     """
+    if not isinstance(source, str):
+        return from_kafka_records(source) if "offset" in source.columns else source.select(*ENVELOPE_COLUMNS)
     if streaming:
         return stream_files(spark, source, ENVELOPE, max_files_per_trigger).select(*ENVELOPE_COLUMNS)
     return spark.read.schema(ENVELOPE).parquet(source).select(*ENVELOPE_COLUMNS)
@@ -86,16 +91,18 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("ts"), F.col("headers"))
 
 
-def to_kafka_records(log: DataFrame) -> DataFrame:
-    """Envelope rows as Kafka sink rows: key, value, partition and headers.
+def to_kafka_records(log: DataFrame, topic: str) -> DataFrame:
+    """Envelope rows as records for ``topic``, in the form a Kafka sink takes.
 
     Write with ``write.format("kafka")`` (``kafka.acks=all`` for durable
-    appends); offsets and log times are assigned by the broker.
+    appends); the broker assigns partitions, offsets and log times.  The sink
+    passes over ``source_partition`` and ``source_seq``, which name the record
+    that a row was made from.
     """
-    cols = [F.col("key"), F.col("value"), F.col("partition")]
-    if "headers" in log.columns:
-        cols.append(F.col("headers"))
-    return log.select(*cols)
+    return log.select(
+        F.lit(topic).alias("topic"), F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"), "headers",
+        F.col("partition").alias("source_partition"), F.col("seq").alias("source_seq"))
 
 
 def read_kafka_log(spark: SparkSession, servers: str, topic: str, streaming: bool = False) -> DataFrame:

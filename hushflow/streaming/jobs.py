@@ -1,11 +1,14 @@
 """Streaming jobs: ingest, moderate continuously, maintain rule tables, orders.
 
-Every job reads a log folder as a stream from its earliest record and writes
+Every job reads a log as a stream from its earliest record and writes
 through ``foreachBatch`` into folders named by batch id (or new versions), so a
 batch replayed after a failure replaces its own output.  Read positions and
 operator state live in the job's ``checkpoint`` folder: stopping and starting
 again with the same checkpoint neither skips nor repeats input.
 
+Logs are given as folders, or as DataFrames of envelope rows or of a Kafka
+source's records (see :func:`hushflow.sources.logs.read_log`).
+
 ``trigger`` is a dict passed to ``DataStreamWriter.trigger``: the default
 ``{"processingTime": "1 second"}`` runs continuously, ``{"availableNow": True}``
 drains what is there and stops.
@@ -37,7 +40,7 @@ def _start(stream: DataFrame, handle: Callable, checkpoint: str, trigger: dict |
             .option("checkpointLocation", checkpoint).trigger(**(trigger or CONTINUOUS)).start())
 
 
-def _distinct_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+def _distinct_stream(spark: SparkSession, source: str | DataFrame, max_files: int | None) -> DataFrame:
     """The log as a stream with copies of one (partition, seq) dropped across batches.
 
     Every offset seen stays in the state store, so a copy is dropped and a
@@ -81,7 +84,7 @@ def ingest_orders(spark: SparkSession, source: str, out: str, checkpoint: str,
     return _start(_distinct_stream(spark, source, max_files), handle, checkpoint, trigger)
 
 
-def _rule_marks(spark: SparkSession, logs: dict[str, str], path: str) -> DataFrame:
+def _rule_marks(spark: SparkSession, logs: dict[str, str | DataFrame], path: str) -> DataFrame:
     """Per rule log and partition, the highest offset a batch used.
 
     Written before the batch's outputs; a replayed batch finds its marks and
@@ -97,7 +100,7 @@ def _rule_marks(spark: SparkSession, logs: dict[str, str], path: str) -> DataFra
     return spark.read.parquet(path)
 
 
-def _rules_upto(spark: SparkSession, source: str, marks: DataFrame, name: str) -> DataFrame:
+def _rules_upto(spark: SparkSession, source: str | DataFrame, marks: DataFrame, name: str) -> DataFrame:
     mine = marks.where(F.col("log") == F.lit(name)).select("partition", "max_seq")
     return read_log(spark, source).join(F.broadcast(mine), "partition").where(
         F.col("seq") <= F.col("max_seq")).drop("max_seq")
@@ -118,9 +121,10 @@ def _active_from_table(spark: SparkSession, version: str | None) -> DataFrame:
     return table.where(F.col("value") == F.lit(changelog.ACTIVE_FLAG)).select("key")
 
 
-def moderate_messages_stream(spark: SparkSession, chat_source: str, block_source: str, word_source: str,
-                             out: str, checkpoint: str, trigger: dict | None = None,
-                             max_files: int | None = None, rules: str = "logs") -> StreamingQuery:
+def moderate_messages_stream(spark: SparkSession, chat_source: str | DataFrame, block_source: str | DataFrame,
+                             word_source: str | DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                             max_files: int | None = None, rules: str = "logs",
+                             deliver: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Moderate the chat log continuously with the rules as they stand at each batch.
 
     Each micro-batch takes the current rule state (so rule changes apply
@@ -134,7 +138,14 @@ def moderate_messages_stream(spark: SparkSession, chat_source: str, block_source
     they are tables kept by :func:`maintain_table`; each batch reads their
     newest published version (already reduced, so the batch's cost does not
     grow with the rule history) and records which version it used.
+
+    ``deliver`` takes each batch's filtered log records and the batch id
+    instead of ``out/filtered_log``, for example to send them to a broker.  A
+    batch is handed over again after a crash.
     """
+    def write_filtered(records: DataFrame, batch_id: int) -> None:
+        outputs.write_batch(records, f"{out}/filtered_log", batch_id)
+
     def rule_state(batch_id: int):
         if rules == "tables":
             used = _table_versions(spark, {"blocks": block_source, "words": word_source},
@@ -149,10 +160,10 @@ def moderate_messages_stream(spark: SparkSession, chat_source: str, block_source
         blocks, words = rule_state(batch_id)
         rows = codecs.with_message_fields(df).persist()
         try:
-            good = rows.where("_ok").select(*MESSAGE_COLUMNS)
+            good = rows.where("_ok").select(*MESSAGE_COLUMNS, "headers")
             matches = moderation.matching_rules(good, words.withColumnRenamed("key", "word"))
             delivered = moderation.moderate(moderation.with_rules(good, matches), blocks).persist()
-            outputs.write_batch(codecs.encode_messages(delivered), f"{out}/filtered_log", batch_id)
+            (deliver or write_filtered)(codecs.encode_messages(delivered, keep=("headers",)), batch_id)
             outputs.write_batch(moderation.audit(delivered), f"{out}/audit", batch_id)
             outputs.write_batch(rows.where(~F.col("_ok")).select(*RAW_COLUMNS), f"{out}/quarantine", batch_id)
             delivered.unpersist()
@@ -180,13 +191,13 @@ def maintain_table(spark: SparkSession, source: str, target: str, checkpoint: st
 
     def handle(df: DataFrame, batch_id: int) -> None:
         table = df.select("key", "r.value", "r.seq", "r.ts").where(F.col("value").isNotNull())
-        outputs.publish_version(table, target, batch_id)
+        outputs.publish_version(table, target)
     return _start(latest, handle, checkpoint, trigger, output_mode="complete")
 
 
 def rebuild_table(spark: SparkSession, source: str, target: str) -> str:
     """Publish a fresh version computed from the whole log (after losing state)."""
-    return outputs.publish_version(changelog.latest_by_key(read_log(spark, source)), target, 0)
+    return outputs.publish_version(changelog.latest_by_key(read_log(spark, source)), target)
 
 
 def read_table_version(spark: SparkSession, target: str) -> DataFrame:
@@ -232,13 +243,17 @@ def publish_orders(spark: SparkSession, stamped: DataFrame, target: str, type_na
 
 def consume_orders(spark: SparkSession, source: str, out: str, checkpoint: str, group: str,
                    handler=None, batched: bool = False, max_records: int = 10,
-                   trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
-    """Run one consumer group over the order log, recording a status per record.
+                   trigger: dict | None = None, max_files: int | None = 16) -> StreamingQuery:
+    """Run one consumer group over the order log, recording a status per record in ``out/GROUP``.
 
     Each group has its own checkpoint, so groups are independent and each
     sees every record; a stopped group resumes after its last committed
     micro-batch.  Statuses of a micro-batch are written before Spark commits
-    its offsets.
+    its offsets.  After a crash the handler sees the records of the unfinished
+    micro-batch again, of at most ``max_files`` files.
+
+    With ``batched`` set, ``out/GROUP_sizes`` reports how many records each
+    batch had, rejected ones included.
     """
     stream = read_log(spark, source, streaming=True, max_files_per_trigger=max_files)
 
@@ -248,6 +263,10 @@ def consume_orders(spark: SparkSession, source: str, out: str, checkpoint: str,
         else:
             status = orders.consume_each(df, handler or orders.log_order, group)
         outputs.write_batch(status, f"{out}/{group}", batch_id)
+        if batched:
+            done = spark.read.schema(status.schema).parquet(f"{out}/{group}/batch_id={batch_id}")
+            sizes = done.groupBy("group", "partition", "batch").agg(F.count(F.lit(1)).alias("size"))
+            outputs.write_batch(sizes, f"{out}/{group}_sizes", batch_id)
     return _start(stream, handle, checkpoint, trigger)
 
 

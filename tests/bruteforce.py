@@ -105,7 +105,7 @@ def is_word(c: str) -> bool:
     return cat[0] in "LM" or cat in ("Nd", "Pc") or c in "‌‍"
 
 
-def _fold(c: str) -> str:
+def fold(c: str) -> str:
     u = c.upper()
     u = u if len(u) == 1 else c
     lo = u.lower()
@@ -119,8 +119,8 @@ def mask(text, words, hits=None):
         if not w:
             continue
         n = len(w)
-        fw = "".join(_fold(c) for c in w)
-        folded = "".join(_fold(c) for c in text)
+        fw = "".join(fold(c) for c in w)
+        folded = "".join(fold(c) for c in text)
         stars = "*" * (len(w.encode("utf-16-le")) // 2)
         out, i = [], 0
         while True:

@@ -122,16 +122,18 @@ def test_kafka_record_mapping(spark):
     row = log.first()
     assert (row["key"], row["value"], row["partition"], row["seq"]) == ("u1", '{"id": "m"}', 2, 41)
     assert codecs.decode_messages(log).first()["id"] == "m"
-    assert to_kafka_records(log).columns == ["key", "value", "partition", "headers"]
+    assert [tuple(r) for r in to_kafka_records(log, "out").collect()] == [
+        ("out", b"u1", b'{"id": "m"}', [("trace", b"x")], 2, 41)]
 
 
 def test_quarantine_summary_accounts_for_every_bad_record(spark):
-    summary = {(r["log"], r["problem"]): r["records"] for r in batch.quarantine_summary(spark, data_dir("odd")).collect()}
-    chat = sum(v for (log, _), v in summary.items() if log == "chat_log")
-    orders = sum(v for (log, _), v in summary.items() if log == "order_log")
+    summary = {(r["log"], r["partition"], r["problem"]): r["records"]
+               for r in batch.quarantine_summary(spark, data_dir("odd")).collect()}
+    chat = sum(v for (log, _, _), v in summary.items() if log == "chat_log")
+    orders = sum(v for (log, _, _), v in summary.items() if log == "order_log")
     assert chat == batch.message_quarantine(spark, data_dir("odd")).count()
     assert orders == batch.rejected_orders(spark, data_dir("odd")).count()
-    assert all(problem is not None for _, problem in summary)
+    assert all(problem is not None for *_, problem in summary)
 
 
 # Deliberately malformed payloads, made up for the test, with the kind each should report.

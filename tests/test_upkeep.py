@@ -1,12 +1,16 @@
 import datetime as dt
+import itertools
+import json
+from collections import Counter
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+import bruteforce as bf
 from conftest import data_dir
 from hushflow.operators import changelog
-from hushflow.plans import batch, upkeep
+from hushflow.plans import batch, outputs, upkeep
 
 LOGS = [batch.BLOCKS, batch.WORDS]
 
@@ -70,3 +74,35 @@ def test_conversations_hold_each_message_once_in_order(spark):
     got = {(r["partition"], r["seq"]): (r["user_a"], r["user_b"], r["position"], r["text"])
            for r in upkeep.conversation_histories(spark, tables).collect()}
     assert got == expected and any(v[2] > 1 for v in got.values())
+
+
+def test_word_forms_match_a_plain_search(spark):
+    tables = data_dir("odd")
+    words = {"".join(map(bf.fold, r["word"])) for r in batch.current_words(spark, tables).collect()} - {""}
+    expected = Counter()
+    for r in batch.moderated_messages(spark, tables).where("text is not null").collect():
+        folded = "".join(map(bf.fold, r["text"]))
+        forms = {"".join(run) for is_word, run in itertools.groupby(folded, bf.is_word) if is_word}
+        expected.update((w, f) for f in forms for w in words if w in f and w != f)
+    got = {(r["word"], r["form"]): r["messages"] for r in upkeep.unmasked_word_forms(spark, tables).collect()}
+    assert got == dict(expected) and got
+
+
+def test_corrected_messages_are_delivered_once(spark, scratch):
+    tables = data_dir("odd")
+    delivered = {(r["partition"], r["seq"]) for r in batch.moderate_messages(spark, tables, scratch).collect()}
+    bad = spark.read.parquet(f"{scratch}/quarantine").orderBy("partition", "seq").collect()
+    word = batch.current_words(spark, tables).where("word rlike '^[a-z]+$'").first()["word"]
+    # made-up corrections: a masked message, one that is still malformed, one of a record that was never quarantined
+    value = json.dumps({"id": "late", "senderId": "a", "recipientId": "b", "text": f"so {word}!", "timestamp": None})
+    other = next(iter(delivered))
+    rows = [(bad[0]["partition"], bad[0]["seq"], value), (bad[1]["partition"], bad[1]["seq"], "{"), (*other, value)]
+    corrections = spark.createDataFrame(rows, "partition int, seq long, value string")
+    late = upkeep.replay_quarantine(spark, tables, scratch, corrections).collect()
+    assert [(r["partition"], r["seq"], r["text"]) for r in late] == [(*rows[0][:2], f"so {'*' * len(word)}!")]
+    assert late[0]["ts"] == bad[0]["ts"] and late[0]["key"] == bad[0]["key"]
+    left = spark.read.parquet(outputs.latest_version(spark, f"{scratch}/quarantine_left"))
+    assert left.count() == len(bad) - 1
+    assert upkeep.replay_quarantine(spark, tables, scratch, corrections).count() == 0
+    log = spark.read.parquet(f"{scratch}/filtered_log")
+    assert log.count() == log.select("partition", "seq").distinct().count() == len(delivered) + 1
