@@ -1,9 +1,9 @@
 """Rules that drop broken and untypical texts, in DataFrame functions alone.
 
 Two rules look at the text's form.  The last asks whether its words and word pairs
-are those of trusted documents or of the corpus at large: hashed into a fixed number
-of buckets, they are counted in both, and each bucket gets the logarithm of the ratio
-of its two shares.  A text's mean over its own buckets must reach a threshold.
+are those of trusted documents or of the corpus at large: each distinct one is counted
+in both, and gets the logarithm of how much more often trusted documents hold it than
+their size lets expect.  A text's mean over its words and pairs must reach a threshold.
 """
 
 from __future__ import annotations
@@ -32,26 +32,32 @@ def _pairs(left: str, right: str, apart: int) -> Column:
     return F.zip_with(F.slice(left, 1, n), F.slice(right, apart + 1, n), lambda a, b: F.xxhash64(a, b))
 
 
-def _bucket(h: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(h, 64 - bits).cast("int")
+def _with_grams(rows: DataFrame, *kept: str) -> DataFrame:
+    """A row with its ``hash`` for every word and word pair of every text."""
+    return _hashed(rows, *kept).select(*kept, F.explode(F.concat("ones", _pairs("ones", "ones", 1))).alias("hash"))
 
 
-def bucket_ratios(docs: DataFrame, trusted: DataFrame, bits: int, prior: float, most_trusted: int) -> DataFrame:
-    """``bucket`` and ``ratio``, the log-likelihood ratio of trusted texts to the corpus; 2 ** ``bits`` rows at most.
+def mean_ratios(docs: DataFrame, trusted: DataFrame, prior: float, most_trusted: int) -> DataFrame:
+    """``row``, which names an id with its text, and ``ratio``, the mean log-likelihood ratio of trusted texts to the corpus.
 
     All documents count for the corpus.  Of the ``trusted`` ids, the ``most_trusted`` that hash lowest are taken.
-    ``prior`` occurrences, spread as in the corpus, are added to what the trusted texts hold.
+    ``prior`` occurrences are added to what trusted texts hold of a word or pair and to what is expected there, so that rare
+    ones say little.  Ratios are summed in thousandths: whole numbers give the same sum in any order.
     """
     chosen = trusted.select("doc").distinct().orderBy(F.xxhash64("doc"), "doc").limit(most_trusted).withColumn("trusted", F.lit(1))
-    counts = (_hashed(docs.join(F.broadcast(chosen), "doc", "left"), "trusted")
-              .select("trusted", "ones", _pairs("ones", "ones", 1).alias("twos"))
-              .select("trusted", F.explode(F.concat("ones", "twos")).alias("hash"))
-              .select("trusted", _bucket(F.col("hash"), bits).alias("bucket"))
-              .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("good")))
-    counts = stored(counts, "bucket_counts")
+    counts = (_with_grams(docs.join(F.broadcast(chosen), "doc", "left"), "trusted")
+              .groupBy("hash").agg(F.count("*").alias("raw"), F.count("trusted").alias("good")))
+    counts = stored(counts, "gram_counts")
     raw, good = counts.agg(F.coalesce(F.sum("raw"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
-    share = F.col("raw") / F.lit(float(max(raw, 1)))
-    return counts.select("bucket", F.log((F.col("good") + prior * share) / (good + prior) / share).alias("ratio"))
+    expected = F.col("raw") * F.lit(good / max(raw, 1))
+    ratios = counts.select("hash", F.round(1000 * F.log((F.col("good") + prior) / (expected + prior))).cast("long").alias("ratio"))
+    # rows that share id and text share their mean, too
+    return (_with_grams(docs.withColumn("row", _row()), "row").join(ratios, "hash")
+            .groupBy("row").agg((F.sum("ratio") / F.count("*") / 1000).alias("ratio")))
+
+
+def _row() -> Column:
+    return F.xxhash64("doc", "text")
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
@@ -69,7 +75,7 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = -0.12,
-                  bits: int = 16, prior: float = 100_000.0, most_trusted: int = 10_000) -> DataFrame:
+                  prior: float = 1.5, most_trusted: int = 10_000) -> DataFrame:
     """For every document, its measures and whether it is kept.
 
     Returns ``doc_id``, ``n_words``, ``word_chars`` (characters in words), ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines``
@@ -82,22 +88,16 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     """
     docs = keyed(docs, id_col, text_col)
     trusted = trusted.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"))
-    ratios = bucket_ratios(docs, trusted, bits, prior, most_trusted)
-    # a constant array in the order of the buckets; its size is fixed by ``bits``
-    found = dict(ratios.select("bucket", F.round("ratio", 3)).collect())
-    known = F.split(F.lit(",".join(str(found.get(k, 0)) for k in range(1 << bits))), ",").cast("array<double>")
+    docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
+    ratios = mean_ratios(docs, trusted, prior, most_trusted)
     lines = F.filter(F.split("text", "\n"), lambda x: F.length(F.btrim(x, F.lit(SPACES))) > 0)
     signs = sum((F.octet_length("text") - F.octet_length(F.replace("text", F.lit(s), F.lit(""))) for s in SIGNS), F.lit(0))
     signs = F.when(F.col("text").rlike(f"[{SIGNS}]"), signs).otherwise(0)
-    rows = docs.select("doc", F.coalesce("text", F.lit("")).alias("text"))
-    rows = _hashed(rows.withColumn("n_symbols", signs.cast("long")).withColumn("lines", lines)
-                   .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")), "doc", "n_symbols", "n_dup_lines")
-    total = lambda hashes: F.aggregate(hashes, F.lit(0.0), lambda a, h: a + F.get(known, _bucket(h, bits)))
-    mean = (total("ones") + total("twos")) / F.nullif(F.size("ones") + F.size("twos"), F.lit(0))
-    rows = rows.withColumn("twos", _pairs("ones", "ones", 1))
-    rows = rows.withColumn("ratio", F.coalesce(mean, F.lit(0.0))).withColumn("fours", _pairs("twos", "twos", 2)).drop("twos")
+    rows = _hashed(docs.withColumn("row", _row()).withColumn("n_symbols", signs.cast("long")).withColumn("lines", lines)
+                   .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long")), "row", "doc", "n_symbols", "n_dup_lines")
+    rows = rows.withColumn("twos", _pairs("ones", "ones", 1)).withColumn("fours", _pairs("twos", "twos", 2)).drop("twos")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    scored = _with_repeats(rows)
+    scored = _with_repeats(rows).select("row", "doc", *measures).join(ratios, "row", "left").withColumn("ratio", F.coalesce("ratio", F.lit(0.0)))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return scored.select(given_id().alias("doc_id"), *measures, failed.alias("base_failed"), "ratio",
                          (~failed & (F.col("ratio") >= threshold)).alias("kept"))

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from hushflow.llm import decontaminate, license_scan, mixing, quality, quality_rules, token_counts
 
@@ -115,6 +116,15 @@ def test_quality_rules(spark):
     assert quality_rules.judge_quality(table(spark, []), labels.where("quality = 1")).collect() == []
 
 
+def test_quality_ratios_keep_words_apart_whose_hashes_begin_alike(spark):
+    start = lambda c: F.shiftrightunsigned(F.xxhash64(c), 48)
+    twin = spark.range(1 << 20).select(F.concat(F.lit("w"), "id").alias("w")).where(start("w") == start(F.lit("good"))).first().w
+    rows = [(k, "good" if k % 2 else twin) for k in range(40)]
+    trusted = spark.createDataFrame([(k,) for k in range(1, 40, 2)], "doc_id long")
+    got = {r.doc_id: r.ratio for r in quality_rules.judge_quality(table(spark, rows), trusted).collect()}
+    assert got[1] > 0 > got[0]
+
+
 def test_mixing_meets_its_targets(spark):
     rng = random.Random(5)
     rows, domains = [], []
