@@ -37,15 +37,15 @@ def _with_grams(rows: DataFrame, *kept: str) -> DataFrame:
     return _hashed(rows, *kept).select(*kept, F.explode(F.concat("ones", _pairs("ones", "ones", 1))).alias("hash"))
 
 
-def mean_ratios(docs: DataFrame, trusted: DataFrame, prior: float, most_trusted: int) -> DataFrame:
+def mean_ratios(docs: DataFrame, trusted: DataFrame, prior: float) -> DataFrame:
     """``row``, which names an id with its text, and ``ratio``, the mean log-likelihood ratio of trusted texts to the corpus.
 
-    All documents count for the corpus.  Of the ``trusted`` ids, the ``most_trusted`` that hash lowest are taken.
+    All documents count for the corpus, and all whose ids are ``trusted`` for trusted texts.
     ``prior`` occurrences are added to what trusted texts hold of a word or pair and to what is expected there, so that rare
     ones say little.  Ratios are summed in thousandths: whole numbers give the same sum in any order.
     """
-    chosen = trusted.select("doc").distinct().orderBy(F.xxhash64("doc"), "doc").limit(most_trusted).withColumn("trusted", F.lit(1))
-    counts = (_with_grams(docs.join(F.broadcast(chosen), "doc", "left"), "trusted")
+    chosen = trusted.select("doc").distinct().withColumn("trusted", F.lit(1))
+    counts = (_with_grams(docs.join(chosen, "doc", "left"), "trusted")
               .groupBy("hash").agg(F.count("*").alias("raw"), F.count("trusted").alias("good")))
     counts = stored(counts, "gram_counts")
     raw, good = counts.agg(F.coalesce(F.sum("raw"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
@@ -75,7 +75,7 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = -0.12,
-                  prior: float = 1.5, most_trusted: int = 10_000) -> DataFrame:
+                  prior: float = 1.5) -> DataFrame:
     """For every document, its measures and whether it is kept.
 
     Returns ``doc_id``, ``n_words``, ``word_chars`` (characters in words), ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines``
@@ -89,7 +89,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     docs = keyed(docs, id_col, text_col)
     trusted = trusted.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"))
     docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    ratios = mean_ratios(docs, trusted, prior, most_trusted)
+    ratios = mean_ratios(docs, trusted, prior)
     lines = F.filter(F.split("text", "\n"), lambda x: F.length(F.btrim(x, F.lit(SPACES))) > 0)
     signs = sum((F.octet_length("text") - F.octet_length(F.replace("text", F.lit(s), F.lit(""))) for s in SIGNS), F.lit(0))
     signs = F.when(F.col("text").rlike(f"[{SIGNS}]"), signs).otherwise(0)

@@ -125,6 +125,12 @@ def test_quality_ratios_keep_words_apart_whose_hashes_begin_alike(spark):
     assert got[1] > 0 > got[0]
 
 
+def test_quality_ratios_count_every_trusted_document(spark):
+    rows = [(k, f"own{k}" if k < 10_050 else "other") for k in range(20_000)]
+    trusted = spark.range(10_050).withColumnRenamed("id", "doc_id")
+    assert {r.ratio > 0 for r in quality_rules.judge_quality(table(spark, rows), trusted).where("doc_id < 10050").collect()} == {True}
+
+
 def test_mixing_meets_its_targets(spark):
     rng = random.Random(5)
     rows, domains = [], []
