@@ -4,11 +4,14 @@ Templates and texts are cut into overlapping runs of three words.  Winnowing kee
 run with the least hash of every two neighbours, so a shared passage of four words
 always shares a fingerprint.  An inverted index of the templates' fingerprints picks
 candidates; each is aligned word by word within a band around the place of the match.
+Words that tell a licence from its relatives must stand in the passage unchanged.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from hushflow.llm.texts import blocks, given_id, keyed, mixed, word_bounds, word
 
 _RUN, _NEIGHBOURS = 3, 2
 _LETTERS = np.array([b | 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
+_TELLING = regex.compile(r"\{([^{}]*)\}")
 _WORD = regex.compile(rb"[0-9A-Za-z\x80-\xFF]+")
 
 
@@ -62,10 +66,15 @@ FOUND = "doc long, notices array<struct<license: string, coverage: double, start
 _FOUND = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("stop", pa.int32())]))
 
 
+def _line(words: list[bytes]) -> bytes:
+    """Words with a space before and after each, so that one run of words can be looked for in another."""
+    return b" %b " % b" ".join(words)
+
+
 class Templates:
-    def __init__(self, notices: dict[str, list[str]]):
-        self.names, self.words, self.index = [], [], {}
-        for name, texts in notices.items():
+    def __init__(self, notices: tuple[tuple[str, tuple[str, ...]], ...]):
+        self.names, self.words, self.telling, self.index = [], [], [], {}
+        for name, texts in notices:
             for text in texts:
                 (_, data, _, _), = blocks(pa.array([text]))
                 data = _LETTERS[data]
@@ -73,22 +82,30 @@ class Templates:
                 for p, k in zip(prints.tolist(), at.tolist(), strict=True):
                     self.index.setdefault(p, []).append((len(self.names), k))
                 self.names.append(name), self.words.append(data.tobytes().split())
+                self.telling.append([_line(run.encode().translate(_LETTERS.tobytes()).split()) for run in _TELLING.findall(text)])
         self.prints = np.array(sorted(self.index), np.uint64)
 
     def notices_in(self, text: bytes, hits: list[tuple[int, int]], least: float, band: int) -> list[dict]:
-        """``hits`` are fingerprints and their words.  Of notices that overlap, the one with most matched words counts."""
+        """``hits`` are fingerprints and their words.  Of notices that overlap, the one with most matched words counts, less those it lacks."""
         places = [m.span() for m in _WORD.finditer(text)]
         words = [text[a:b].translate(_LETTERS.tobytes()) for a, b in places]
+        line = _line(words)
+        able = {t for t in {t for value, _ in hits for t, _ in self.index[value]} if all(run in line for run in self.telling[t])}
+        near = Counter((t, (at - k) // (band + 1)) for value, at in hits for t, k in self.index[value] if t in able)
         tried, found = set(), []
         for value, at in hits:
             for t, k in self.index[value]:
-                shift = at - k
-                if (t, shift // (band + 1)) in tried:
+                shift, size = at - k, len(self.words[t])
+                place = shift // (band + 1)
+                if t not in able or (t, place) in tried:
+                    continue
+                tried.add((t, place))
+                # a long text shares many fingerprints, so that a phrase in common is no reason to align all of it
+                if sum(near[t, place + d] for d in range(-2, 3)) < size // 100 * 5:
                     continue
-                tried.add((t, shift // (band + 1)))
                 count, start, stop = align(words, self.words[t], shift, 2 * band)
-                if count >= least * len(self.words[t]):
-                    found.append((count, count / len(self.words[t]), start, stop, self.names[t]))
+                if count >= least * size and all(run in _line(words[start:stop]) for run in self.telling[t]):
+                    found.append((2 * count - size, count / size, start, stop, self.names[t]))
         kept: list[tuple] = []
         for f in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[4])):
             if all(f[3] <= k[2] or k[3] <= f[2] for k in kept):
@@ -96,8 +113,14 @@ class Templates:
         return [{"license": n, "coverage": c, "start": places[a][0], "stop": places[b - 1][1]} for _, c, a, b, n in sorted(kept, key=lambda k: k[2])]
 
 
-def _scan(batches: Iterator[pa.RecordBatch], notices: dict, least: float, band: int) -> Iterator[pa.RecordBatch]:
-    templates = Templates(notices)
+@cache
+def _templates(notices: tuple) -> Templates:
+    """Made once in each process: full texts take a while to index."""
+    return Templates(notices)
+
+
+def _scan(batches: Iterator[pa.RecordBatch], notices: tuple, least: float, band: int) -> Iterator[pa.RecordBatch]:
+    templates = _templates(notices)
     for batch in batches:
         found: list[list] = [[] for _ in range(batch.num_rows)]
         for row, data, starts, ends in blocks(batch.column("text")):
@@ -121,8 +144,9 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, id_c
     """For every document ``doc_id``, ``n_notices`` and ``notices``: each with its ``license``, the share of the template's words
     that stand there in order (``coverage``, at least ``least``) and the byte offsets of the passage.
 
-    ``notices`` has the templates of each licence.  One needs four words to be found.  Up to ``band`` words may be added or missing before a match is
+    ``notices`` has the templates of each licence.  One needs four words to be found; runs of words in braces must stand in the passage as they are.  Up to ``band`` words may be added or missing before a match is
     looked for anew.  Case and punctuation don't matter.  Null and empty texts have no notice.
     """
-    return (keyed(docs, id_col, text_col).mapInArrow(lambda b: _scan(b, notices, least, band), FOUND)
+    given = tuple((name, tuple(texts)) for name, texts in notices.items())
+    return (keyed(docs, id_col, text_col).mapInArrow(lambda b: _scan(b, given, least, band), FOUND)
             .select(given_id().alias("doc_id"), F.size("notices").alias("n_notices"), "notices"))

@@ -64,7 +64,7 @@ def test_contamination_matches_brute_force(spark):
 
 
 def test_licence_notices(spark):
-    mit = license_scan.NOTICES["MIT"][1]
+    mit = next(t for t in license_scan.NOTICES["MIT"] if t.startswith("Permission")).translate({123: None, 125: None})
     changed = mit.replace("free of charge", "without any charge").replace("merge, ", "").upper()
     rows = [(1, f"Ünrelated words.\nReleased under the MIT License.\n{'filler ' * 50}"), (2, f"intro {changed} outro"), (3, "licensed under a tree"), (4, None), (5, ""),
             (6, "Licensed under CC BY-NC 4.0. Then: licensed under the Apache License, version 2.0"), (7, mit[:200])]
@@ -76,6 +76,18 @@ def test_licence_notices(spark):
     assert 0.8 <= n.coverage < 1 and rows[1][1].encode()[n.start:n.stop].decode().startswith("PERMISSION IS")
 
 
+def test_licences_are_told_from_their_relatives(spark):
+    full = {name: next(t for t in reversed(texts) if len(t) > 600).translate({123: None, 125: None}) for name, texts in license_scan.NOTICES.items()
+            if name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "BSD-2-Clause", "BSD-3-Clause", "ISC", "CC0-1.0", "Apache-2.0", "Unlicense")}
+    work = "This work is licensed under the GNU {}."
+    short = {work.format("General Public License, version 2"): ["GPL-2.0"], work.format("Lesser General Public License, version 3"): ["LGPL-3.0"],
+             work.format("Affero General Public License, version 3"): ["AGPL-3.0"], work.format("General Public License, version 3"): ["GPL-3.0"],
+             work.format("General Public License, version 9"): [], "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"], "SPDX-License-Identifier: EPL-2.0": ["EPL-2.0"]}
+    want = [*short.items(), *((f"Some work.\n{text}\nIts code.", [name]) for name, text in full.items())]
+    got = license_scan.find_licenses(table(spark, [(k, t) for k, (t, _) in enumerate(want)])).collect()
+    assert {r.doc_id: [n.license for n in r.notices] for r in got} == {k: names for k, (_, names) in enumerate(want)}
+
+
 def labelled(spark, n=600):
     rng = random.Random(3)
     words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 7))) for _ in range(900)]
