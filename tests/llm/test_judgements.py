@@ -157,3 +157,14 @@ def test_mixing_meets_its_targets(spark):
     assert math.isclose(totals["many"], totals["few"], rel_tol=1e-3)
     assert {r.rate for r in mixing.mix(table(spark, rows[:9]), known.limit(0), {"many": 1.0}).collect()} == {1.0}
     assert mixing.mix(table(spark, []), known, {"many": 1.0}).collect() == []
+
+
+def test_mixing_domains_that_overlap_much(spark):
+    rows = [(100 + k, [0.5 + d, 0.5 - d]) for k in range(50) for d in (-0.02, 0.02)]
+    known = spark.createDataFrame(rows, "tokens long, shares array<double>")
+    pull, missed = mixing.fit_rates(known, {"a": 0.51, "b": 0.49})
+    a, b = (sum(t * max(1 - s[0] * pull[0] - s[1] * pull[1], 0) * s[k] for t, s in rows) for k in (0, 1))
+    assert missed <= 1e-4 and math.isclose(a / (a + b), 0.51, abs_tol=2e-4)
+    # no document has more than 52% of one domain
+    pull, missed = mixing.fit_rates(known, {"a": 0.9, "b": 0.1})
+    assert missed > 0.1
