@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hushflow.llm import (archives, byte_repeats, decontaminate, license_scan, mixing, quality, quality_rules, simhash, token_counts,
-                          word_repeats)
+from hushflow.llm import (archives, byte_repeats, decontaminate, exact_copies, license_scan, mixing, quality, quality_rules, simhash,
+                          token_counts, word_repeats)
 from hushflow.session import table_path
 
 
@@ -50,6 +50,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
 
 
+def copied_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of equal texts, and whether it is the one that stays."""
+    return exact_copies.exact_copies(_table(spark, tables_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to web archives, read these back and report each page's record."""
     return archives.archive_pages(_table(spark, tables_dir, "pages"))
