@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hushflow.llm import (archives, byte_repeats, decontaminate, exact_copies, license_scan, mixing, quality, quality_rules, simhash,
-                          token_counts, word_repeats)
+from hushflow.llm import (archives, byte_repeats, decontaminate, exact_copies, license_scan, mixing, quality, quality_rules, ranked_search,
+                          simhash, token_counts, word_repeats)
 from hushflow.session import table_path
 
 
@@ -55,6 +55,12 @@ def copied_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_copies.exact_copies(_table(spark, tables_dir, "documents"))
 
 
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that share most with each benchmark item."""
+    index = ranked_search.build_index(_table(spark, tables_dir, "documents"))
+    return ranked_search.search(index, _table(spark, tables_dir, "benchmark"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to web archives, read these back and report each page's record."""
     return archives.archive_pages(_table(spark, tables_dir, "pages"))
