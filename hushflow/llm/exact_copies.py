@@ -65,15 +65,18 @@ def _join_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _split(texts: DataFrame) -> DataFrame:
-    """``row, group`` for the rows that share their whole text with others; ``texts`` has a column for every digit."""
+    """``row, group`` for the rows that share their whole text with others; ``texts`` has a column for every digit.
+
+    What is left grows with the corpus, so both sides of each join are sorted and neither is sent to every task.
+    """
     equal, left = None, None
     for k, (_, width) in enumerate(digits()):
         digit = texts.where(f"digit{k} is not null").select("row", F.col(f"digit{k}").alias("digit"))
-        digit = digit.withColumn("group", F.lit(0).cast("long")) if left is None else digit.join(left, "row")
+        digit = digit.withColumn("group", F.lit(0).cast("long")) if left is None else digit.join(left.hint("merge"), "row")
         # counted before rows move, so a large group is no burden
         several = (digit.groupBy("group", "digit").agg(F.min("row").alias("next"), F.count("*").alias("n"))
                    .where("n > 1").select("group", "digit", "next"))
-        split = stored(digit.join(several, ["group", "digit"])
+        split = stored(digit.join(several.hint("merge"), ["group", "digit"])
                        .select("row", F.col("next").alias("group"), (F.octet_length("digit") < width).alias("ended")), "exact_copies")
         ended = split.where("ended").drop("ended")
         equal = ended if equal is None else equal.unionByName(ended)
