@@ -23,14 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hushflow.llm.texts import blocks, given_id, keyed, stored
+from hushflow.llm.texts import blocks, given_id, keyed
+from hushflow.session import run_dir
 
 # Terms are runs of ASCII letters, digits and all characters beyond ASCII, in ASCII lower case.
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _LOWER = np.array([c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower()], np.uint8)
 
-BLOCK_BYTES = 16 << 20
-SIDE = 4  # a leaf has 2**SIDE terms and documents
+BLOCK_BYTES = 4 << 20
+SIDE = 5  # a leaf has 2**SIDE terms and documents
 QUERY_TERMS = 1_000_000  # terms of the queries that one pass over the index takes along
 
 
@@ -75,12 +76,16 @@ def _place(row: np.ndarray, column: np.ndarray) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Numbers byte by byte, all highest bytes together: mostly zeros, which compress well."""
-    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Numbers from 0 on, in as many bytes as the largest needs.  All highest bytes stand together, which compresses well."""
+    width = max(int(values.max(initial=0)).bit_length() + 7 >> 3, 1)
+    return bytes([width]) + values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+    parts = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((parts.shape[1], 8), np.uint8)
+    values[:, :data[0]] = parts.T
+    return values.view("<i8").ravel()
 
 
 @dataclass
@@ -197,7 +202,11 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     docs = keyed(docs, id_col, text_col)
     filled, total = docs.mapInArrow(_count, "docs long, terms long").agg(F.sum("docs"), F.sum("terms")).first()
-    return stored(docs.mapInArrow(lambda b: _index(b, filled or 0, total or 1), INDEX), "search_index")
+    path = run_dir(docs.sparkSession, "search_index")
+    # a reader holds a row group at a time, and blocks are large rows
+    (docs.mapInArrow(lambda b: _index(b, filled or 0, total or 1), INDEX)
+     .write.option("compression", "zstd").option("parquet.block.size", 16 << 20).parquet(path))
+    return docs.sparkSession.read.schema(INDEX).parquet(path)
 
 
 def _holders(batches: Iterator[pa.RecordBatch], wanted: pa.Array) -> Iterator[pa.RecordBatch]:
