@@ -32,6 +32,10 @@ def parse_iso_instant(text: Column) -> Column:
 
 
 def epoch_seconds_to_instant(seconds: Column) -> Column:
-    """Exact decimal epoch seconds to TIMESTAMP, cut to microseconds."""
-    micros = (seconds * F.lit(1000000)).try_cast("bigint")
-    return F.timestamp_micros(micros)
+    """Epoch seconds, as a JSON number's text, to TIMESTAMP, cut to microseconds.
+
+    The digits are cut from the text: a decimal would round those beyond its scale first.
+    """
+    plain = F.regexp_extract(seconds, r"^(-?\d+(?:\.\d{1,6})?)\d*\z", 1)
+    exact = F.when(plain != "", plain).otherwise(seconds).try_cast("decimal(38,6)")
+    return F.timestamp_micros((exact * F.lit(1000000)).try_cast("bigint"))

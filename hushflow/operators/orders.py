@@ -13,7 +13,7 @@ import logging
 import sys
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -164,19 +164,35 @@ _STATUS_SCHEMA = T.StructType([
 ])
 
 
-_EPOCH, _NO_TIME = dt.datetime(1970, 1, 1), -(2**63)
+_EPOCH = dt.datetime(1970, 1, 1)
 
 
-def _order_rows(log_df: DataFrame) -> DataFrame:
-    """Decoded orders; times go to Python as microseconds, since pandas can't hold dates after 2262."""
+def order_rows(log_df: DataFrame, *keep: str) -> DataFrame:
+    """Decoded orders with the columns in ``keep``.
+
+    Times go to Python as microseconds: their range is wider there than that of ``datetime``.
+    """
     return with_order_fields(log_df).select(
-        "partition", "seq", "id", "username",
-        F.coalesce(F.unix_micros("createdAt"), F.lit(_NO_TIME)).alias("createdAt"), "_ok")
+        *keep, "partition", "seq", "id", "username", F.unix_micros("createdAt").alias("createdAt"), "_ok")
+
 
+def _order(row: dict) -> dict:
+    """A decoded order as handlers get it.  A time outside the years 1 to 9999 is an error of this order alone."""
+    micros = row["createdAt"]
+    return {"id": row["id"], "username": row["username"],
+            "createdAt": None if micros is None else _EPOCH + dt.timedelta(microseconds=micros)}
 
-def _orders_from(pdf: pd.DataFrame) -> list[dict]:
-    return [{"id": i, "username": u, "createdAt": None if c == _NO_TIME else _EPOCH + dt.timedelta(microseconds=c)}
-            for i, u, c in zip(pdf["id"], pdf["username"], pdf["createdAt"].tolist())]
+
+def _outcome(row: dict, handle: Callable[[dict], None]) -> str:
+    """``rejected`` if the record didn't decode, ``failed`` if its handling raised an error, else ``ok``."""
+    if not row["_ok"]:
+        return "rejected"
+    try:
+        handle(_order(row))
+    except Exception as exc:  # a failing record must not stop the others
+        log.error("failed on order %s: %s", row["id"], exc)
+        return "failed"
+    return "ok"
 
 
 def consume_each(log_df: DataFrame, handler: OrderHandler = log_order, group: str = "single") -> DataFrame:
@@ -186,88 +202,31 @@ def consume_each(log_df: DataFrame, handler: OrderHandler = log_order, group: st
     the handler raised on it (the error is logged and the rest continue), and
     ``ok`` otherwise.
     """
-    decoded = _order_rows(log_df)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            status = []
-            for order, ok in zip(_orders_from(pdf), pdf["_ok"]):
-                if not ok:
-                    status.append("rejected")
-                    continue
-                try:
-                    handler(order)
-                    status.append("ok")
-                except Exception as exc:  # a failing record must not stop the others
-                    log.error("handler failed on order %s: %s", order.get("id"), exc)
-                    status.append("failed")
-            yield pd.DataFrame({"partition": pdf["partition"], "seq": pdf["seq"],
-                                "order_id": pdf["id"].where(pdf["_ok"], None), "status": status})
-
-    return decoded.mapInPandas(run, _STATUS_SCHEMA).select(F.lit(group).alias("group"), "*")
-
-
-def consume_batches(log_df: DataFrame, handler: BatchHandler = log_batch, group: str = "batch",
-                    max_records: int = 10) -> DataFrame:
-    """Hand records to ``handler`` in batches of at most ``max_records``.
-
-    A batch is the records sharing partition and ``seq div max_records``.
-    Rejected records are reported, not handed over; if the handler raises on
-    a batch, each of its orders is retried alone so only the failing records
-    are marked ``failed``.  Every record of the batch is still committed.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("partition"), batch.column("seq"), pa.array([r["id"] if r["_ok"] else None for r in rows], pa.string()),
+                 pa.array([_outcome(r, handler) for r in rows], pa.string())], ["partition", "seq", "order_id", "status"])
+
+    return order_rows(log_df).mapInArrow(run, _STATUS_SCHEMA).select(F.lit(group).alias("group"), "*")
+
+
+def handle_batch(rows: list[dict], handler: BatchHandler) -> list[str]:
+    """Hand a batch to ``handler`` and give the status of each record.
+
+    Rejected records are left out.  If the handler raises on the batch, each
+    order is handed over alone, so only those it can't take are ``failed``.
     """
-    decoded = (_order_rows(log_df)
-               .withColumn("batch", batch_of(F.col("seq"), max_records))
-               .repartition("partition", "batch")
-               .sortWithinPartitions("partition", "batch", "seq"))
-
-    def handle(group_pdf: pd.DataFrame) -> list[str]:
-        good = group_pdf["_ok"].to_numpy()
-        orders = _orders_from(group_pdf)
-        status = ["rejected" if not ok else "ok" for ok in good]
-        batch = [o for o, ok in zip(orders, good) if ok]
-        if not batch:
-            return status
-        try:
-            handler(batch)
-            return status
-        except Exception as exc:
-            log.error("batch handler failed (%d orders): %s", len(batch), exc)
-        for i, (o, ok) in enumerate(zip(orders, good)):
-            if ok:
-                try:
-                    handler([o])
-                except Exception as exc:  # isolate the failing record
-                    log.error("handler failed on order %s: %s", o.get("id"), exc)
-                    status[i] = "failed"
+    taken: list[dict] = []
+    status = [_outcome(r, taken.append) for r in rows]
+    try:
+        if taken:
+            handler(taken)
         return status
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            last = (pdf["partition"].iloc[-1], pdf["batch"].iloc[-1]) if len(pdf) else None
-            tail = (pdf["partition"] == last[0]) & (pdf["batch"] == last[1]) if last else None
-            carry = pdf[tail] if last else None
-            ready = pdf[~tail] if last else pdf
-            if len(ready):
-                yield _statuses(ready, handle)
-        if carry is not None and len(carry):
-            yield _statuses(carry, handle)
-
-    schema = T.StructType(_STATUS_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-    return decoded.mapInPandas(run, schema).select(F.lit(group).alias("group"), "*")
-
-
-def _statuses(pdf: pd.DataFrame, handle) -> pd.DataFrame:
-    parts = []
-    for _, g in pdf.groupby(["partition", "batch"], sort=False):
-        g = g.sort_values("seq")
-        parts.append(pd.DataFrame({"partition": g["partition"].to_numpy(), "seq": g["seq"].to_numpy(),
-                                   "order_id": g["id"].where(g["_ok"], None).to_numpy(),
-                                   "status": handle(g), "batch": g["batch"].to_numpy()}))
-    return pd.concat(parts, ignore_index=True)
+    except Exception as exc:
+        log.error("batch handler failed (%d orders): %s", len(taken), exc)
+    return [_outcome(r, lambda order: handler([order])) if s == "ok" else s for r, s in zip(rows, status, strict=True)]
 
 
 # Consumer code runs in Python workers; ship this module's functions with the

@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hushflow.functions.masking import WORD_RUN, fold
-from hushflow.operators import changelog, moderation
+from hushflow.operators import changelog, moderation, orders
 from hushflow.plans import outputs
 from hushflow.plans.batch import (
     BLOCKS, DEFAULT_AT, ORDERS, WORDS, current_words, log_table, messages_with_rules, moderated_messages, written)
 from hushflow.schemas import MESSAGE_COLUMNS
-from hushflow.session import table_path
+from hushflow.session import run_dir, table_path
 from hushflow.sources import codecs
 from hushflow.sources.logs import one_per
+from hushflow.streaming import ledger
 
 RETENTION = dt.timedelta(hours=168)
 NEXT_RUN = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -57,6 +58,30 @@ def renew_expiring_rules(spark: SparkSession, tables_dir: str, retention: dt.tim
     return written(rules.where(F.col("expires_at") < F.lit(until)), "renew_expiring_rules")
 
 
+def committed_positions(commits: DataFrame) -> DataFrame:
+    """``last_seq`` of each group's last commit in each partition; null where that deleted the position."""
+    return (commits.groupBy("group", "partition")
+            .agg(F.max_by(F.struct("last_seq"), "commit_id")["last_seq"].alias("last_seq")))
+
+
+def catch_up_consumers(spark: SparkSession, tables_dir: str, handler=orders.log_batch, folder: str | None = None) -> DataFrame:
+    """Hand every consumer group the orders after its committed position, in batches of ten.
+
+    A group without a position in a partition starts at its earliest record.  Finished batches are committed to the
+    ledger in ``folder``, a fresh one by default; a later run with the same folder goes on after them.  After a crash a
+    group gets at most one batch of each partition again.  Returns the records that this run handed over.
+    """
+    folder = folder or f"{run_dir(spark, 'catch_up_consumers')}/ledger"
+    log = log_table(spark, tables_dir, ORDERS)
+    commits = spark.read.parquet(table_path(tables_dir, COMMITS))
+    read = committed_positions(commits).unionByName(ledger.positions(spark, folder)).groupBy("group", "partition").agg(F.max("last_seq").alias("last_seq"))
+    partitions = log.agg(F.collect_set("partition")).scalar()
+    starts = (commits.select("group").distinct().select("group", F.explode(partitions).alias("partition"))
+              .join(read, ["group", "partition"], "left"))
+    outstanding = log.join(starts, "partition").where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))).drop("last_seq")
+    return ledger.finished(spark, folder, ledger.hand_over(outstanding, folder, handler))
+
+
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per consumer group and partition of the order log: its position, the log's end and the records between.
 
@@ -65,8 +90,7 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     log = log_table(spark, tables_dir, ORDERS)
     commits = spark.read.parquet(table_path(tables_dir, COMMITS))
-    committed = (commits.groupBy("group", "partition")
-                 .agg(F.max_by(F.struct("last_seq"), "commit_id")["last_seq"].alias("last_seq")))
+    committed = committed_positions(commits)
     marks = committed.groupBy("partition").agg(F.array_sort(F.collect_set("last_seq")).alias("marks"))
     passed = F.coalesce(F.size(F.filter("marks", lambda m: m < F.col("seq"))), F.lit(0))
     counts = (log.select("partition", "seq").join(F.broadcast(marks), "partition", "left")

@@ -61,8 +61,7 @@ def _instant_field(text: Column, variant: Column, field: str):
     iso = is_iso_instant(text)
     iso_ts = parse_iso_instant(text)
     kind = F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant"))
-    epoch_ts = epoch_seconds_to_instant(
-        F.try_variant_get(variant, f"$.{field}", "decimal(38,18)"))
+    epoch_ts = epoch_seconds_to_instant(F.try_variant_get(variant, f"$.{field}", "string"))
     is_number = F.coalesce(kind.rlike(NUMERIC_VARIANT), F.lit(False))
     instant = (F.when(text.isNull(), F.lit(None).cast("timestamp"))
                .when(iso, iso_ts)

@@ -29,6 +29,7 @@ from hushflow.schemas import (
     ENVELOPE, ENVELOPE_COLUMNS, MESSAGE_COLUMNS, ORDER_COLUMNS, ORDER_REQUESTS, RAW_COLUMNS)
 from hushflow.sources import codecs
 from hushflow.sources.logs import read_log, stream_files
+from hushflow.streaming import ledger
 
 CONTINUOUS = {"processingTime": "1 second"}
 DRAIN = {"availableNow": True}
@@ -249,25 +250,31 @@ def consume_orders(spark: SparkSession, source: str, out: str, checkpoint: str,
     Each group has its own checkpoint, so groups are independent and each
     sees every record; a stopped group resumes after its last committed
     micro-batch.  Statuses of a micro-batch are written before Spark commits
-    its offsets.  After a crash the handler sees the records of the unfinished
-    micro-batch again, of at most ``max_files`` files.
+    its offsets.  After a crash a per-record handler sees the records of the
+    unfinished micro-batch again, of at most ``max_files`` files.
 
-    With ``batched`` set, ``out/GROUP_sizes`` reports how many records each
+    With ``batched`` set, the handler gets batches of ``max_records`` offsets,
+    and each is committed when it is done: ``out/GROUP_ledger`` holds the
+    finished batches, which a restarted consumer skips, also inside an
+    unfinished micro-batch.  ``out/GROUP_sizes`` reports how many records each
     batch had, rejected ones included.
     """
     stream = read_log(spark, source, streaming=True, max_files_per_trigger=max_files)
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        if batched:
-            status = orders.consume_batches(df, handler or orders.log_batch, group, max_records)
-        else:
-            status = orders.consume_each(df, handler or orders.log_order, group)
-        outputs.write_batch(status, f"{out}/{group}", batch_id)
-        if batched:
-            done = spark.read.schema(status.schema).parquet(f"{out}/{group}/batch_id={batch_id}")
-            sizes = done.groupBy("group", "partition", "batch").agg(F.count(F.lit(1)).alias("size"))
-            outputs.write_batch(sizes, f"{out}/{group}_sizes", batch_id)
-    return _start(stream, handle, checkpoint, trigger)
+    def each(df: DataFrame, batch_id: int) -> None:
+        outputs.write_batch(orders.consume_each(df, handler or orders.log_order, group), f"{out}/{group}", batch_id)
+
+    def batches(df: DataFrame, batch_id: int) -> None:
+        folder = f"{out}/{group}_ledger/batch_id={batch_id}"
+        done = ledger.finished(spark, folder).select("partition", "seq")
+        left = df.join(done, ["partition", "seq"], "left_anti") if outputs.exists(spark, folder) else df
+        ledger.hand_over(left.withColumn("group", F.lit(group)), folder, handler or orders.log_batch, ledger.by_offset(max_records))
+        status = ledger.finished(spark, folder)
+        outputs.write_batch(status.select("group", "partition", "seq", "order_id", "status", "batch"), f"{out}/{group}", batch_id)
+        sizes = status.groupBy("group", "partition", "batch").agg(F.count(F.lit(1)).alias("size"))
+        outputs.write_batch(sizes, f"{out}/{group}_sizes", batch_id)
+
+    return _start(stream, batches if batched else each, checkpoint, trigger)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -170,7 +170,7 @@ def test_preview_word_ban(spark):
 def test_mask_text_words_uses_the_given_list(spark):
     """The list counts, not the word log: masked texts equal the brute-force ones, in both directions."""
     tables = data_dir("sf0.001")
-    words = [r["w"] for r in batch.decode_messages(spark, tables).select(
+    words = [r["w"] for r in batch.decode_messages(spark, tables).where("text is not null").select(
         F.regexp_extract("text", r"(\w+)", 1).alias("w")).distinct().orderBy("w").limit(20).collect()]
     out = batch.mask_text_words(spark, tables, spark.createDataFrame([(w,) for w in words], "word string")).collect()
     assert len(out) == batch.decode_messages(spark, tables).count()

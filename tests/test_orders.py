@@ -1,16 +1,20 @@
 import datetime as dt
 import hashlib
+import os
 import uuid
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
 from conftest import collect, data_dir
 from hushflow.operators import orders
-from hushflow.plans import batch, streams
+from hushflow.plans import batch, streams, upkeep
+from hushflow.schemas import ENVELOPE
 from hushflow.sources import codecs
 from hushflow.sources.logs import read_log
-from hushflow.streaming import jobs
+from hushflow.streaming import jobs, ledger
 from logs import at, requests_df
 
 UTC = dt.timezone.utc
@@ -129,8 +133,80 @@ def test_compaction_and_duplicates_match_bruteforce(spark):
     assert got == expect
 
 
-def test_consumers_take_orders_of_any_date(spark):
-    value = '{"id":"00000000-0000-4000-8000-000000000000","username":"a","createdAt":"9999-12-31T00:00:00Z"}'
-    log = spark.createDataFrame([(value, 0, 0), (value.replace('"9999-12-31T00:00:00Z"', "null"), 0, 1)], "value string, partition int, seq long")
-    for consume in (orders.consume_each, orders.consume_batches):
-        assert [r.status for r in consume(log).collect()] == ["ok", "ok"]
+def test_an_impossible_time_fails_its_own_order_alone(spark, scratch):
+    """Times that are valid instants but that Python's datetime can't hold; the ids are made up."""
+    made_up = '{"id":"00000000-0000-4000-8000-%012d","username":"a","createdAt":%s}'
+    times = ['"9999-12-31T00:00:00Z"', "1772323257912", '"0000-01-01T00:00:00Z"', '"9999-12-31T23:59:59-05:00"', "null"]
+    rows = [("k", made_up % (i, t), 0, i, at(9), None) for i, t in enumerate(times)]
+    log = spark.createDataFrame(rows, ENVELOPE)
+    assert codecs.decode_orders(log).count() == 5
+    expected = ["ok", "failed", "failed", "failed", "ok"]
+    assert [r.status for r in orders.consume_each(log).orderBy("seq").collect()] == expected
+    ledger.hand_over(log.withColumn("group", F.lit("g")), f"{scratch}/ledger")
+    assert [r.status for r in ledger.finished(spark, f"{scratch}/ledger").orderBy("seq").collect()] == expected
+
+
+def outstanding_rows(spark, tables):
+    lag = {(r["group"], r["partition"]): r for r in upkeep.consumer_lag(spark, tables).collect()}
+    log = read_log(spark, f"{tables}/order_log.parquet").select("partition", "seq").collect()
+    out = {}
+    for (group, p), r in lag.items():
+        mine = sorted(x["seq"] for x in log if x["partition"] == p and (r["last_seq"] is None or x["seq"] > r["last_seq"]))
+        assert len(mine) == r["lag"]
+        out |= {(group, p, seq): k // 10 + 1 for k, seq in enumerate(mine)}
+    return out
+
+
+def test_catching_up_hands_over_what_is_outstanding_once(spark, scratch):
+    tables = data_dir("odd")
+    first = upkeep.catch_up_consumers(spark, tables, folder=f"{scratch}/ledger")
+    got = first.collect()
+    assert {(r["group"], r["partition"], r["seq"]): r["batch"] for r in got} == outstanding_rows(spark, tables) and len(got) > 500
+    each = {(r["partition"], r["seq"]): (r["order_id"], r["status"]) for r in streams.consume_orders_each(spark, tables).collect()}
+    assert all(each[r["partition"], r["seq"]] == (r["order_id"], r["status"]) for r in got)
+    assert upkeep.catch_up_consumers(spark, tables, folder=f"{scratch}/ledger").count() == 0
+
+
+def test_a_crash_repeats_one_batch_of_a_partition_at_most(spark, scratch):
+    """The handler notes what it gets, and once ends its worker in the middle of a batch."""
+    tables, seen = data_dir("odd"), f"{scratch}/seen"
+    os.mkdir(seen)
+
+    def crash_once(batch):
+        with open(f"{seen}/{uuid.uuid4().hex}", "w") as f:
+            f.write(",".join(o["id"] for o in batch))
+        if len(os.listdir(seen)) > 40 and not os.path.exists(f"{scratch}/crashed"):
+            open(f"{scratch}/crashed", "w").close()
+            os._exit(1)
+
+    with pytest.raises(Exception):
+        upkeep.catch_up_consumers(spark, tables, crash_once, f"{scratch}/ledger")
+    before = ledger.finished(spark, f"{scratch}/ledger").count()
+    assert before > 0
+    upkeep.catch_up_consumers(spark, tables, crash_once, f"{scratch}/ledger")
+    done = ledger.finished(spark, f"{scratch}/ledger").collect()
+    assert {(r["group"], r["partition"], r["seq"]) for r in done} == outstanding_rows(spark, tables).keys()
+    handed = Counter(i for name in os.listdir(seen) for i in open(f"{seen}/{name}").read().split(",") if i)
+    wanted = Counter(r["order_id"] for r in done if r["status"] == "ok")
+    assert not wanted - handed
+    groups = len({(r["group"], r["partition"]) for r in done})
+    assert sum((handed - wanted).values()) <= 10 * groups
+
+
+def test_batched_stream_skips_finished_batches_of_a_broken_run(spark, scratch):
+    src, seen = data_dir("odd") + "/order_log.parquet", f"{scratch}/seen"
+    os.mkdir(seen)
+
+    def crash_once(batch):
+        open(f"{seen}/{uuid.uuid4().hex}", "w").close()
+        if len(os.listdir(seen)) == 15:
+            os._exit(1)
+
+    run = lambda: jobs.run_to_end(jobs.consume_orders(spark, src, f"{scratch}/status", f"{scratch}/ck", "g", crash_once, True, trigger=jobs.DRAIN))
+    with pytest.raises(Exception):
+        run()
+    run()
+    status = spark.read.parquet(f"{scratch}/status/g")
+    assert status.count() == read_log(spark, src).count()
+    batches = status.where("status = 'ok'").select("partition", "batch").distinct().count()
+    assert batches < len(os.listdir(seen)) + 1 <= batches + 1 + 3
