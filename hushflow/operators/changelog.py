@@ -20,6 +20,9 @@ from hushflow.sources.logs import one_per
 
 ACTIVE_FLAG = "true"
 
+# What a reduction reads of a log.
+LOG_COLUMNS = "key string, value string, partition int, seq bigint, ts timestamp"
+
 # Width (in offsets) of the seq ranges the running maximum is computed over in
 # parallel; the prefix across ranges is a small table of one row per range.
 SEQ_RANGE = 1 << 20
@@ -167,18 +170,6 @@ def active_intervals(log: DataFrame) -> DataFrame:
     return switches.where("_on").select("key", "valid_from", F.col("_next").alias("valid_to"))
 
 
-def merge_snapshot(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert a batch of changes into a stored snapshot (tombstones kept).
-
-    ``snapshot`` rows are ``key, value, seq, ts, partition`` with tombstones;
-    the greater ``(seq, partition)`` wins per key.  Returns the new stored
-    snapshot, tombstones included; filter ``value`` to publish it.
-    """
-    cols = ["key", "value", "seq", "ts", "partition"]
-    both = snapshot.select(*cols).unionByName(latest_records(changes).select(*cols))
-    return latest_records(both)
-
-
 def rule_anomalies(log: DataFrame, log_name: str) -> DataFrame:
     """Records with no key, or with a flag that is neither exactly true nor false.
 

@@ -38,6 +38,28 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes below ``path``."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files at or below ``path``, each with its length and time of change behind a ``#``.
+
+    Like Spark's readers, this leaves out hidden files and folders.
+    """
+    fs, p = _fs(spark, path)
+    found, folders = [], [fs.getFileStatus(p)] if fs.exists(p) else []
+    while folders:
+        status = folders.pop()
+        if status.isFile():
+            found.append(f"{status.getPath()}#{status.getLen()}-{status.getModificationTime()}")
+        else:
+            folders += [s for s in fs.listStatus(status.getPath()) if s.getPath().getName()[0] not in "._"]
+    return sorted(found)
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows; a replay of the batch overwrites its own folder."""
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hushflow.operators import changelog, moderation, orders
-from hushflow.plans import outputs
+from hushflow.plans import outputs, snapshots
 from hushflow.schemas import (
     ENVELOPE, ENVELOPE_COLUMNS, MESSAGE_COLUMNS, ORDER_COLUMNS, ORDER_REQUESTS, RAW_COLUMNS)
 from hushflow.sources import codecs
@@ -85,43 +85,19 @@ def ingest_orders(spark: SparkSession, source: str, out: str, checkpoint: str,
     return _start(_distinct_stream(spark, source, max_files), handle, checkpoint, trigger)
 
 
-def _rule_marks(spark: SparkSession, logs: dict[str, str | DataFrame], path: str) -> DataFrame:
-    """Per rule log and partition, the highest offset a batch used.
+def _rule_versions(tables: dict[str, snapshots.KeyedTable], sources: dict[str, str | DataFrame] | None,
+                   path: str) -> dict[str, int | None]:
+    """The version of each rule table that a batch uses, brought up to the end of its log first if that is given.
 
-    Written before the batch's outputs; a replayed batch finds its marks and
-    judges with exactly the same rule state.
+    Noted before the batch's outputs are written: a replayed batch finds the note and judges by the same rules.
     """
+    spark = next(iter(tables.values())).spark
     if not outputs.committed(spark, path):
-        marks = None
-        for name, source in logs.items():
-            m = (read_log(spark, source).groupBy("partition").agg(F.max("seq").alias("max_seq"))
-                 .select(F.lit(name).alias("log"), "partition", "max_seq"))
-            marks = m if marks is None else marks.unionByName(m)
-        marks.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _rules_upto(spark: SparkSession, source: str | DataFrame, marks: DataFrame, name: str) -> DataFrame:
-    mine = marks.where(F.col("log") == F.lit(name)).select("partition", "max_seq")
-    return read_log(spark, source).join(F.broadcast(mine), "partition").where(
-        F.col("seq") <= F.col("max_seq")).drop("max_seq")
-
-
-def _table_versions(spark: SparkSession, tables: dict[str, str], path: str) -> dict[str, str | None]:
-    """The version of each maintained rule table a batch used, recorded for replays."""
-    if not outputs.committed(spark, path):
-        rows = [(name, outputs.latest_version(spark, target)) for name, target in tables.items()]
-        spark.createDataFrame(rows, "name string, version string").coalesce(1).write.mode("overwrite").parquet(path)
+        rows = [(name, snapshots.follow_log(table, sources[name]) if sources else table.version()) for name, table in tables.items()]
+        spark.createDataFrame(rows, "name string, version bigint").coalesce(1).write.mode("overwrite").parquet(path)
     return {r["name"]: r["version"] for r in spark.read.parquet(path).collect()}
 
 
-def _active_from_table(spark: SparkSession, version: str | None) -> DataFrame:
-    if version is None:
-        return spark.createDataFrame([], "key string")
-    table = spark.read.schema("key string, value string, seq bigint, ts timestamp").parquet(version)
-    return table.where(F.col("value") == F.lit(changelog.ACTIVE_FLAG)).select("key")
-
-
 def moderate_messages_stream(spark: SparkSession, chat_source: str | DataFrame, block_source: str | DataFrame,
                              word_source: str | DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                              max_files: int | None = None, rules: str = "logs",
@@ -134,11 +110,11 @@ def moderate_messages_stream(spark: SparkSession, chat_source: str | DataFrame,
     rule state serves the output and the audit of a batch; a replayed batch
     reuses its recorded state and overwrites its own output.
 
-    ``rules='logs'``: ``block_source`` and ``word_source`` are rule logs,
-    reduced in each batch up to the offsets recorded for it.  ``rules='tables'``:
-    they are tables kept by :func:`maintain_table`; each batch reads their
-    newest published version (already reduced, so the batch's cost does not
-    grow with the rule history) and records which version it used.
+    ``rules='logs'``: ``block_source`` and ``word_source`` are rule logs.  The
+    stream keeps its own tables of them below ``out/_rules``, and each batch
+    reads only what the logs gained since the last one.  ``rules='tables'``:
+    they are tables kept by :func:`maintain_table`.  Either way a batch's cost
+    doesn't grow with the rules' history.
 
     ``deliver`` takes each batch's filtered log records and the batch id
     instead of ``out/filtered_log``, for example to send them to a broker.  A
@@ -147,15 +123,15 @@ def moderate_messages_stream(spark: SparkSession, chat_source: str | DataFrame,
     def write_filtered(records: DataFrame, batch_id: int) -> None:
         outputs.write_batch(records, f"{out}/filtered_log", batch_id)
 
-    def rule_state(batch_id: int):
-        if rules == "tables":
-            used = _table_versions(spark, {"blocks": block_source, "words": word_source},
-                                   f"{out}/_rules/batch_id={batch_id}")
-            return _active_from_table(spark, used["blocks"]), _active_from_table(spark, used["words"])
-        marks = _rule_marks(spark, {"blocks": block_source, "words": word_source},
-                            f"{out}/_rules/batch_id={batch_id}")
-        return (changelog.active_keys(_rules_upto(spark, block_source, marks, "blocks")),
-                changelog.active_keys(_rules_upto(spark, word_source, marks, "words")))
+    sources = {"blocks": block_source, "words": word_source}
+    tables = {name: snapshots.rule_table(spark, source if rules == "tables" else f"{out}/_rules/{name}") for name, source in sources.items()}
+
+    def rule_state(batch_id: int) -> tuple[DataFrame, DataFrame]:
+        used = _rule_versions(tables, None if rules == "tables" else sources, f"{out}/_rules/batch_id={batch_id}")
+        blocks, words = (spark.createDataFrame([], changelog.LOG_COLUMNS) if used[name] is None else snapshots.current_values(tables[name], used[name])
+                         for name in ("blocks", "words"))
+        active = F.col("value") == changelog.ACTIVE_FLAG
+        return blocks.where(active).select("key"), words.where(active).select("key")
 
     def handle(df: DataFrame, batch_id: int) -> None:
         blocks, words = rule_state(batch_id)
@@ -179,11 +155,10 @@ def maintain_table(spark: SparkSession, source: str, target: str, checkpoint: st
 
     A streaming aggregation keeps, per key, the latest record *including
     tombstones* in the checkpointed state store, so an older record arriving
-    later never revives a deleted or lifted rule.  After each micro-batch the
-    whole table (tombstones removed) is written as a new version folder under
-    ``target``; a version is never overwritten, so readers of the previous
-    one are undisturbed.  Starting with an empty checkpoint rebuilds the table
-    from the full log.
+    later never revives a deleted or lifted rule.  Each micro-batch publishes a
+    new version of the table at ``target`` that consists of the changed keys
+    alone; readers of earlier versions are undisturbed.  Starting with an empty
+    checkpoint rebuilds the table from the full log.
     """
     latest = (read_log(spark, source, streaming=True, max_files_per_trigger=max_files)
               .where(F.col("key").isNotNull()).groupBy("key")
@@ -191,21 +166,18 @@ def maintain_table(spark: SparkSession, source: str, target: str, checkpoint: st
                             F.struct("seq", "partition")).alias("r")))
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        table = df.select("key", "r.value", "r.seq", "r.ts").where(F.col("value").isNotNull())
-        outputs.publish_version(table, target)
-    return _start(latest, handle, checkpoint, trigger, output_mode="complete")
+        snapshots.rule_table(spark, target).publish(df.select("key", "r.value", "r.seq", "r.ts", "r.partition"))
+    return _start(latest, handle, checkpoint, trigger, output_mode="update")
 
 
-def rebuild_table(spark: SparkSession, source: str, target: str) -> str:
+def rebuild_table(spark: SparkSession, source: str, target: str) -> int:
     """Publish a fresh version computed from the whole log (after losing state)."""
-    return outputs.publish_version(changelog.latest_by_key(read_log(spark, source)), target)
+    return snapshots.store_snapshot(spark, read_log(spark, source), target)
 
 
-def read_table_version(spark: SparkSession, target: str) -> DataFrame:
-    """The newest published version of a maintained table."""
-    path = outputs.latest_version(spark, target)
-    schema = "key string, value string, seq bigint, ts timestamp"
-    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
+def read_table_version(spark: SparkSession, target: str, version: int | None = None) -> DataFrame:
+    """A published version of a maintained table, the newest by default: ``key, value, seq, ts``."""
+    return snapshots.current_values(snapshots.rule_table(spark, target), version)
 
 
 def publish_orders_stream(spark: SparkSession, requests_source: str, target: str, checkpoint: str,

@@ -86,11 +86,44 @@ def test_merge_at_any_split_equals_full_reduction(spark, scratch, fraction):
     merged = snapshots.upsert_snapshot(spark, target, log.where(F.col("seq") >= split))
     full = changelog.latest_by_key(log)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
-    stored = snapshots.read_stored(spark, target)
+    stored = snapshots.rule_table(spark, target).read()
     assert stored.where(F.col("value").isNull()).count() == changelog.latest_records(log).where(
         F.col("value").isNull()).count()
 
 
+def test_one_changed_key_leaves_the_table_as_it_is(spark, scratch):
+    log = log_df(spark, [(f"k{i}", "true", 0, i, at(9)) for i in range(3000)])
+    snapshots.store_snapshot(spark, log, scratch)
+    table, sizes = snapshots.rule_table(spark, scratch), []
+    for i in range(12):
+        version = table.publish(changelog.latest_records(log_df(spark, [(f"k{i}", None, 0, 5000 + i, at(12))])))
+        assert version == i + 1 and snapshots.current_values(table).count() == 2999 - i
+        sizes.append([r.first for r in table.runs()])
+    assert all(runs[0] == 0 for runs in sizes) and {r.path for r in table.runs(0)} <= {r.path for r in table.runs()}
+    assert max(map(len, sizes)) <= 6  # small runs are merged among themselves
+    assert [snapshots.current_values(table, v).count() for v in (0, 5, 12)] == [3000, 2995, 2988]
+
+
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_a_table_reads_only_what_its_log_gained(spark, scratch, monkeypatch, as_folder):
+    """Lifting a rule and deleting another reach the table; nothing that was read before is read again."""
+    made_up = [log_df(spark, [("a", "true", 0, 0, at(9)), ("b", "true", 0, 1, at(9))]), log_df(spark, [("a", None, 0, 2, at(9)), (None, "x", 0, 3, at(9))]),
+               log_df(spark, [("b", "false", 0, 4, at(9)), ("c", "true", 0, 5, at(9))])]
+    table, log, counts = snapshots.rule_table(spark, f"{scratch}/table"), None, []
+    kept = changelog.latest_records
+    monkeypatch.setattr(changelog, "latest_records", lambda rows: counts.append(rows.where("seq >= 0").count()) or kept(rows))
+    for part, expected in zip(made_up, [{"a": "true", "b": "true"}, {"b": "true"}, {"b": "false", "c": "true"}], strict=True):
+        part.write.mode("append").parquet(f"{scratch}/log")
+        log = part if log is None else log.unionByName(part)
+        counts.clear()
+        version = snapshots.follow_log(table, f"{scratch}/log" if as_folder else log)
+        assert counts[0] in ((2,) if as_folder else (2, 3))  # a last record without a key leaves no trace in the table
+        assert {r["key"]: r["value"] for r in snapshots.current_values(table, version).collect()} == expected
+        counts.clear()
+        assert snapshots.follow_log(table, f"{scratch}/log" if as_folder else log) == version
+        assert sum(counts[:1]) <= 1
+
+
 def test_anomalies(spark):
     log = log_df(spark, [(None, "true", 0, 0, at(9)), ("a", "TRUE", 0, 1, at(9)), ("a", "TRUE", 0, 1, at(9)),
                          ("b", None, 0, 2, at(9)), ("c", "false", 0, 3, at(9))])
