@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from hushflow.operators import changelog, moderation, orders
+from hushflow.operators import changelog, moderation, offsets, orders
 from hushflow.plans import outputs, snapshots
 from hushflow.schemas import (
     ENVELOPE, ENVELOPE_COLUMNS, MESSAGE_COLUMNS, ORDER_COLUMNS, ORDER_REQUESTS, RAW_COLUMNS)
@@ -41,14 +41,31 @@ def _start(stream: DataFrame, handle: Callable, checkpoint: str, trigger: dict |
             .option("checkpointLocation", checkpoint).trigger(**(trigger or CONTINUOUS)).start())
 
 
-def _distinct_stream(spark: SparkSession, source: str | DataFrame, max_files: int | None) -> DataFrame:
-    """The log as a stream with copies of one (partition, seq) dropped across batches.
+def _noted(spark: SparkSession, path: str, current: Callable[[], dict[str, int | None]]) -> dict[str, int | None]:
+    """The table versions that a batch uses: those ``current`` gives, or for a replayed batch those it used before.
 
-    Every offset seen stays in the state store, so a copy is dropped and a
-    record delivered once however late either arrives.
+    They are noted before any output is written.
     """
-    stream = read_log(spark, source, streaming=True, max_files_per_trigger=max_files)
-    return stream.dropDuplicates(["partition", "seq"])
+    if not outputs.committed(spark, path):
+        spark.createDataFrame(list(current().items()), "name string, version bigint").coalesce(1).write.mode("overwrite").parquet(path)
+    return {r["name"]: r["version"] for r in spark.read.parquet(path).collect()}
+
+
+def _start_once(spark: SparkSession, source: str | DataFrame, handle: Callable, out: str, checkpoint: str,
+                trigger: dict | None, max_files: int | None) -> StreamingQuery:
+    """Start a stream that gives ``handle`` every record of the log once, however late it or a copy of it arrives.
+
+    The offsets of delivered records are kept as ranges below ``out/_delivered``.
+    """
+    table = snapshots.KeyedTable(spark, f"{out}/_delivered", offsets.DELIVERED, offsets.newest)
+
+    def once(df: DataFrame, batch_id: int) -> None:
+        before = _noted(spark, f"{out}/_delivered/_before/batch_id={batch_id}", lambda: {"delivered": table.version()})["delivered"]
+        delivered = spark.createDataFrame([], offsets.DELIVERED) if before is None else table.read(before)
+        handle(offsets.not_delivered(df, delivered), batch_id)
+        table.publish(offsets.with_delivered(df, delivered, batch_id))
+
+    return _start(read_log(spark, source, streaming=True, max_files_per_trigger=max_files), once, checkpoint, trigger)
 
 
 def copy_log_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -69,7 +86,7 @@ def ingest_messages(spark: SparkSession, source: str, out: str, checkpoint: str,
             outputs.write_batch(rows.where(~F.col("_ok")).select(*RAW_COLUMNS), f"{out}/quarantine", batch_id)
         finally:
             rows.unpersist()
-    return _start(_distinct_stream(spark, source, max_files), handle, checkpoint, trigger)
+    return _start_once(spark, source, handle, out, checkpoint, trigger, max_files)
 
 
 def ingest_orders(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -82,20 +99,7 @@ def ingest_orders(spark: SparkSession, source: str, out: str, checkpoint: str,
             outputs.write_batch(rows.where(~F.col("_ok")).select(*RAW_COLUMNS), f"{out}/rejected", batch_id)
         finally:
             rows.unpersist()
-    return _start(_distinct_stream(spark, source, max_files), handle, checkpoint, trigger)
-
-
-def _rule_versions(tables: dict[str, snapshots.KeyedTable], sources: dict[str, str | DataFrame] | None,
-                   path: str) -> dict[str, int | None]:
-    """The version of each rule table that a batch uses, brought up to the end of its log first if that is given.
-
-    Noted before the batch's outputs are written: a replayed batch finds the note and judges by the same rules.
-    """
-    spark = next(iter(tables.values())).spark
-    if not outputs.committed(spark, path):
-        rows = [(name, snapshots.follow_log(table, sources[name]) if sources else table.version()) for name, table in tables.items()]
-        spark.createDataFrame(rows, "name string, version bigint").coalesce(1).write.mode("overwrite").parquet(path)
-    return {r["name"]: r["version"] for r in spark.read.parquet(path).collect()}
+    return _start_once(spark, source, handle, out, checkpoint, trigger, max_files)
 
 
 def moderate_messages_stream(spark: SparkSession, chat_source: str | DataFrame, block_source: str | DataFrame,
@@ -127,7 +131,8 @@ def moderate_messages_stream(spark: SparkSession, chat_source: str | DataFrame,
     tables = {name: snapshots.rule_table(spark, source if rules == "tables" else f"{out}/_rules/{name}") for name, source in sources.items()}
 
     def rule_state(batch_id: int) -> tuple[DataFrame, DataFrame]:
-        used = _rule_versions(tables, None if rules == "tables" else sources, f"{out}/_rules/batch_id={batch_id}")
+        used = _noted(spark, f"{out}/_rules/batch_id={batch_id}", lambda: {
+            name: table.version() if rules == "tables" else snapshots.follow_log(table, sources[name]) for name, table in tables.items()})
         blocks, words = (spark.createDataFrame([], changelog.LOG_COLUMNS) if used[name] is None else snapshots.current_values(tables[name], used[name])
                          for name in ("blocks", "words"))
         active = F.col("value") == changelog.ACTIVE_FLAG
@@ -146,7 +151,7 @@ def moderate_messages_stream(spark: SparkSession, chat_source: str | DataFrame,
             delivered.unpersist()
         finally:
             rows.unpersist()
-    return _start(_distinct_stream(spark, chat_source, max_files), handle, checkpoint, trigger)
+    return _start_once(spark, chat_source, handle, out, checkpoint, trigger, max_files)
 
 
 def maintain_table(spark: SparkSession, source: str, target: str, checkpoint: str,
