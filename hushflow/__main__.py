@@ -18,7 +18,7 @@ import sys
 from hushflow.plans import batch, streams, upkeep
 
 # Building blocks of the jobs rather than jobs themselves.
-HELPERS = {"log_table", "requests_table", "chat_records", "decoded_messages", "judged_records",
+HELPERS = {"log_table", "requests_table", "chat_records", "decoded_messages", "decoded_records", "judged_records",
            "moderated_messages", "moderated_asof", "current_words", "word_matches_asof", "messages_with_rules"}
 
 

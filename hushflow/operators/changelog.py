@@ -135,8 +135,11 @@ def neighbour(df: DataFrame, key: str, ts: str, col: str, out: str, step: int) -
     return neighbours(df, key, ts, nxt={out: col}) if step > 0 else neighbours(df, key, ts, prev={out: col})
 
 
-def _steps(log: DataFrame) -> DataFrame:
-    """Per key and effective time, the value set; kept as a checkpoint, since neighbour lookups read it often."""
+def rule_steps(log: DataFrame) -> DataFrame:
+    """``key, valid_from, value``: per key and effective time, the value set.
+
+    Kept as a checkpoint, since lookups read it more than once.
+    """
     eff = with_effective_time(log).where(F.col("key").isNotNull())
     return (eff.groupBy("key", "eff_ts").agg(F.max_by("value", _order()).alias("value"))
             .withColumnRenamed("eff_ts", "valid_from").checkpoint())
@@ -151,7 +154,7 @@ def rule_timeline(log: DataFrame) -> DataFrame:
     when none).  Records of one key sharing an effective time collapse to the
     one with the greatest ``(seq, partition)``.
     """
-    return neighbours(_steps(log), "key", "valid_from", nxt={"valid_to": "valid_from"})
+    return neighbours(rule_steps(log), "key", "valid_from", nxt={"valid_to": "valid_from"})
 
 
 def active_intervals(log: DataFrame) -> DataFrame:
@@ -163,7 +166,7 @@ def active_intervals(log: DataFrame) -> DataFrame:
     Consecutive active states therefore merge into one interval.
     """
     on = F.coalesce(F.col("value") == F.lit(ACTIVE_FLAG), F.lit(False))
-    steps = _steps(log).withColumn("_on", on)
+    steps = rule_steps(log).withColumn("_on", on)
     steps = neighbours(steps, "key", "valid_from", prev={"_was_on": "_on"})
     switches = steps.where(F.col("_on") != F.coalesce(F.col("_was_on"), F.lit(False))).select("key", "valid_from", "_on")
     switches = neighbours(switches, "key", "valid_from", nxt={"_next": "valid_from"})

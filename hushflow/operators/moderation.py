@@ -14,14 +14,12 @@ time once real sizes are known, and splits skewed partitions of large ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hushflow.functions.masking import mask_words, masking_rules, text_keys
 from hushflow.operators import changelog
 
-DAY_US = 86_400_000_000
-
 
 def block_key(recipient: Column | str = "recipientId", sender: Column | str = "senderId") -> Column:
     """``recipientId:senderId`` with a null id written as ``null``."""
@@ -116,79 +114,52 @@ def classify(decoded_all: DataFrame, blocked: Column, masked: Column) -> DataFra
 # ---------------------------------------------------------------------------
 # As-of lookups: the rule state in force at each message's log time.
 
-def _day(ts: Column) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(DAY_US)).cast("bigint")
-
-
-def _split_intervals(intervals: DataFrame, extra: list[str]):
-    """Closed intervals exploded into the days they touch, and open intervals."""
-    closed = (intervals.where(F.col("valid_to").isNotNull())
-              .withColumn("_day", F.explode(F.sequence(_day(F.col("valid_from")), _day(F.col("valid_to")))))
-              .select(F.col("key").alias("_ck"), F.col("_day").alias("_cd"),
-                      F.col("valid_from").alias("_cf"), F.col("valid_to").alias("_ct"),
-                      *[F.col(c).alias("_c_" + c) for c in extra]))
-    opened = (intervals.where(F.col("valid_to").isNull())
-              .select(F.col("key").alias("_ok_"), F.col("valid_from").alias("_of"),
-                      *[F.col(c).alias("_o_" + c) for c in extra]))
-    return closed, opened
-
-
-def asof_lookup(messages: DataFrame, intervals: DataFrame, key: Column, at: Column,
-                extra: list[str], how: str = "left") -> DataFrame:
-    """Join each message to the interval of its key that contains ``at``.
-
-    ``intervals`` has ``key, valid_from, valid_to`` (``valid_to`` null = open)
-    plus ``extra`` payload columns; intervals of one key never overlap, so a
-    message matches at most one.  Closed intervals are joined on
-    ``(key, day)`` plus the range condition, so a key with many changes never
-    compares every message with every interval; open intervals (at most one
-    per key) join on the key alone.  ``how='left'`` adds ``extra`` columns
-    (null on a miss); ``'left_anti'`` keeps the messages with no match.
+def with_state_at(rows: DataFrame, steps: DataFrame, key: Column, at: Column, name: str = "state") -> DataFrame:
+    """Add ``name``: the value that ``key`` had at the instant ``at``, null if none was set by then.
+
+    ``steps`` has ``key, valid_from, value``.  A change at the same instant counts.  Both are read twice, so they
+    should be tables rather than long plans.
+
+    Rows and changes are sorted together and each row takes the last change before it.  They are dealt to tasks by key
+    and hour, so a key that holds much of a log is spread; the state at the end of each hour is carried to the next
+    hours through a table with one row for each key and hour that has rows.
     """
-    # Both halves come from one interval table: compute it once and cut its
-    # lineage (a reliable checkpoint in the shared checkpoint folder).
-    closed, opened = _split_intervals(intervals.checkpoint(), extra)
-    m = messages.withColumn("_mk", key).withColumn("_mt", at).withColumn("_md", _day(F.col("_mt")))
-    c_cond = ((m["_mk"] == closed["_ck"]) & (m["_md"] == closed["_cd"])
-              & (m["_mt"] >= closed["_cf"]) & (m["_mt"] < closed["_ct"]))
-    o_cond = (m["_mk"] == opened["_ok_"]) & (m["_mt"] >= opened["_of"])
-    if how == "left_anti":
-        out = m.join(closed, c_cond, "left_anti").join(opened, o_cond, "left_anti")
-        return out.drop("_mk", "_mt", "_md")
-    joined = m.join(closed, c_cond, "left").join(opened, o_cond, "left")
-    found = F.col("_ck").isNotNull() | F.col("_ok_").isNotNull()
-    cols = [F.when(F.col("_ck").isNotNull(), F.col("_c_" + c)).otherwise(F.col("_o_" + c)).alias(c)
-            for c in extra]
-    return joined.select(*messages.columns, *cols, found.alias("_matched"))
+    asks = rows.select(key.alias("_key"), at.alias("_at"), F.lit(1).alias("_asks"), F.struct(*rows.columns).alias("_row"))
+    none = F.lit(None)
+    tells = steps.select(F.col("key").alias("_key"), F.col("valid_from").alias("_at"), F.lit(0).alias("_asks"),
+                         none.cast(asks.schema["_row"].dataType).alias("_row"), F.struct("value").alias("_set"))
+    both = asks.withColumn("_set", none.cast(tells.schema["_set"].dataType)).unionByName(tells)
+    both = both.withColumn("_hour", F.floor(F.unix_micros("_at") / F.lit(changelog.BUCKET_US)))
+    within = Window.partitionBy("_key", "_hour").orderBy("_at", "_asks")
+    # the last change in each hour: counted before rows move
+    ends = both.groupBy("_key", "_hour").agg(F.max_by("_set", F.when(F.col("_asks") == 0, F.col("_at"))).alias("_end"), F.sum("_asks").alias("_n"))
+    earlier = Window.partitionBy("_key").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.withColumn("_far", F.last("_end", ignorenulls=True).over(earlier)).where("_n > 0").select("_key", "_hour", "_far")
+    return (both.withColumn("_near", F.last("_set", ignorenulls=True).over(within)).where("_asks = 1").join(carried, ["_key", "_hour"])
+            .select("_row.*", F.coalesce("_near", "_far")["value"].alias(name)))
 
 
-def lookup_flag_asof(messages: DataFrame, block_log: DataFrame) -> DataFrame:
-    """Attach the block-list value in force at each message's log time."""
-    timeline = changelog.rule_timeline(block_log)
-    m = with_block_key(messages)
-    return asof_lookup(m, timeline, F.col("block_key"), F.col("ts"), ["value"]) \
-        .withColumnRenamed("value", "flag").drop("_matched")
+def _active(state: str) -> Column:
+    return F.coalesce(F.col(state) == changelog.ACTIVE_FLAG, F.lit(False))
 
 
-def drop_blocked_asof(messages: DataFrame, block_log: DataFrame) -> DataFrame:
-    """Messages not blocked by the blocks active at their log time."""
-    active = changelog.active_intervals(block_log)
-    return asof_lookup(messages, active, block_key(), F.col("ts"), [], how="left_anti")
+def lookup_flag_asof(messages: DataFrame, block_log: DataFrame) -> DataFrame:
+    """Attach the block-list value in force at each message's log time."""
+    return with_state_at(with_block_key(messages), changelog.rule_steps(block_log), F.col("block_key"), F.col("ts"), "flag")
 
 
 def blocked_asof_flag(messages: DataFrame, block_log: DataFrame) -> DataFrame:
     """Add ``_blocked_then``: whether the message's block was active at its log time."""
-    active = changelog.active_intervals(block_log).withColumn("_on", F.lit(True))
-    out = asof_lookup(messages, active, block_key(), F.col("ts"), ["_on"])
-    return out.withColumn("_blocked_then", F.coalesce(F.col("_on"), F.lit(False))).drop("_on", "_matched")
+    out = with_state_at(messages, changelog.rule_steps(block_log), block_key(), F.col("ts"), "_state")
+    return out.withColumn("_blocked_then", _active("_state")).drop("_state")
 
 
-def matches_asof(matches: DataFrame, word_intervals: DataFrame) -> DataFrame:
-    """Add ``banned_then`` to matches: whether the word was banned at the record's log time."""
-    return asof_lookup(matches, word_intervals, F.col("rule.word"), F.col("ts"), []).withColumnRenamed(
-        "_matched", "banned_then")
+def drop_blocked_asof(messages: DataFrame, block_log: DataFrame) -> DataFrame:
+    """Messages not blocked by the blocks active at their log time."""
+    return blocked_asof_flag(messages, block_log).where(~F.col("_blocked_then")).drop("_blocked_then")
 
 
-def moderate_asof(messages: DataFrame, block_log: DataFrame) -> DataFrame:
-    """Deliverable messages judged by the rules in force at their log time, ``rules`` among them."""
-    return censor(drop_blocked_asof(messages, block_log).withColumn("original", F.col("text")))
+def matches_asof(matches: DataFrame, word_steps: DataFrame) -> DataFrame:
+    """Add ``banned_then`` to matches: whether the word was banned at the record's log time."""
+    out = with_state_at(matches, word_steps, F.col("rule.word"), F.col("ts"), "_state")
+    return out.withColumn("banned_then", _active("_state")).drop("_state")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hushflow.functions.masking import mask_words, mask_words_with_hits
 from hushflow.operators import changelog, moderation, orders
 from hushflow.schemas import MESSAGE_COLUMNS, ORDER_REQUESTS, RAW_COLUMNS
-from hushflow.session import run_dir, table_path
+from hushflow.session import run_dir, table_path, written
 from hushflow.sources import codecs
 from hushflow.sources.logs import distinct_records, read_log
 
@@ -33,13 +33,6 @@ def log_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_log(spark, table_path(tables_dir, name))
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` as a table in a fresh run folder."""
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(ORDER_REQUESTS).parquet(table_path(tables_dir, REQUESTS))
 
@@ -63,11 +56,17 @@ def word_matches(spark: SparkSession, tables_dir: str, words: DataFrame) -> Data
     return moderation.matching_rules(codecs.message_texts(log_table(spark, tables_dir, CHAT)), words)
 
 
-def word_matches_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The words ever banned that could match in each record's text, with ``banned_then``."""
-    intervals = changelog.active_intervals(log_table(spark, tables_dir, WORDS)).checkpoint()
-    matches = word_matches(spark, tables_dir, intervals.select(F.col("key").alias("word")))
-    return moderation.matches_asof(matches, intervals)
+def decoded_records(spark: SparkSession, tables_dir: str, records: DataFrame | None = None) -> DataFrame:
+    """Every chat record with its message fields and ``_ok``, written once for the steps that read it."""
+    records = chat_records(spark, tables_dir) if records is None else records
+    return written(codecs.with_message_fields(records), "decoded_records")
+
+
+def word_matches_asof(spark: SparkSession, tables_dir: str, records: DataFrame) -> DataFrame:
+    """The words ever banned that could match in the text of decoded ``records``, with ``banned_then``."""
+    steps = changelog.rule_steps(log_table(spark, tables_dir, WORDS))
+    ever = steps.where(F.col("value") == changelog.ACTIVE_FLAG).select(F.col("key").alias("word"))
+    return moderation.matches_asof(written(moderation.matching_rules(records, ever), "word_matches"), steps)
 
 
 def messages_with_rules(spark: SparkSession, tables_dir: str, words: DataFrame | None = None,
@@ -412,23 +411,24 @@ def moderation_daily_summary(spark, tables_dir):
 
 def lookup_block_flag_asof(spark, tables_dir):
     """The block-table value in force at each decoded message's log time."""
-    return moderation.lookup_flag_asof(
-        decoded_messages(spark, tables_dir), log_table(spark, tables_dir, BLOCKS)).select(
+    users = decoded_messages(spark, tables_dir).select("partition", "seq", "ts", "recipientId", "senderId")
+    return moderation.lookup_flag_asof(written(users, "message_users"), log_table(spark, tables_dir, BLOCKS)).select(
         "partition", "seq", "block_key", "flag")
 
 
 def moderated_asof(spark, tables_dir, records: DataFrame | None = None) -> DataFrame:
-    """``records`` of the chat log, all by default, under the rules at their log time."""
-    records = chat_records(spark, tables_dir) if records is None else records
-    records = moderation.with_rules(records, word_matches_asof(spark, tables_dir).where("banned_then"))
-    return moderation.moderate_asof(codecs.decode_messages(records, keep=("rules",)),
-                                    log_table(spark, tables_dir, BLOCKS))
+    """Decoded ``records`` of the chat log, all by default, delivered under the rules at their log time."""
+    records = decoded_records(spark, tables_dir) if records is None else records
+    kept = moderation.drop_blocked_asof(records.where("_ok"), log_table(spark, tables_dir, BLOCKS))
+    kept = moderation.with_rules(kept, word_matches_asof(spark, tables_dir, records).where("banned_then"))
+    return moderation.censor(kept.withColumn("original", F.col("text"))).select(*MESSAGE_COLUMNS, "original")
 
 
 def moderate_asof(spark, tables_dir):
     """Messages delivered under the rules at their log time; writes the malformed records to a quarantine table."""
-    message_quarantine(spark, tables_dir)
-    return moderated_asof(spark, tables_dir).select(*MESSAGE_COLUMNS)
+    records = decoded_records(spark, tables_dir)
+    written(records.where("not _ok").select(*RAW_COLUMNS), "message_quarantine")
+    return moderated_asof(spark, tables_dir, records).select(*MESSAGE_COLUMNS)
 
 
 def asof_audit(spark, tables_dir):
@@ -444,14 +444,14 @@ def judged_records_asof(spark, tables_dir) -> DataFrame:
     time); masked texts are null for dropped or malformed records.
     """
     banned_now = current_words(spark, tables_dir).select(F.struct("word").alias("_now"))
-    matches = word_matches_asof(spark, tables_dir)
+    decoded = decoded_records(spark, tables_dir)
+    matches = word_matches_asof(spark, tables_dir, decoded)
     matches = matches.join(banned_now, matches["rule.word"] == banned_now["_now.word"], "left")
-    records = codecs.with_message_fields(moderation.with_rules(
-        chat_records(spark, tables_dir), matches,
-        _rules_now=F.col("_now").isNotNull(), _rules_then=F.col("banned_then")))
     block_log = log_table(spark, tables_dir, BLOCKS)
     blocks = changelog.active_keys(block_log).select(F.col("key").alias("_bk"), F.lit(True).alias("_hit"))
-    m = moderation.blocked_asof_flag(records, block_log).withColumn("_key", moderation.block_key())
+    m = moderation.with_rules(moderation.blocked_asof_flag(decoded, block_log), matches,
+                              _rules_now=F.col("_now").isNotNull(), _rules_then=F.col("banned_then"))
+    m = m.withColumn("_key", moderation.block_key())
     m = m.join(blocks, m["_key"] == blocks["_bk"], "left").drop("_bk", "_key")
     m = (m.withColumn("_blocked_now", F.col("_ok") & F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
          .withColumn("_blocked_then", F.col("_ok") & F.col("_blocked_then")))
@@ -469,9 +469,9 @@ def _outcome(ok: str, blocked: str, masked: str):
 
 def asof_outcomes(spark, tables_dir):
     """Outcome of every chat record under the rules in force at its arrival."""
-    matches = word_matches_asof(spark, tables_dir).where("banned_then")
-    records = codecs.with_message_fields(moderation.with_rules(chat_records(spark, tables_dir), matches))
-    flagged = moderation.blocked_asof_flag(records, log_table(spark, tables_dir, BLOCKS))
+    records = decoded_records(spark, tables_dir)
+    matches = word_matches_asof(spark, tables_dir, records).where("banned_then")
+    flagged = moderation.with_rules(moderation.blocked_asof_flag(records, log_table(spark, tables_dir, BLOCKS)), matches)
     blocked = F.col("_blocked_then")
     masked = F.when(F.col("_ok") & ~blocked, mask_words(F.col("text"), F.col("rules")))
     return moderation.classify(flagged.withColumn("_masked", masked), F.col("_ok") & blocked, F.col("_masked"))
@@ -512,7 +512,7 @@ def moderate_backfill_window(spark, tables_dir, start=DEFAULT_WINDOW[0], end=DEF
     inside = (F.col("ts") >= lo) & (F.col("ts") < hi)
     # copies of a record share its log time, so the window is cut before copies collapse, in the scan itself
     records = distinct_records(log_table(spark, tables_dir, CHAT).where(inside))
-    fresh = moderated_asof(spark, tables_dir, records).select(*MESSAGE_COLUMNS)
+    fresh = moderated_asof(spark, tables_dir, decoded_records(spark, tables_dir, records)).select(*MESSAGE_COLUMNS)
     replace_window(spark, fresh, out, start, end)
     return spark.read.schema(fresh.schema).parquet(out).where((F.col("ts") >= lo) & (F.col("ts") < hi)).select(*MESSAGE_COLUMNS)
 

@@ -15,9 +15,9 @@ from hushflow.functions.masking import WORD_RUN, fold
 from hushflow.operators import changelog, moderation, orders
 from hushflow.plans import outputs
 from hushflow.plans.batch import (
-    BLOCKS, DEFAULT_AT, ORDERS, WORDS, current_words, log_table, messages_with_rules, moderated_messages, written)
+    BLOCKS, DEFAULT_AT, ORDERS, WORDS, current_words, log_table, messages_with_rules, moderated_messages)
 from hushflow.schemas import MESSAGE_COLUMNS
-from hushflow.session import run_dir, table_path
+from hushflow.session import run_dir, table_path, written
 from hushflow.sources import codecs
 from hushflow.sources.logs import one_per
 from hushflow.streaming import ledger
@@ -25,6 +25,7 @@ from hushflow.streaming import ledger
 RETENTION = dt.timedelta(hours=168)
 NEXT_RUN = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 COMMITS = "order_commits"
+DAY_US = 86_400_000_000
 
 
 def rollback_rules(spark: SparkSession, tables_dir: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
@@ -124,7 +125,7 @@ def conversation_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
     sent = (delivered.groupBy("key", F.sha2("value", 256)).agg(first.alias("m")).select("m.*")
             .withColumn("user_a", F.least("senderId", "recipientId"))
             .withColumn("user_b", F.greatest("senderId", "recipientId"))
-            .withColumn("_day", F.floor(F.unix_micros("sent_at") / F.lit(moderation.DAY_US)))
+            .withColumn("_day", F.floor(F.unix_micros("sent_at") / F.lit(DAY_US)))
             .checkpoint())
     pair = ["user_a", "user_b"]
     earlier = Window.partitionBy(*pair).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)

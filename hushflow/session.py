@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,3 +32,10 @@ def run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table in a fresh run folder: what reads it more than once doesn't repeat the work behind it."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

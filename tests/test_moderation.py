@@ -44,10 +44,11 @@ def test_golden_replay(spark):
 
 
 def batch_asof(spark):
-    intervals = changelog.active_intervals(log_df(spark, WORDS))
-    matches = moderation.matching_rules(chat(spark), intervals.select(F.col("key").alias("word")))
-    matches = moderation.matches_asof(matches, intervals).where("banned_then")
-    return moderation.moderate_asof(moderation.with_rules(chat(spark), matches), log_df(spark, BLOCKS))
+    steps, messages = changelog.rule_steps(log_df(spark, WORDS)), chat(spark)
+    matches = moderation.matching_rules(messages, steps.where("value = 'true'").select(F.col("key").alias("word")))
+    matches = moderation.matches_asof(matches, steps).where("banned_then")
+    kept = moderation.drop_blocked_asof(messages, log_df(spark, BLOCKS))
+    return moderation.censor(moderation.with_rules(kept, matches))
 
 
 def test_golden_current_rules(spark):
