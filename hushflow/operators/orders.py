@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 DEFAULT_USER = "anonymous"
 TYPE_HEADER = "__TypeId__"
 ORDER_PARTITIONS = 3
+KEY_BUCKETS = 256
 
 
 def md5_uuid(text: Column) -> Column:
@@ -99,18 +100,21 @@ def order_records(stamped: DataFrame, type_name: str = "Order",
         F.current_timestamp().alias("ts"), header.alias("headers"))
 
 
-def new_order_records(stamped: DataFrame, existing: DataFrame | None, type_name: str = "Order",
-                      partitions: int = ORDER_PARTITIONS) -> DataFrame:
-    """Records to append: orders whose key is not yet in the log, numbered after it."""
+def new_order_records(stamped: DataFrame, known: DataFrame | None = None, start: DataFrame | None = None,
+                      type_name: str = "Order", partitions: int = ORDER_PARTITIONS) -> DataFrame:
+    """Records to append: orders whose key is not among ``known``, numbered from ``start`` (``partition, next``) on."""
     records = order_records(stamped, type_name, partitions)
-    start = None
-    if existing is not None:
-        records = records.join(existing.select("key").where(F.col("key").isNotNull()), "key", "left_anti")
-        start = existing.groupBy("partition").agg((F.max("seq") + 1).alias("next"))
+    if known is not None:
+        records = records.join(known.select("key"), "key", "left_anti")
     return number_within(records, "partition", ["key"], start).select(
         "key", "value", "partition", "seq", "ts", "headers")
 
 
+def key_bucket(key: Column) -> Column:
+    """The bucket of the key index that holds ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
+
+
 def compact_log(log_df: DataFrame) -> DataFrame:
     """Latest record per key (greatest seq, then partition); tombstoned keys dropped."""
     latest = (log_df.where(F.col("key").isNotNull()).groupBy("key")

@@ -160,14 +160,8 @@ def unmasked_word_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inside.join(words, "word").select("word", "form", "messages")
 
 
-def replay_quarantine(spark: SparkSession, tables_dir: str, out: str, corrections: DataFrame) -> DataFrame:
-    """Moderate quarantined messages whose payloads were corrected, and deliver them late.
-
-    ``out`` is the output folder of ``moderate_messages``; ``corrections`` has ``partition, seq, value``.  Delivered
-    messages are appended to ``out/filtered_log`` and returned.  What has no correction, or still can't be decoded,
-    is written as the next version of ``out/quarantine_left``, from which the next replay starts.  A replay that
-    stopped halfway can be repeated: it adds only what the filtered log lacks.
-    """
+def _replay(spark: SparkSession, tables_dir: str, out: str, corrections: DataFrame) -> DataFrame:
+    """Deliver corrected messages late; gives them with their ``original`` text."""
     left = f"{out}/quarantine_left"
     raw = spark.read.parquet(outputs.latest_version(spark, left) or f"{out}/quarantine")
     record = ["partition", "seq"]
@@ -175,16 +169,36 @@ def replay_quarantine(spark: SparkSession, tables_dir: str, out: str, correction
     matches = moderation.matching_rules(codecs.message_texts(fixed), current_words(spark, tables_dir))
     messages = codecs.decode_messages(moderation.with_rules(fixed, matches), keep=("rules",)).checkpoint()
 
+    def lacking(rows: DataFrame, table: str) -> DataFrame:
+        there = spark.read.parquet(f"{out}/{table}").select(*record)
+        return rows.join(there.join(messages.select(*record), record, "left_semi"), record, "left_anti")
+
     blocks = changelog.active_keys(log_table(spark, tables_dir, BLOCKS))
-    filtered = spark.read.parquet(f"{out}/filtered_log").select(*record)
-    there = filtered.join(messages.select(*record), record, "left_semi")
-    fresh = moderation.moderate(messages, blocks).join(there, record, "left_anti").select(*MESSAGE_COLUMNS)
+    fresh = lacking(moderation.moderate(messages, blocks), "filtered_log").select(*MESSAGE_COLUMNS, "original")
     delivered = written(fresh, "replay_quarantine")
+    # the audit comes first: a message in the filtered log is never looked at again
+    written(lacking(moderation.audit(delivered), "audit"), "late_audit").write.mode("append").parquet(f"{out}/audit")
     codecs.encode_messages(delivered).write.mode("append").parquet(f"{out}/filtered_log")
     outputs.publish_version(raw.join(messages, record, "left_anti"), left)
     return delivered
 
 
+def replay_quarantine(spark: SparkSession, tables_dir: str, out: str, corrections: DataFrame) -> DataFrame:
+    """Moderate quarantined messages whose payloads were corrected, and deliver them late.
+
+    ``out`` is the output folder of ``moderate_messages``; ``corrections`` has ``partition, seq, value``.  Delivered
+    messages are appended to ``out/filtered_log`` and returned, and those that masking changed to ``out/audit``.  What
+    has no correction, or still can't be decoded, is written as the next version of ``out/quarantine_left``, from which
+    the next replay starts.  A replay that stopped halfway can be repeated: it adds only what the outputs lack.
+    """
+    return _replay(spark, tables_dir, out, corrections).select(*MESSAGE_COLUMNS)
+
+
+def late_censorship_audit(spark: SparkSession, tables_dir: str, out: str, corrections: DataFrame) -> DataFrame:
+    """Replay corrected messages as :func:`replay_quarantine` does, and return what that adds to the audit."""
+    return moderation.audit(_replay(spark, tables_dir, out, corrections))
+
+
 # What the consumer lag is, in plain SQL over the tables registered under their names.
 CONSUMER_LAG_SQL = """
 WITH committed AS (

@@ -207,18 +207,32 @@ def publish_orders(spark: SparkSession, stamped: DataFrame, target: str, type_na
     Each publish fills a folder ``publish=N`` of the log.  One that failed, even while its files were being moved
     into place, has not marked its folder as finished: the next publish counts none of its records and takes its
     place, so offsets stay without gaps.
+
+    The keys of each publish are also kept in ``_keys``, dealt to buckets by hash, and its last offsets in ``_ends``.
+    So a publish looks for its keys only in their own buckets, and never reads the log.  Both are written before the
+    log: a finished publish always has them.
     """
     done = [int(name.removeprefix("publish=")) for name in outputs.list_dirs(spark, target)
             if name.startswith("publish=") and outputs.committed(spark, f"{target}/{name}")]
     number = max(done, default=-1) + 1
-    existing = None
-    if done:
-        schema = T.StructType([*ENVELOPE.fields, T.StructField("publish", T.LongType())])
-        existing = spark.read.schema(schema).parquet(target).where(F.col("publish") < number)
-    fresh = orders.new_order_records(stamped, existing, type_name)
+    known = published_keys(spark, target, stamped.select(F.col("id").alias("key")), number) if done else None
+    ends = spark.read.schema("partition int, next bigint, publish bigint").parquet(f"{target}/_ends").where(
+        F.col("publish") < number) if done else None
+    start = ends.groupBy("partition").agg(F.max("next").alias("next")) if done else None
+    fresh = orders.new_order_records(stamped, known, start, type_name)
+    fresh.select("key", orders.key_bucket(F.col("key")).alias("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(
+        f"{target}/_keys/publish={number}")
+    fresh.groupBy("partition").agg((F.max("seq") + 1).alias("next")).write.mode("overwrite").parquet(f"{target}/_ends/publish={number}")
     fresh.write.mode("overwrite").parquet(f"{target}/publish={number}")
 
 
+def published_keys(spark: SparkSession, target: str, keys: DataFrame, before: int) -> DataFrame:
+    """The keys that earlier publishes than ``before`` put into the buckets of ``keys``."""
+    asked = [r.bucket for r in keys.select(orders.key_bucket(F.col("key")).alias("bucket")).distinct().collect()]
+    index = spark.read.schema("key string, publish bigint, bucket int").parquet(f"{target}/_keys")
+    return index.where((F.col("publish") < before) & F.col("bucket").isin(asked)).select("key")
+
+
 def consume_orders(spark: SparkSession, source: str, out: str, checkpoint: str, group: str,
                    handler=None, batched: bool = False, max_records: int = 10,
                    trigger: dict | None = None, max_files: int | None = 16) -> StreamingQuery:

@@ -210,3 +210,16 @@ def test_batched_stream_skips_finished_batches_of_a_broken_run(spark, scratch):
     assert status.count() == read_log(spark, src).count()
     batches = status.where("status = 'ok'").select("partition", "batch").distinct().count()
     assert batches < len(os.listdir(seen)) + 1 <= batches + 1 + 3
+
+
+def test_a_publish_looks_only_into_the_buckets_of_its_keys(spark, scratch):
+    made_up = orders.stamp_orders(requests_df(spark, [(i, None, at(9)) for i in range(2000)])).checkpoint()
+    jobs.publish_orders(spark, made_up, f"{scratch}/log")
+    few = made_up.limit(2).select(F.col("id").alias("key")).checkpoint()
+    known = jobs.published_keys(spark, f"{scratch}/log", few, 1)
+    buckets = few.select(orders.key_bucket(F.col("key"))).distinct().count()
+    assert len(known.inputFiles()) == len({f.rsplit("/", 1)[0] for f in known.inputFiles()}) > 200  # a file for each bucket
+    read = {r.f.rsplit("/", 2)[-2] for r in known.select(F.input_file_name().alias("f")).distinct().collect()}
+    assert len(read) == buckets and known.join(few, "key").count() == 2
+    jobs.publish_orders(spark, made_up.limit(2), f"{scratch}/log")
+    assert read_log(spark, f"{scratch}/log").count() == 2000

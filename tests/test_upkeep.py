@@ -91,6 +91,7 @@ def test_word_forms_match_a_plain_search(spark):
 def test_corrected_messages_are_delivered_once(spark, scratch):
     tables = data_dir("odd")
     delivered = {(r["partition"], r["seq"]) for r in batch.moderate_messages(spark, tables, scratch).collect()}
+    audited = spark.read.parquet(f"{scratch}/audit").count()
     bad = spark.read.parquet(f"{scratch}/quarantine").orderBy("partition", "seq").collect()
     word = batch.current_words(spark, tables).where("word rlike '^[a-z]+$'").first()["word"]
     # made-up corrections: a masked message, one that is still malformed, one of a record that was never quarantined
@@ -106,3 +107,6 @@ def test_corrected_messages_are_delivered_once(spark, scratch):
     assert upkeep.replay_quarantine(spark, tables, scratch, corrections).count() == 0
     log = spark.read.parquet(f"{scratch}/filtered_log")
     assert log.count() == log.select("partition", "seq").distinct().count() == len(delivered) + 1
+    audit = spark.read.parquet(f"{scratch}/audit")
+    assert audit.count() == audited + 1
+    assert [r["censored"] for r in audit.where("id = 'late'").collect()] == [late[0]["text"]]
