@@ -23,8 +23,11 @@ def test_stages(spark, tmp_path):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
 
     docs, seen = spark.read.parquet(str(tmp_path / "documents.parquet")), {}
+    clashing = ["_id", "id", "n_removed", "spans", "rate", "copies", "doc", "a.b"]
+    docs = docs.select("*", *(pipeline.F.lit(7).alias(c) for c in clashing))
     for name, stage in pipeline.STAGES:
         docs = stage(spark, docs, str(tmp_path)).persist()
+        assert len(docs.columns) == len(set(docs.columns)) == 5 + len(clashing)
         seen[name] = {r.doc_id: r for r in docs.collect()}
     first, near, cut, clean, mixed = seen.values()
     assert not any(300 <= (k or 0) < 400 for k in first) and {*range(240), 400, 401, 402, None} <= first.keys()
