@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the steps.  Each takes ``(spark, docs, sf_dir)``, works on all documents that it is given
 and returns those that go on, with the same columns; the last adds how often each is to be read.  An id names
-a document: rows that share it stay or go together.
+a document: rows that share it stay or go together.  Documents may have further columns of any name; the last step
+replaces those called ``rate`` and ``copies``.
 """
 
 from __future__ import annotations
@@ -20,9 +21,17 @@ from hushflow.llm.texts import stored
 from hushflow.session import table_path
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, longer if ``docs`` has such a column already."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ids are among ``kept``, null ids included."""
-    return docs.join(kept.withColumnRenamed("doc_id", "_id"), docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
+    key = _free(docs, "id")
+    return docs.join(kept.withColumnRenamed("doc_id", key), docs["doc_id"].eqNullSafe(F.col(key)), "left_semi")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +49,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without long strings that stand earlier; documents of which nothing is left go."""
-    cut = remove_byte_repeats(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    n_removed = _free(docs, "n_removed")
+    cut = remove_byte_repeats(docs).toDF(*docs.columns, n_removed).where((F.col(n_removed) == 0) | F.col("text").rlike(r"\S"))
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +63,11 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with ``rate`` and ``copies``, how often to read each so that languages have their shares."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
+    docs = docs.drop("rate", "copies")
+    key = _free(docs, "id")
     rates = mix(docs, language_labels(docs, labels), LANGUAGE_WEIGHTS).withColumn("copies", copies())
-    rates = rates.select(F.col("doc_id").alias("_id"), "rate", "copies").dropDuplicates(["_id"])
-    return docs.join(rates, docs["doc_id"].eqNullSafe(F.col("_id"))).drop("_id")
+    rates = rates.select(F.col("doc_id").alias(key), "rate", "copies").dropDuplicates([key])
+    return docs.join(rates, docs["doc_id"].eqNullSafe(F.col(key))).drop(key)
 
 
 STAGES = [
