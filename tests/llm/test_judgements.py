@@ -7,7 +7,6 @@ import random
 import re
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from hushflow.llm import decontaminate, license_scan, mixing, quality, quality_rules, token_counts
@@ -59,8 +58,12 @@ def test_contamination_matches_brute_force(spark):
         assert tuple(row)[1:6] == (len(w), len(hit), len(names), digest, bool(hit) and 20 * len(hit) >= len(w))
         passages = " ".join((text or "").encode()[s.start:s.stop].decode() for s in row.spans)
         assert split(passages) == [w[k] for k in sorted(hit)]
-    with pytest.raises(ValueError, match="several parts"):
-        decontaminate.find_contamination(table(spark, rows), spark.createDataFrame(items, "item_id long, text string"), most_bytes=10)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert len(list(decontaminate._parts(benchmark, 700))) > 2
+    divided = decontaminate.find_contamination(table(spark, rows), benchmark, most_bytes=700).collect()
+    assert sorted(divided, key=lambda r: r.doc_id) == sorted(found, key=lambda r: r.doc_id)
+    nothing = decontaminate.find_contamination(table(spark, rows), benchmark.limit(0)).collect()
+    assert len(nothing) == len(rows) and not any(r.n_hit or r.contaminated for r in nothing)
 
 
 def test_licence_notices(spark):
