@@ -145,18 +145,6 @@ def rule_steps(log: DataFrame) -> DataFrame:
             .withColumnRenamed("eff_ts", "valid_from").checkpoint())
 
 
-def rule_timeline(log: DataFrame) -> DataFrame:
-    """Per key, the state in force from each effective time until the next.
-
-    Rows ``key, value, valid_from, valid_to`` where ``value`` is the flag text
-    (null for a deleted key) of the latest record of the key among records
-    effective by ``valid_from``; ``valid_to`` is the key's next change (null
-    when none).  Records of one key sharing an effective time collapse to the
-    one with the greatest ``(seq, partition)``.
-    """
-    return neighbours(rule_steps(log), "key", "valid_from", nxt={"valid_to": "valid_from"})
-
-
 def active_intervals(log: DataFrame) -> DataFrame:
     """Maximal intervals ``[valid_from, valid_to)`` during which a key was active.
 

@@ -20,13 +20,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hushflow.operators import changelog, moderation, offsets, orders
 from hushflow.plans import outputs, snapshots
 from hushflow.schemas import (
-    ENVELOPE, ENVELOPE_COLUMNS, MESSAGE_COLUMNS, ORDER_COLUMNS, ORDER_REQUESTS, RAW_COLUMNS)
+    ENVELOPE_COLUMNS, MESSAGE_COLUMNS, ORDER_COLUMNS, ORDER_REQUESTS, RAW_COLUMNS)
 from hushflow.sources import codecs
 from hushflow.sources.logs import read_log, stream_files
 from hushflow.streaming import ledger
