@@ -78,6 +78,12 @@ def _object_ok(value: Column, parsed: Column) -> Column:
             & parsed[_CORRUPT].isNull() & _nothing_follows(value))
 
 
+def object_fields(value: Column, *names: str) -> Column:
+    """The named fields of a payload, as texts; null where it isn't one JSON object."""
+    parsed = _parse(value, ", ".join(f"{n} string" for n in (*names, _CORRUPT)))
+    return F.when(_object_ok(value, parsed), parsed)
+
+
 def _payload_problem(value: Column, parsed: Column) -> Column:
     """Why a payload is not one JSON object, or null when it is."""
     body = F.trim(value)
