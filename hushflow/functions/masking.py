@@ -46,6 +46,9 @@ ANY_RUN = WORD_RUN + "|" + WORD_CHAR.replace("[", "[^", 1) + "+"
 # The key that every text has.
 EVERY_TEXT = ""
 
+# 128 KiB: with 100,000 words, one key in ten passes without a word.
+BITMAP_LONGS = 1 << 14
+
 
 def _folded(char: str) -> str:
     """The simple lower-case mapping of a character's simple upper-case mapping.
@@ -102,6 +105,30 @@ def text_keys(text: Column) -> Column:
     return F.array_append(runs, F.lit(EVERY_TEXT))
 
 
+def _slot(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(64 * BITMAP_LONGS))
+
+
+def key_bitmap(rules: DataFrame) -> DataFrame:
+    """One row with ``bits``: a bitmap, in longs, in which each ``lookup`` key of ``rules`` has set one bit.
+
+    Its size is fixed.  Of a longer word list more bits are set, so more keys pass that no word has; none is missed.
+    """
+    spark = rules.sparkSession
+    at = _slot("lookup")
+    longs = (rules.select(F.floor(at / 64).alias("i"), F.lit(1).cast("long").alias("one"), (at % 64).cast("int").alias("bit"))
+             .select("i", F.expr("shiftleft(one, bit)").alias("bits"))
+             .unionByName(spark.range(BITMAP_LONGS).select(F.col("id").alias("i"), F.lit(0).cast("long").alias("bits")))
+             .groupBy("i").agg(F.bit_or("bits").alias("bits")))
+    return longs.agg(F.transform(F.array_sort(F.collect_list(F.struct("i", "bits"))), lambda x: x["bits"]).alias("bits"))
+
+
+def may_have_word(key: str, bits: Column) -> Column:
+    """Whether the bitmap ``bits`` has the bit of a text's key."""
+    at = _slot(key)
+    return F.getbit(F.get(bits, F.floor(at / 64).cast("int")), (at % 64).cast("int")) == 1
+
+
 def mask_words(text: Column, rules: Column) -> Column:
     """``text`` with ``rules`` applied, an array of rule structs in byte order of their words (null: none)."""
     masked = F.aggregate(rules, text, lambda acc, r: F.regexp_replace(acc, r["pattern"], r["mask"]))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hushflow.functions.masking import mask_words, masking_rules, text_keys
+from hushflow.functions.masking import key_bitmap, mask_words, masking_rules, may_have_word, text_keys
 from hushflow.operators import changelog
 
 
@@ -61,8 +61,9 @@ def matching_rules(texts: DataFrame, words: DataFrame) -> DataFrame:
 
     ``texts`` has ``partition, seq, ts, text``; copies of a record do no harm.
     """
+    rules = masking_rules(words)
     keys = texts.select("partition", "seq", "ts", F.explode(text_keys(F.col("text"))).alias("lookup"))
-    return keys.join(masking_rules(words), "lookup").drop("lookup")
+    return keys.where(may_have_word("lookup", key_bitmap(rules).scalar())).join(rules, "lookup").drop("lookup")
 
 
 def with_rules(records: DataFrame, matches: DataFrame, **which: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import bruteforce as bf
 from conftest import data_dir
+from hushflow.functions import masking
 from hushflow.functions.masking import mask_words, masking_rules
 from hushflow.operators import moderation
 
@@ -104,3 +105,15 @@ def test_random_texts_match_bruteforce(spark):
                       "\t", "é", "́", "1", "+", "*", "😀"]
     texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(300)]
     assert mask_all(spark, texts, words) == [bf.mask(t, words) for t in texts]
+
+
+def test_key_bitmap_misses_no_word_and_stops_most_others(spark):
+    words = spark.range(5000).select(F.concat(F.lit("word"), "id").alias("word"))
+    extra = spark.createDataFrame([("**",), ("-",), ("ÄÖ x",), ("",), (None,)], "word string")
+    rules = masking.masking_rules(words.unionByName(extra))
+    bits = masking.key_bitmap(rules).scalar()
+    assert rules.where(~masking.may_have_word("lookup", bits)).isEmpty() and rules.count() == 5003
+    others = spark.range(5000).select(F.concat(F.lit("other"), "id").alias("lookup"))
+    assert others.where(masking.may_have_word("lookup", bits)).count() < 100
+    none = masking.key_bitmap(masking.masking_rules(extra.where("word = ''"))).scalar()
+    assert others.where(masking.may_have_word("lookup", none)).isEmpty()
