@@ -70,7 +70,10 @@ for _short, (_kind, _versions) in _GNU.items():
         for _work in ("program", "library"):
             NOTICES.setdefault(f"{_short}-{_v if '.' in _v else _v + '.0'}", []).append(
                 f"This {_work} is free software: you can redistribute it and/or modify it under the terms of the {{GNU {_kind} Public License}} as published "
-                f"by the Free Software Foundation, either {{version {_v} of the License}}, or (at your option) any later version.")
+                f"by the Free Software Foundation, either {{version {_v}}} of the License, or (at your option) any later version.")
+            NOTICES[f"{_short}-{_v if '.' in _v else _v + '.0'}"].append(
+                f"This {_work} is free software; you can redistribute it and/or modify it under the terms of the {{GNU {_kind} Public License version {_v}}} "
+                "as published by the Free Software Foundation.")
 
 # Creative Commons: the elements of each licence, and what its versions are called.
 for _code, _title in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",

@@ -86,6 +86,11 @@ def test_licences_are_told_from_their_relatives(spark):
     short = {work.format("General Public License, version 2"): ["GPL-2.0"], work.format("Lesser General Public License, version 3"): ["LGPL-3.0"],
              work.format("Affero General Public License, version 3"): ["AGPL-3.0"], work.format("General Public License, version 3"): ["GPL-3.0"],
              work.format("General Public License, version 9"): [], "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"], "SPDX-License-Identifier: EPL-2.0": ["EPL-2.0"]}
+    free = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License{} as published by the Free Software Foundation{}."
+    later = "; either version {}, or (at your option) any later version"
+    short |= {free.format("General", "", later.format(2)): ["GPL-2.0"], free.format("General", " version 2", ""): ["GPL-2.0"],
+              free.format("General", "", later.format(3)): ["GPL-3.0"], free.format("Lesser General", "", later.format("2.1")): ["LGPL-2.1"],
+              free.format("Affero General", " version 3", ""): ["AGPL-3.0"]}
     want = [*short.items(), *((f"Some work.\n{text}\nIts code.", [name]) for name, text in full.items())]
     got = license_scan.find_licenses(table(spark, [(k, t) for k, (t, _) in enumerate(want)])).collect()
     assert {r.doc_id: [n.license for n in r.notices] for r in got} == {k: names for k, (_, names) in enumerate(want)}
