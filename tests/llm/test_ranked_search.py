@@ -5,7 +5,9 @@ import re
 from collections import Counter
 from math import floor, log
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import functions as F
 
 from hushflow.llm import ranked_search
 
@@ -80,3 +82,12 @@ def test_odd_tables(spark):
     assert sorted(got, key=str) == sorted([(None, 1, None), (None, 2, None)] + [(1, 1, 4), (1, 2, 4)] * 2, key=str)
     assert ranked_search.search(index, items.limit(0)).collect() == []
     assert ranked_search.search(ranked_search.build_index(docs.limit(0)), items).collect() == []
+
+
+def test_row_groups_of_the_index_hold_few_blocks(spark):
+    words = F.transform(F.sequence(F.lit(0), F.lit(999)), lambda k: F.sha2(F.concat_ws(" ", "id", k), 256))
+    docs = spark.range(0, 700, 1, 1).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    files = ds.dataset([f.removeprefix("file:") for f in ranked_search.build_index(docs).inputFiles()]).get_fragments()
+    groups = [g for f in files for g in f.row_groups]
+    assert sum(g.num_rows for g in groups) > 8
+    assert max(g.total_byte_size for g in groups) < 40 << 20
