@@ -117,3 +117,11 @@ def test_key_bitmap_misses_no_word_and_stops_most_others(spark):
     assert others.where(masking.may_have_word("lookup", bits)).count() < 100
     none = masking.key_bitmap(masking.masking_rules(extra.where("word = ''"))).scalar()
     assert others.where(masking.may_have_word("lookup", none)).isEmpty()
+
+def test_single_words_of_a_long_text_are_masked_in_one_pass(spark):
+    """Made-up words of one run each, between two that are not."""
+    words = [f"w{i}é" for i in range(1000)]
+    rules = {r["rule"]["word"]: r["rule"] for r in masking_rules(words_df(spark, [*words, "a b", "w5é-x", "x😀", "𐐀"])).collect()}
+    assert sorted(w for w, r in rules.items() if r["is_run"]) == sorted(words)
+    text = "_".join(words[:2]) + " " + "-".join(w.upper() for w in words) + "-x a b 𐐀 w1é w1é𐐀 w2é\nw1é"
+    assert mask_all(spark, [text], [*words, "a b", "w5é-x", "𐐀"]) == [bf.mask(text, [*words, "a b", "w5é-x", "𐐀"])]
