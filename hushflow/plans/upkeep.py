@@ -27,6 +27,9 @@ NEXT_RUN = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 COMMITS = "order_commits"
 DAY_US = 86_400_000_000
 
+# Forms and banned words meet by this many characters: few enough to have few substrings, and most words differ in them.
+START = 4
+
 
 def rollback_rules(spark: SparkSession, tables_dir: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Write the records that, appended to the rule logs, bring both tables back to their state at ``at``.
@@ -140,24 +143,25 @@ def conversation_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmasked_word_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longer words that contain a banned word and so were not masked, with the number of messages that have them.
 
-    Case is folded.  Messages are counted per form first; each distinct form then gives its substrings of the lengths
-    that banned words have, and an equi join finds the words among them.
+    Case is folded.  Messages are counted per form first.  An equi join then finds the banned words whose first
+    characters stand somewhere in a form, and only these are looked for as a whole.
     """
     words = (current_words(spark, tables_dir).select(fold(F.col("word")).alias("word")).distinct()
-             .where(F.col("word").rlike(f"^{WORD_RUN}\\z")))
-    lengths = words.agg(F.collect_set(F.length("word"))).scalar()
+             .where(F.col("word").rlike(f"^{WORD_RUN}\\z")).withColumn("_start", F.substring("word", 1, START)))
+    lengths = words.agg(F.collect_set(F.length("_start"))).scalar()
     runs = F.array_distinct(F.regexp_extract_all(fold(F.col("text")), F.lit(WORD_RUN), 0))
     forms = (moderated_messages(spark, tables_dir).select(F.explode(runs).alias("form"))
              .groupBy("form").agg(F.count(F.lit(1)).alias("messages")))
 
     def parts(length):
-        starts = F.sequence(F.lit(1), F.size("_chars") - length + 1)
-        return F.transform(starts, lambda at: F.array_join(F.slice("_chars", at, length), ""))
-
-    shorter = F.filter("_lengths", lambda n: n < F.size("_chars"))
-    inside = (forms.withColumn("_chars", F.split("form", "")).withColumn("_lengths", lengths)
-              .select("form", "messages", F.explode(F.array_distinct(F.flatten(F.transform(shorter, parts)))).alias("word")))
-    return inside.join(words, "word").select("word", "form", "messages")
+        starts = F.sequence(F.lit(1), F.length("form") - length + 1)
+        return F.transform(starts, lambda at: F.substring("form", at, length))
+
+    fitting = F.filter("_lengths", lambda n: n <= F.length("form"))
+    inside = (forms.withColumn("_lengths", lengths)
+              .select("form", "messages", F.explode(F.array_distinct(F.flatten(F.transform(fitting, parts)))).alias("_start")))
+    found = inside.join(words, "_start").where(F.contains("form", "word") & (F.col("form") != F.col("word")))
+    return found.select("word", "form", "messages")
 
 
 def _replay(spark: SparkSession, tables_dir: str, out: str, corrections: DataFrame) -> DataFrame:
