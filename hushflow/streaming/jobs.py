@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -54,6 +55,7 @@ def _start_once(spark: SparkSession, source: str | DataFrame, handle: Callable,
                 trigger: dict | None, max_files: int | None) -> StreamingQuery:
     """Start a stream that gives ``handle`` every record of the log once, however late it or a copy of it arrives.
 
+    ``handle`` also takes the batch id and the batch as it came, with copies and without a shuffle.
     The offsets of delivered records are kept as ranges below ``out/_delivered``.
     """
     table = snapshots.KeyedTable(spark, f"{out}/_delivered", offsets.DELIVERED, offsets.newest)
@@ -61,7 +63,7 @@ def _start_once(spark: SparkSession, source: str | DataFrame, handle: Callable,
     def once(df: DataFrame, batch_id: int) -> None:
         before = _noted(spark, f"{out}/_delivered/_before/batch_id={batch_id}", lambda: {"delivered": table.version()})["delivered"]
         delivered = spark.createDataFrame([], offsets.DELIVERED) if before is None else table.read(before)
-        handle(offsets.not_delivered(df, delivered), batch_id)
+        handle(offsets.not_delivered(df, delivered), batch_id, df)
         table.publish(offsets.with_delivered(df, delivered, batch_id))
 
     return _start(read_log(spark, source, streaming=True, max_files_per_trigger=max_files), once, checkpoint, trigger)
@@ -78,7 +80,7 @@ def copy_log_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
 def ingest_messages(spark: SparkSession, source: str, out: str, checkpoint: str,
                     trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Decode the chat log into ``out/messages`` and ``out/quarantine``."""
-    def handle(df: DataFrame, batch_id: int) -> None:
+    def handle(df: DataFrame, batch_id: int, _: DataFrame) -> None:
         rows = codecs.with_message_fields(df).persist()
         try:
             outputs.write_batch(rows.where("_ok").select(*MESSAGE_COLUMNS), f"{out}/messages", batch_id)
@@ -91,7 +93,7 @@ def ingest_messages(spark: SparkSession, source: str, out: str, checkpoint: str,
 def ingest_orders(spark: SparkSession, source: str, out: str, checkpoint: str,
                   trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Decode the order log into ``out/orders`` and ``out/rejected``; bad records never stop it."""
-    def handle(df: DataFrame, batch_id: int) -> None:
+    def handle(df: DataFrame, batch_id: int, _: DataFrame) -> None:
         rows = codecs.with_order_fields(df).persist()
         try:
             outputs.write_batch(rows.where("_ok").select(*ORDER_COLUMNS), f"{out}/orders", batch_id)
@@ -137,17 +139,20 @@ def moderate_messages_stream(spark: SparkSession, chat_source: str | DataFrame,
         active = F.col("value") == changelog.ACTIVE_FLAG
         return blocks.where(active).select("key"), words.where(active).select("key")
 
-    def handle(df: DataFrame, batch_id: int) -> None:
+    def handle(df: DataFrame, batch_id: int, arrived: DataFrame) -> None:
         blocks, words = rule_state(batch_id)
-        rows = codecs.with_message_fields(df).persist()
+        matches = moderation.matching_rules(codecs.message_texts(arrived), words.withColumnRenamed("key", "word"))
+        judged = moderation.judge(codecs.with_message_fields(moderation.with_rules(df, matches)), blocks)
+        outcome = F.col("outcome")
+        # each text is kept once, and on disk: a first batch may hold the whole log
+        rows = judged.select(
+            "key", F.when(outcome == "malformed", F.col("value")).alias("value"), "partition", "seq", "ts", "headers", "id", "senderId",
+            "recipientId", F.when(outcome == "masked", F.col("text")).alias("original"), F.col("_masked").alias("text"), "timestamp", "outcome",
+        ).persist(StorageLevel.DISK_ONLY)
         try:
-            good = rows.where("_ok").select(*MESSAGE_COLUMNS, "headers")
-            matches = moderation.matching_rules(good, words.withColumnRenamed("key", "word"))
-            delivered = moderation.moderate(moderation.with_rules(good, matches), blocks).persist()
-            (deliver or write_filtered)(codecs.encode_messages(delivered, keep=("headers",)), batch_id)
-            outputs.write_batch(moderation.audit(delivered), f"{out}/audit", batch_id)
-            outputs.write_batch(rows.where(~F.col("_ok")).select(*RAW_COLUMNS), f"{out}/quarantine", batch_id)
-            delivered.unpersist()
+            (deliver or write_filtered)(codecs.encode_messages(rows.where(outcome.isin("masked", "unchanged")), keep=("headers",)), batch_id)
+            outputs.write_batch(moderation.audit(rows.where(outcome == "masked")), f"{out}/audit", batch_id)
+            outputs.write_batch(rows.where(outcome == "malformed").select(*RAW_COLUMNS), f"{out}/quarantine", batch_id)
         finally:
             rows.unpersist()
     return _start_once(spark, chat_source, handle, out, checkpoint, trigger, max_files)
