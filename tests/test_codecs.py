@@ -163,3 +163,9 @@ def test_order_ids_end_with_their_last_digit(spark):
     uuid = "00000000-0000-4000-8000-000000000000"
     log = spark.createDataFrame([('{"id":"%s%s"}' % (uuid, end),) for end in ("", "\\n", "0")], "value string")
     assert [r._ok for r in codecs.with_order_fields(log).collect()] == [True, False, False]
+
+
+@pytest.mark.parametrize("decode", [codecs.with_message_fields, codecs.with_order_fields])
+def test_each_payload_is_checked_once_for_what_follows_it(spark, decode):
+    plan = decode(log_df(spark, [("k", '{"id": "m"}', 0, 0, at(10))]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(r"[^}]*\}") == 1
